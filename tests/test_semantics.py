@@ -106,20 +106,26 @@ def test_batch_rules_on_hand_written_statuses(spark):
     assert {(r["seq"], r["reason"]) for r in reject_malformed(statuses).collect()} == WANT_REJECTS
 
 
-@pytest.mark.parametrize("restart", [False, True])
-def test_ingest_stream_across_batches_and_restart(spark, restart):
+def _fail(batch_id: int) -> None:
+    raise RuntimeError(f"injected failure after the writes of batch {batch_id}")
+
+
+@pytest.mark.parametrize("fail_first", [False, True])
+def test_ingest_stream_across_batches_and_restart(spark, fail_first):
     run = new_run_dir(spark, "test-ingest")
     landing = f"{run}/landing"
     spark.createDataFrame(FIRST, schemas.STATUSES).coalesce(1).write.parquet(f"{landing}/b1")
     stream = read_stream(spark, landing + "/*", schemas.STATUSES, max_files_per_trigger=1)
-    _, tables = run_status_ingest(spark, stream, f"{run}/tables", f"{run}/cp", {"availableNow": True}, 0)
+    once = {"availableNow": True}
+    if fail_first:
+        # The batch fails after both tables were written; the restart replays it.
+        with pytest.raises(Exception):
+            run_status_ingest(spark, stream, f"{run}/tables", f"{run}/cp", once, 0, on_batch=_fail)
+    _, tables = run_status_ingest(spark, stream, f"{run}/tables", f"{run}/cp", once, 0)
     assert {tuple(r) for r in tables.totals().collect()} == {("Spark", 1), ("data", 1), ("spark", 2)}
-    if restart:
-        # The same batch replayed from the checkpoint overwrites what it wrote.
-        _, tables = run_status_ingest(spark, stream, f"{run}/tables", f"{run}/cp", {"availableNow": True}, 0)
     spark.createDataFrame(SECOND, schemas.STATUSES).coalesce(1).write.parquet(f"{landing}/b2")
     stream = read_stream(spark, landing + "/*", schemas.STATUSES, max_files_per_trigger=1)
-    _, tables = run_status_ingest(spark, stream, f"{run}/tables", f"{run}/cp", {"availableNow": True}, 0)
+    _, tables = run_status_ingest(spark, stream, f"{run}/tables", f"{run}/cp", once, 0)
     assert {tuple(r) for r in tables.posts().collect()} == WANT_POSTS
     assert {tuple(r) for r in tables.totals().collect()} == WANT_TOTALS
     assert {(r["seq"], r["reason"]) for r in tables.rejects().collect()} == WANT_REJECTS
