@@ -15,6 +15,7 @@ from tagstream.sources.tables import read_table, read_table_stream
 from tagstream.streaming import jobs
 from tagstream.streaming.ingest import read_metrics, read_quarantine, run_feed_ingest, run_status_ingest
 from tagstream.operators.text import watched_terms
+from tagstream.plans.sql_parts import OCCURRENCES, POSTS
 
 ONCE = {"availableNow": True}
 
@@ -135,3 +136,21 @@ def stream_user_sessions(spark: SparkSession, root: str) -> DataFrame:
         jobs.session_events(read_table_stream(spark, root, "statuses")), out, f"{run}/checkpoint", ONCE
     )
     return jobs.user_sessions(spark, out, 30)
+
+
+STREAM_TRENDING_SLIDING_WINDOWS_SQL = f"""WITH {OCCURRENCES},
+w AS (SELECT tag, (epoch_us(created_ts) // 900000000 - k) * 900000000 AS s
+      FROM occ, range(0, 4) AS r(k))
+SELECT make_timestamp(s) AS window_start, make_timestamp(s + 3600000000) AS window_end, tag, count(*) AS count
+FROM w GROUP BY ALL"""
+
+STREAM_USER_SESSIONS_SQL = f"""WITH {POSTS},
+e AS (SELECT username, epoch_us(created_ts) AS t FROM posts),
+f AS (SELECT username, t,
+             CASE WHEN t - lag(t) OVER (PARTITION BY username ORDER BY t) < 1800000000 THEN 0 ELSE 1 END AS cut
+      FROM e),
+g AS (SELECT username, t,
+             sum(cut) OVER (PARTITION BY username ORDER BY t ROWS UNBOUNDED PRECEDING) AS sid FROM f)
+SELECT username, make_timestamp(min(t)) AS session_start, make_timestamp(max(t) + 1800000000) AS session_end,
+       count(*) AS posts
+FROM g GROUP BY username, sid"""

@@ -126,3 +126,15 @@ ok AS (SELECT * FROM f WHERE parsed AND id IS NOT NULL AND text IS NOT NULL AND
 SELECT tag, count(*) AS count FROM (
     SELECT unnest(list_filter(string_split(array_to_string(tags, ','), ','), lambda t: t <> '')) AS tag FROM ok
 ) GROUP BY tag"""
+
+
+STREAM_FEED_QUARANTINE_SQL = f"""WITH {_FEED_PARSED},
+r AS (SELECT msg_offset, CASE
+        WHEN NOT parsed OR id IS NULL THEN 'malformed'
+        WHEN text IS NULL THEN 'no_text'
+        WHEN created_at IS NULL OR NOT has_user OR screen_name IS NULL OR tags IS NULL
+             OR len(list_filter(tags, lambda t: t IS NULL)) > 0 THEN 'malformed'
+        WHEN len(tags) = 0 THEN 'no_hashtags' END AS reason
+      FROM f)
+SELECT m.msg_offset, m.arrived_at, m.payload, r.reason
+FROM feed_messages m JOIN r USING (msg_offset) WHERE r.reason IS NOT NULL"""

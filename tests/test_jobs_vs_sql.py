@@ -32,6 +32,12 @@ PAIRS = {
     ),
     "stream_keyword_alerts": (streams.stream_keyword_alerts, text.KEYWORD_FILTER_JOB_SQL),
     "stream_word_counts": (streams.stream_word_counts, text.WORD_COUNTS_SQL),
+    "stream_trending_sliding_windows": (
+        streams.stream_trending_sliding_windows,
+        streams.STREAM_TRENDING_SLIDING_WINDOWS_SQL,
+    ),
+    "stream_user_sessions": (streams.stream_user_sessions, streams.STREAM_USER_SESSIONS_SQL),
+    "stream_feed_quarantine": (streams.stream_feed_quarantine, text.STREAM_FEED_QUARANTINE_SQL),
 }
 
 
