@@ -95,14 +95,23 @@ def hashtag_trend_delta(hourly: DataFrame) -> DataFrame:
 
 def tag_daily_rank(posts: DataFrame, top: int = 10) -> DataFrame:
     """``day, tag, count, rank``: dense rank of tags by count within each UTC
-    day of creation, keeping ranks up to ``top``. The window partitions by day;
-    its rows are already aggregated to one per (day, tag)."""
+    day of creation, keeping ranks up to ``top``. ``posts`` must carry
+    ``created_ts``.
+
+    A dense rank depends only on the distinct counts of the day, so the
+    ranking window runs over distinct (day, count) pairs, far fewer than the
+    day's tags, and the kept pairs are joined back to the (day, tag) counts."""
     daily = count_tags(
         occurrences(posts.withColumn("day", utc_date(F.col("created_ts"))), ("day",)), ("day",)
     )
     window = Window.partitionBy("day").orderBy(F.col("count").desc())
-    ranked = daily.withColumn("rank", F.dense_rank().over(window).cast("int"))
-    return ranked.where(F.col("rank") <= top)
+    ranks = (
+        daily.select("day", "count")
+        .distinct()
+        .withColumn("rank", F.dense_rank().over(window).cast("int"))
+        .where(F.col("rank") <= top)
+    )
+    return daily.join(ranks, ["day", "count"]).select("day", "tag", "count", "rank")
 
 
 def hashtag_running_totals_hourly(posts: DataFrame) -> DataFrame:
