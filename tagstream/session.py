@@ -33,12 +33,18 @@ def session_conf(shuffle_partitions: int = 8) -> dict[str, str]:
 
 
 def build_session(
-    master: str = "local[*]", app: str = "tagstream", shuffle_partitions: int = 8
+    master: str = "local[*]",
+    app: str = "tagstream",
+    shuffle_partitions: int = 8,
+    driver_memory: str | None = None,
 ) -> SparkSession:
-    """A session configured with :func:`session_conf`."""
+    """A session configured with :func:`session_conf`. ``driver_memory`` only
+    takes effect when this call starts the JVM (local mode)."""
     builder = SparkSession.builder.master(master).appName(app)
     for key, value in session_conf(shuffle_partitions).items():
         builder = builder.config(key, value)
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark

@@ -27,7 +27,7 @@ def data_dir(name: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    session = build_session("local[4]", "tagstream-tests", shuffle_partitions=4)
+    session = build_session("local[4]", "tagstream-tests", shuffle_partitions=4, driver_memory="8g")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tagstream-tests-"))
     yield session
