@@ -37,9 +37,12 @@ def latest_post_per_id(posts: DataFrame) -> DataFrame:
     return latest_by(posts, "id", "seq", POST_VALUES)
 
 
-def current_posts(posts: DataFrame) -> DataFrame:
-    """The posts table: one row per id with its five string fields."""
-    return latest_post_per_id(posts).select(*POST_FIELDS)
+def current_posts(posts: DataFrame, values: list[str] | None = None) -> DataFrame:
+    """The posts table: one row per id with its five string fields, or with
+    only the ``values`` a job needs (they are the values of the same winning
+    delivery, so narrowing changes nothing but the bytes moved)."""
+    values = POST_VALUES if values is None else values
+    return latest_by(posts, "id", "seq", values).select("id", *values)
 
 
 def latest_post_per_user(posts: DataFrame) -> DataFrame:

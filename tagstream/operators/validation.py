@@ -66,6 +66,23 @@ def reject_reason(
     )
 
 
+def is_accepted() -> Column:
+    """True exactly when :func:`reject_reason` is null, written as a plain
+    conjunction so its null checks reach the Parquet scan as pushed filters."""
+    entities = F.col("entities")
+    hashtags = entities.getField("hashtags")
+    return (
+        F.col("text").isNotNull()
+        & F.col("created_at").isNotNull()
+        & F.col("user").isNotNull()
+        & F.col("user").getField("screen_name").isNotNull()
+        & entities.isNotNull()
+        & hashtags.isNotNull()
+        & ~has_null_tag(entities)
+        & (F.size(hashtags) > 0)
+    )
+
+
 def distinct_deliveries(df: DataFrame) -> DataFrame:
     """One row per delivery. Rows sharing a ``seq`` are equal in every column,
     so a distinct over the (already narrowed) columns is a distinct over ``seq``;
@@ -86,16 +103,24 @@ def post_fields(pattern: str = POSTS_TIME_PATTERN) -> list[Column]:
 
 
 def statuses_to_posts(
-    statuses: DataFrame, extra: Sequence[str | Column] = (), dedupe: bool = True
+    statuses: DataFrame,
+    extra: Sequence[str | Column] = (),
+    dedupe: bool = True,
+    columns: Sequence[str] | None = None,
 ) -> DataFrame:
     """Accepted deliveries as posts: one row per accepted ``seq``.
 
     ``extra`` adds columns of the status row (for example ``lang`` or
     ``received_at``; the raw creation time is available as ``created_ts``).
-    A stream that already removed copies passes ``dedupe=False``."""
+    ``columns`` narrows the result to ``seq`` and those columns before copies
+    are removed, so a job that needs only the tags never reads, cleans or
+    shuffles the text. A stream that already removed copies passes
+    ``dedupe=False``."""
     extras = [F.col(e) if isinstance(e, str) else e for e in extra]
-    accepted = statuses.where(reject_reason().isNull()).withColumn("created_ts", F.col("created_at"))
+    accepted = statuses.where(is_accepted()).withColumn("created_ts", F.col("created_at"))
     posts = accepted.select(*post_fields(), *extras)
+    if columns is not None:
+        posts = posts.select("seq", *[c for c in columns if c != "seq"])
     return distinct_deliveries(posts) if dedupe else posts
 
 

@@ -29,12 +29,21 @@ from tagstream.sources.tables import read_statuses, read_table
 ARRIVAL_INTERVAL_MICROS = 5_000_000
 
 
-def _posts(spark: SparkSession, root: str, *extra: str) -> DataFrame:
-    return V.statuses_to_posts(read_statuses(spark, root), extra)
+def _posts(spark: SparkSession, root: str, *extra: str, columns: tuple[str, ...] | None = None) -> DataFrame:
+    return V.statuses_to_posts(read_statuses(spark, root), extra, columns=columns)
 
 
-def _current(spark: SparkSession, root: str) -> DataFrame:
-    return P.current_posts(_posts(spark, root))
+def _tags(spark: SparkSession, root: str, *more: str) -> DataFrame:
+    """Accepted deliveries narrowed to ``seq``, ``hashtags`` and ``more``
+    (post fields, or status columns such as ``lang`` or ``created_ts``)."""
+    extra = [c for c in more if c not in V.POST_COLUMNS]
+    return _posts(spark, root, *extra, columns=("hashtags", *more))
+
+
+def _current(spark: SparkSession, root: str, *values: str) -> DataFrame:
+    needed = list(values) if values else None
+    narrowed = _posts(spark, root, columns=("id", *values)) if values else _posts(spark, root)
+    return P.current_posts(narrowed, needed)
 
 
 # --- validation and the post fields -----------------------------------------
@@ -127,7 +136,7 @@ FROM deliveries"""
 
 
 def explode_hashtags(spark: SparkSession, root: str) -> DataFrame:
-    return H.explode_hashtags(_posts(spark, root))
+    return H.explode_hashtags(_tags(spark, root))
 
 
 EXPLODE_HASHTAGS_SQL = f"""WITH {POSTS}
@@ -139,7 +148,7 @@ SELECT seq, CAST(pos AS INTEGER) AS pos, tag FROM (
 
 def hashtag_counts(spark: SparkSession, root: str) -> DataFrame:
     """How often each exact hashtag was used over all accepted deliveries."""
-    return H.hashtag_counts(_posts(spark, root))
+    return H.hashtag_counts(_tags(spark, root))
 
 
 HASHTAG_COUNTS_SQL = f"""WITH {OCCURRENCES}
@@ -147,7 +156,7 @@ SELECT tag, count(*) AS count FROM occ GROUP BY tag"""
 
 
 def top_hashtags(spark: SparkSession, root: str) -> DataFrame:
-    return H.top_hashtags(_posts(spark, root), 10)
+    return H.top_hashtags(_tags(spark, root), 10)
 
 
 TOP_HASHTAGS_SQL = f"""WITH {OCCURRENCES}, c AS (SELECT tag, count(*) AS count FROM occ GROUP BY tag)
@@ -156,7 +165,7 @@ FROM c ORDER BY count DESC, tag LIMIT 10"""
 
 
 def hashtag_counts_by_lang(spark: SparkSession, root: str) -> DataFrame:
-    return H.hashtag_counts_by_lang(_posts(spark, root, "lang"))
+    return H.hashtag_counts_by_lang(_tags(spark, root, "lang"))
 
 
 HASHTAG_COUNTS_BY_LANG_SQL = f"""WITH {OCCURRENCES}
@@ -164,7 +173,7 @@ SELECT lang, tag, count(*) AS count FROM occ GROUP BY lang, tag"""
 
 
 def hashtag_counts_hourly(spark: SparkSession, root: str) -> DataFrame:
-    return H.hashtag_counts_hourly(_posts(spark, root, "created_ts"))
+    return H.hashtag_counts_hourly(_tags(spark, root, "created_ts"))
 
 
 HASHTAG_COUNTS_HOURLY_SQL = f"""WITH {OCCURRENCES}
@@ -173,7 +182,7 @@ FROM occ GROUP BY ALL"""
 
 
 def hashtag_trend_delta(spark: SparkSession, root: str) -> DataFrame:
-    return H.hashtag_trend_delta(H.hashtag_counts_hourly(_posts(spark, root, "created_ts")))
+    return H.hashtag_trend_delta(H.hashtag_counts_hourly(_tags(spark, root, "created_ts")))
 
 
 HASHTAG_TREND_DELTA_SQL = f"""WITH {OCCURRENCES},
@@ -184,7 +193,7 @@ FROM h a LEFT JOIN h b ON a.tag = b.tag AND b.hour_start = a.hour_start - INTERV
 
 
 def hashtag_running_totals_hourly(spark: SparkSession, root: str) -> DataFrame:
-    return H.hashtag_running_totals_hourly(_posts(spark, root, "received_at"))
+    return H.hashtag_running_totals_hourly(_tags(spark, root, "received_at"))
 
 
 HASHTAG_RUNNING_TOTALS_HOURLY_SQL = f"""WITH {OCCURRENCES},
@@ -195,7 +204,7 @@ FROM h"""
 
 
 def tag_daily_rank(spark: SparkSession, root: str) -> DataFrame:
-    return H.tag_daily_rank(_posts(spark, root, "created_ts"), 10)
+    return H.tag_daily_rank(_tags(spark, root, "created_ts"), 10)
 
 
 TAG_DAILY_RANK_SQL = f"""WITH {OCCURRENCES},
@@ -206,7 +215,7 @@ SELECT day, tag, count, rank FROM (
 
 
 def hashtag_case_variants(spark: SparkSession, root: str) -> DataFrame:
-    return H.hashtag_case_variants(H.hashtag_counts(_posts(spark, root)))
+    return H.hashtag_case_variants(H.hashtag_counts(_tags(spark, root)))
 
 
 HASHTAG_CASE_VARIANTS_SQL = f"""WITH {OCCURRENCES},
@@ -216,7 +225,7 @@ FROM c QUALIFY count(*) OVER (PARTITION BY folded) >= 2"""
 
 
 def new_tags_vs_stored(spark: SparkSession, root: str) -> DataFrame:
-    counts = H.hashtag_counts(_posts(spark, root))
+    counts = H.hashtag_counts(_tags(spark, root))
     return H.new_tags_vs_stored(counts, read_table(spark, root, "stored_tag_counts"))
 
 
@@ -226,7 +235,7 @@ WHERE tag NOT IN (SELECT tag FROM stored_tag_counts) GROUP BY tag"""
 
 
 def hashtag_distinct_users(spark: SparkSession, root: str) -> DataFrame:
-    return H.hashtag_distinct_users(_posts(spark, root))
+    return H.hashtag_distinct_users(_tags(spark, root, "username", "id"))
 
 
 HASHTAG_DISTINCT_USERS_SQL = f"""WITH {OCCURRENCES}
@@ -234,7 +243,7 @@ SELECT tag, count(DISTINCT username) AS users, count(DISTINCT id) AS ids FROM oc
 
 
 def hashtag_first_last_seen(spark: SparkSession, root: str) -> DataFrame:
-    return H.hashtag_first_last_seen(_posts(spark, root, "created_ts"))
+    return H.hashtag_first_last_seen(_tags(spark, root, "created_ts"))
 
 
 HASHTAG_FIRST_LAST_SEEN_SQL = f"""WITH {OCCURRENCES}
@@ -244,7 +253,7 @@ FROM occ GROUP BY tag"""
 
 
 def user_post_counts(spark: SparkSession, root: str) -> DataFrame:
-    return H.user_post_counts(_posts(spark, root))
+    return H.user_post_counts(_tags(spark, root, "username", "id"))
 
 
 USER_POST_COUNTS_SQL = f"""WITH {POSTS}
@@ -254,7 +263,7 @@ FROM posts GROUP BY username"""
 
 
 def top_posters(spark: SparkSession, root: str) -> DataFrame:
-    return H.top_posters(_posts(spark, root), 20)
+    return H.top_posters(_posts(spark, root, columns=("username",)), 20)
 
 
 TOP_POSTERS_SQL = f"""WITH {POSTS}, c AS (SELECT username, count(*) AS deliveries FROM posts GROUP BY username)
@@ -264,7 +273,7 @@ FROM c ORDER BY deliveries DESC, username LIMIT 20"""
 
 
 def hashtag_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
-    return H.hashtag_pairs(_current(spark, root))
+    return H.hashtag_pairs(_current(spark, root, "hashtags"))
 
 
 HASHTAG_COOCCURRENCE_SQL = f"""WITH {CURRENT},
@@ -286,7 +295,7 @@ SELECT id, seq, username, created_at, content, hashtags FROM cur"""
 
 
 def latest_post_per_user(spark: SparkSession, root: str) -> DataFrame:
-    return P.latest_post_per_user(_posts(spark, root))
+    return P.latest_post_per_user(_posts(spark, root, columns=("username", "id", "content", "hashtags")))
 
 
 LATEST_POST_PER_USER_SQL = f"""WITH {POSTS}
@@ -361,7 +370,7 @@ WHERE created_at IS NOT NULL AND epoch_us(received_at) - epoch_us(created_at) >
 
 
 def exact_duplicate_contents(spark: SparkSession, root: str) -> DataFrame:
-    return P.exact_duplicate_contents(_current(spark, root))
+    return P.exact_duplicate_contents(_current(spark, root, "username", "content"))
 
 
 EXACT_DUPLICATE_CONTENTS_SQL = f"""WITH {CURRENT}
@@ -370,7 +379,7 @@ FROM cur WHERE content <> '' GROUP BY content HAVING count(DISTINCT id) >= 2"""
 
 
 def content_length_by_lang(spark: SparkSession, root: str) -> DataFrame:
-    return P.content_length_by_lang(_posts(spark, root, "lang"))
+    return P.content_length_by_lang(_posts(spark, root, "lang", columns=("content", "lang")))
 
 
 CONTENT_LENGTH_BY_LANG_SQL = f"""WITH {POSTS}
@@ -380,7 +389,7 @@ FROM posts GROUP BY lang"""
 
 
 def post_word_counts(spark: SparkSession, root: str) -> DataFrame:
-    return P.post_word_counts(_current(spark, root))
+    return P.post_word_counts(_current(spark, root, "content"))
 
 
 POST_WORD_COUNTS_SQL = f"""WITH {CURRENT},
@@ -389,7 +398,7 @@ SELECT word, count(*) AS count FROM w WHERE word <> '' GROUP BY word"""
 
 
 def hashtag_top_words(spark: SparkSession, root: str) -> DataFrame:
-    return P.hashtag_top_words(_current(spark, root), 5)
+    return P.hashtag_top_words(_current(spark, root, "content", "hashtags"), 5)
 
 
 HASHTAG_TOP_WORDS_SQL = f"""WITH {CURRENT},

@@ -94,7 +94,7 @@ def hashtag_totals_resume(spark: SparkSession, root: str) -> DataFrame:
     run = new_run_dir(spark, "resume")
     name = _name("hashtag_totals")
     stored = read_table(spark, root, "stored_tag_counts")
-    new = hashtag_counts(statuses_to_posts(read_statuses(spark, root)))
+    new = hashtag_counts(statuses_to_posts(read_statuses(spark, root), columns=("hashtags",)))
     return store.replace_table(spark, name, store.resume_totals(stored, new), run, store.TOTALS_DDL)
 
 
@@ -112,7 +112,9 @@ def hashtag_totals_table(spark: SparkSession, root: str) -> DataFrame:
     again replaces its partition instead of adding to it."""
     run = new_run_dir(spark, "totals-loads")
     path = f"{run}/hashtag_totals"
-    write_totals_loads(statuses_to_posts(read_statuses(spark, root), ["received_at"]), path)
+    write_totals_loads(
+        statuses_to_posts(read_statuses(spark, root), ["received_at"], columns=("hashtags", "received_at")), path
+    )
     return read_totals_loads(spark, path)
 
 

@@ -51,7 +51,7 @@ def keyword_hashtag_counts(spark: SparkSession, root: str) -> DataFrame:
     """Tag occurrences among accepted posts whose raw text mentions a keyword."""
     terms = X.watched_terms(read_table(spark, root, "keywords"))
     statuses = read_statuses(spark, root).where(X.mentions_any(F.col("text"), terms))
-    return hashtag_counts(statuses_to_posts(statuses))
+    return hashtag_counts(statuses_to_posts(statuses, columns=("hashtags",)))
 
 
 KEYWORD_HASHTAG_COUNTS_SQL = f"""WITH {OCCURRENCES}, {_TERMS},
