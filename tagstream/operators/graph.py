@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from tagstream.functions import distinct_tag_pieces
 from tagstream.operators.hashtags import hashtag_pairs
 
-CHECKPOINT_EVERY = 5
+# Each round reads the previous one twice, so the plan doubles per round until
+# a checkpoint cuts it; three rounds keep planning cheap without writing every round.
+CHECKPOINT_EVERY = 3
 
 
 def tag_vertices(current: DataFrame) -> DataFrame:
