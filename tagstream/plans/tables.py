@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from tagstream.functions import shorten, tag_pieces
 from tagstream.operators.hashtags import hashtag_counts
 from tagstream.operators.validation import statuses_to_posts
-from tagstream.plans.sql_parts import OCCURRENCES
+from tagstream.operators.posts import current_posts
+from tagstream.plans.sql_parts import CURRENT, OCCURRENCES
 from tagstream.schemas import POST_FIELDS
 from tagstream.session import new_run_dir
 from tagstream.sources import store
@@ -135,6 +136,20 @@ def read_totals_loads(spark: SparkSession, path: str) -> DataFrame:
     return totals.groupBy("tag").agg(F.sum("count").cast("long").alias("count"))
 
 
+def labelled_posts_load(spark: SparkSession, root: str) -> DataFrame:
+    """Bulk-load the current posts into a table whose columns carry display
+    labels (``Created At``, ``Username``, ``Tweet Content``, ``Hashtags``)."""
+    run = new_run_dir(spark, "labelled")
+    current = current_posts(statuses_to_posts(read_statuses(spark, root)))
+    return store.load_labelled_posts(spark, _name("labelled_posts"), run, current)
+
+
+LABELLED_POSTS_LOAD_SQL = f"""WITH {CURRENT}
+SELECT id, created_at AS "Created At", username AS "Username", content AS "Tweet Content",
+       hashtags AS "Hashtags"
+FROM cur"""
+
+
 def compact_posts_partitions(spark: SparkSession, root: str) -> DataFrame:
     """Stream the statuses into per-batch posts partitions, then compact them
     into one table with one row per id and switch readers to it."""

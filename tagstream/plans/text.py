@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tagstream.operators import text as X
 from tagstream.operators.hashtags import hashtag_counts
 from tagstream.operators.validation import distinct_deliveries, statuses_to_posts
-from tagstream.plans.sql_parts import DELIVERIES, OCCURRENCES
+from tagstream.plans.sql_parts import CONTENT, DELIVERIES, OCCURRENCES
 from tagstream.sources.feed import PARSED_COLUMNS, feed_posts, parse_feed
 from tagstream.sources.tables import read_statuses, read_table
 
@@ -119,10 +119,13 @@ def feed_hashtag_counts(spark: SparkSession, root: str) -> DataFrame:
     return hashtag_counts(feed_posts(parse_feed(read_table(spark, root, "feed_messages"))))
 
 
-FEED_HASHTAG_COUNTS_SQL = f"""WITH {_FEED_PARSED},
+# Accepted feed messages in DuckDB.
+_FEED_OK = f"""{_FEED_PARSED},
 ok AS (SELECT * FROM f WHERE parsed AND id IS NOT NULL AND text IS NOT NULL AND created_at IS NOT NULL
        AND has_user AND screen_name IS NOT NULL AND tags IS NOT NULL
-       AND len(list_filter(tags, lambda t: t IS NULL)) = 0 AND len(tags) > 0)
+       AND len(list_filter(tags, lambda t: t IS NULL)) = 0 AND len(tags) > 0)"""
+
+FEED_HASHTAG_COUNTS_SQL = f"""WITH {_FEED_OK}
 SELECT tag, count(*) AS count FROM (
     SELECT unnest(list_filter(string_split(array_to_string(tags, ','), ','), lambda t: t <> '')) AS tag FROM ok
 ) GROUP BY tag"""
@@ -138,3 +141,10 @@ r AS (SELECT msg_offset, CASE
       FROM f)
 SELECT m.msg_offset, m.arrived_at, m.payload, r.reason
 FROM feed_messages m JOIN r USING (msg_offset) WHERE r.reason IS NOT NULL"""
+
+
+JSON_FEED_INGEST_SQL = f"""WITH {_FEED_OK}
+SELECT CAST(id AS VARCHAR) AS id, screen_name AS username,
+       strftime(created_at, '%Y-%m-%d %I:%M:%S') AS created_at, {CONTENT} AS content,
+       array_to_string(tags, ',') AS hashtags
+FROM ok QUALIFY row_number() OVER (PARTITION BY id ORDER BY msg_offset DESC) = 1"""

@@ -94,6 +94,26 @@ def rebuild_posts_table(spark: SparkSession, name: str, base: str, posts: DataFr
     return replace_table(spark, name, current, base, POSTS_DDL)
 
 
+# Display labels of the post fields in a labelled load, as text.
+POST_LABELS = {
+    "created_at": "Created At",
+    "username": "Username",
+    "content": "Tweet Content",
+    "hashtags": "Hashtags",
+}
+
+
+def labelled_posts(current: DataFrame) -> DataFrame:
+    """Current posts with their four values under display labels, keyed by id."""
+    return current.select("id", *[F.col(c).alias(label) for c, label in POST_LABELS.items()])
+
+
+def load_labelled_posts(spark: SparkSession, name: str, base: str, current: DataFrame) -> DataFrame:
+    """Bulk-load current posts under display labels into table ``name``."""
+    ddl = "id STRING, " + ", ".join(f"`{label}` STRING" for label in POST_LABELS.values())
+    return replace_table(spark, name, labelled_posts(current), base, ddl)
+
+
 def merge_posts(stored: DataFrame, posts: DataFrame) -> DataFrame:
     """The posts table after merging accepted ``posts`` into ``stored`` by id.
 

@@ -38,6 +38,8 @@ PAIRS = {
     ),
     "stream_user_sessions": (streams.stream_user_sessions, streams.STREAM_USER_SESSIONS_SQL),
     "stream_feed_quarantine": (streams.stream_feed_quarantine, text.STREAM_FEED_QUARANTINE_SQL),
+    "json_feed_ingest": (streams.json_feed_ingest, text.JSON_FEED_INGEST_SQL),
+    "labelled_posts_load": (tables.labelled_posts_load, tables.LABELLED_POSTS_LOAD_SQL),
 }
 
 
