@@ -118,12 +118,18 @@ def post_edit_history(posts: DataFrame) -> DataFrame:
 def duplicate_deliveries_report(statuses: DataFrame) -> DataFrame:
     """Ids delivered more than once: deliveries, distinct versions of
     (created_at, user, text, lang, entities) with null equal to null, and the
-    first and last ``seq``."""
+    first and last ``seq``.
+
+    A version is compared by two independent hashes (96 bits) of its JSON
+    rendering with nulls written out, so the shuffles move a few bytes per
+    delivery instead of its text; two different versions of one id would have
+    to collide in both."""
+    version = F.to_json(
+        F.struct("created_at", "user", "text", "lang", "entities"), {"ignoreNullFields": "false"}
+    )
     deliveries = distinct_deliveries(
         statuses.select(
-            "seq",
-            "id",
-            F.struct("created_at", "user", "text", "lang", "entities").alias("version"),
+            "seq", "id", F.xxhash64(version).alias("v1"), F.hash(version).alias("v2")
         )
     )
     per_id = deliveries.groupBy("id").agg(
@@ -133,7 +139,7 @@ def duplicate_deliveries_report(statuses: DataFrame) -> DataFrame:
     ).where(F.col("deliveries") > 1)
     versions = (
         deliveries.join(per_id.select("id"), "id", "left_semi")
-        .select("id", "version")
+        .select("id", "v1", "v2")
         .distinct()
         .groupBy("id")
         .agg(F.count(F.lit(1)).alias("versions"))

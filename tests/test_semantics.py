@@ -129,3 +129,19 @@ def test_ingest_stream_across_batches_and_restart(spark, fail_first):
     assert {tuple(r) for r in tables.posts().collect()} == WANT_POSTS
     assert {tuple(r) for r in tables.totals().collect()} == WANT_TOTALS
     assert {(r["seq"], r["reason"]) for r in tables.rejects().collect()} == WANT_REJECTS
+
+
+def test_versions_differing_only_in_null_placement_are_distinct(spark):
+    from tagstream.operators.posts import duplicate_deliveries_report
+
+    when = dt.datetime(2026, 1, 1)
+    # Made-up deliveries of one id whose versions differ only in where a null sits.
+    rows = [
+        (1, 7, when, when, {"screen_name": "a"}, None, "en", {"hashtags": [None, {"text": "x"}]}),
+        (2, 7, when, when, {"screen_name": "a"}, "en", None, {"hashtags": [{"text": "x"}, None]}),
+        (3, 7, when, when, {"screen_name": None}, "en", None, {"hashtags": [{"text": "x"}, None]}),
+        (4, 7, when, when, None, "en", None, {"hashtags": [{"text": "x"}, None]}),
+        (4, 7, when, when, None, "en", None, {"hashtags": [{"text": "x"}, None]}),
+    ]
+    got = duplicate_deliveries_report(spark.createDataFrame(rows, schemas.STATUSES)).collect()
+    assert [tuple(r) for r in got] == [(7, 4, 4, 1, 4)]
