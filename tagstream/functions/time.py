@@ -14,13 +14,29 @@ MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 
+def utc_wall_clock(ts: Column) -> Column:
+    """The UTC wall clock of ``ts`` as a TIMESTAMP_NTZ, built from epoch
+    microseconds so that no session time zone (or its DST rules) is involved."""
+    us = F.unix_micros(ts)
+    days = F.floor(us / F.lit(MICROS_PER_DAY))
+    of_day = us - days * F.lit(MICROS_PER_DAY)
+    date = F.date_from_unix_date(days.cast("int"))
+    return F.make_timestamp_ntz(
+        F.year(date),
+        F.month(date),
+        F.dayofmonth(date),
+        F.floor(of_day / F.lit(MICROS_PER_HOUR)).cast("int"),
+        F.floor(F.pmod(of_day, F.lit(MICROS_PER_HOUR)) / F.lit(60 * MICROS_PER_SECOND)).cast("int"),
+        (F.pmod(of_day, F.lit(60 * MICROS_PER_SECOND)) / F.lit(MICROS_PER_SECOND)).cast("decimal(8,6)"),
+    )
+
+
 def format_created_at(ts: Column, pattern: str = POSTS_TIME_PATTERN) -> Column:
     """Render a timestamp as UTC wall-clock text with a datetime pattern.
 
     With the default pattern 13:05 and 01:05 both give 01:05 and 00:05 gives
     12:05, so the text must never be used for ordering. Null gives null."""
-    as_utc_wall_clock = F.to_utc_timestamp(ts, F.current_timezone())
-    return F.date_format(as_utc_wall_clock, pattern)
+    return F.date_format(utc_wall_clock(ts), pattern)
 
 
 def bucket_start(ts: Column, micros: int) -> Column:

@@ -9,7 +9,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagstream.functions import shorten, tag_pieces
+from tagstream.functions import shorten, tag_pieces, utc_date
 from tagstream.operators.hashtags import hashtag_counts
 from tagstream.operators.validation import statuses_to_posts
 from tagstream.operators.posts import current_posts
@@ -123,7 +123,7 @@ def write_totals_loads(posts: DataFrame, path: str) -> None:
     """Write each arrival day's tag counts to its own partition of ``path``,
     replacing only the partitions of the days present in ``posts``."""
     by_load = posts.select(
-        F.date_format(F.to_utc_timestamp("received_at", F.current_timezone()), "yyyy-MM-dd").alias("load"),
+        F.date_format(utc_date(F.col("received_at")), "yyyy-MM-dd").alias("load"),
         F.explode(tag_pieces(F.col("hashtags"))).alias("tag"),
     )
     counts = by_load.groupBy("load", "tag").agg(F.count(F.lit(1)).alias("count"))

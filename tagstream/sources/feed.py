@@ -16,14 +16,15 @@ from tagstream.operators.validation import MALFORMED, post_fields, reject_reason
 from tagstream.schemas import FEED_PAYLOAD
 
 # The feed's time form, e.g. "Mon Mar 02 00:00:46 +0000 2026" (English, UTC).
-FEED_TIME_FORM = "^(Mon|Tue|Wed|Thu|Fri|Sat|Sun) ([A-Z][a-z]{2} \\d{2} \\d{2}:\\d{2}:\\d{2}) \\+0000 (\\d{4})$"
+FEED_TIME_FORM = "^(Mon|Tue|Wed|Thu|Fri|Sat|Sun) ([A-Z][a-z]{2} \\d{2} \\d{2}:\\d{2}:\\d{2} \\+0000 \\d{4})$"
 
 
 def parse_feed_time(text: Column) -> Column:
-    """A feed time string as a timestamp; null for any other form."""
+    """A feed time string as a timestamp; null for any other form. The offset
+    is parsed, so the instant does not depend on the session time zone."""
     ok = text.rlike(FEED_TIME_FORM)
-    rest = F.regexp_replace(text, FEED_TIME_FORM, "$2 $3")
-    return F.when(ok, F.try_to_timestamp(rest, F.lit("MMM dd HH:mm:ss yyyy")))
+    rest = F.regexp_replace(text, FEED_TIME_FORM, "$2")
+    return F.when(ok, F.try_to_timestamp(rest, F.lit("MMM dd HH:mm:ss Z yyyy")))
 
 
 def is_json_object(payload: Column) -> Column:

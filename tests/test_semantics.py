@@ -145,3 +145,31 @@ def test_versions_differing_only_in_null_placement_are_distinct(spark):
     ]
     got = duplicate_deliveries_report(spark.createDataFrame(rows, schemas.STATUSES)).collect()
     assert [tuple(r) for r in got] == [(7, 4, 4, 1, 4)]
+
+
+def test_time_rendering_ignores_the_session_time_zone(spark):
+    from tagstream.functions import utc_date
+    from tagstream.sources.feed import parse_feed_time
+
+    stamps = [dt.datetime(2026, 11, 1, 5, 30), dt.datetime(2026, 11, 1, 6, 30), dt.datetime(2024, 2, 29, 0, 5, 9)]
+    micros = [int(t.replace(tzinfo=dt.timezone.utc).timestamp() * 1_000_000) for t in stamps]
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        results = []
+        for zone in ["America/New_York", "Asia/Kolkata", "UTC"]:
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            df = spark.createDataFrame([(u,) for u in micros], "u LONG").select(F.timestamp_micros("u").alias("t"))
+            parsed = spark.createDataFrame([("Sun Nov 01 05:30:00 +0000 2026",)], "s STRING").select(
+                F.unix_micros(parse_feed_time(F.col("s")))
+            )
+            results.append(
+                (
+                    [tuple(r) for r in df.select(format_created_at(F.col("t")), utc_date(F.col("t"))).collect()],
+                    parsed.first()[0],
+                )
+            )
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert results[0] == results[1] == results[2]
+    assert results[0][0][0] == ("2026-11-01 05:30:00", dt.date(2026, 11, 1))
+    assert results[0][1] == micros[0]
