@@ -17,6 +17,7 @@ from tagstream.sources.tables import read_statuses, read_stream, read_table, tab
 from tagstream.streaming import jobs
 from tests.conftest import duck, sql_rows, spark_rows
 from tagstream.plans import batch, text
+from tagstream.plans.sql_parts import OCCURRENCES
 
 
 def _rows(df):
@@ -105,3 +106,25 @@ def test_word_counts_over_many_batches(spark, small):
     jobs.run_updates(jobs.stream_word_counts(stream), f"{run}/updates", f"{run}/cp", {"availableNow": True})
     got = spark_rows(jobs.read_latest(spark, f"{run}/updates", jobs.WORDS_DDL, ["word"], ["count"]))
     assert got == sql_rows(duck(small), text.WORD_COUNTS_SQL)
+
+
+def test_watermarked_windows_never_exceed_the_exact_counts(spark, small):
+    from tagstream.plans import streams
+
+    got = {(r["window_start"], r["tag"]): r["count"] for r in streams.stream_windowed_counts_with_watermark(spark, small).collect()}
+    exact = sql_rows(
+        duck(small),
+        f"""WITH {OCCURRENCES}
+        SELECT make_timestamp((epoch_us(created_ts) // 600000000) * 600000000) AS w, tag, count(*) FROM occ GROUP BY ALL""",
+    )
+    exact_map = {(w, t): c for (w, t, c) in exact}
+    assert got and all(c <= exact_map[k] for k, c in got.items())
+
+
+def test_batch_metrics_add_up(spark, small):
+    from tagstream.plans import streams
+
+    rows = streams.stream_batch_metrics(spark, small).collect()
+    deliveries = read_table(spark, small, "statuses").select("seq").distinct().count()
+    assert sum(r["arrived"] for r in rows) == deliveries
+    assert all(r["arrived"] == r["accepted"] + r["rejected"] and r["duration_ms"] >= 0 for r in rows)
