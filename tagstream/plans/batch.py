@@ -29,21 +29,30 @@ from tagstream.sources.tables import read_statuses, read_table
 ARRIVAL_INTERVAL_MICROS = 5_000_000
 
 
-def _posts(spark: SparkSession, root: str, *extra: str, columns: tuple[str, ...] | None = None) -> DataFrame:
-    return V.statuses_to_posts(read_statuses(spark, root), extra, columns=columns)
-
-
-def _tags(spark: SparkSession, root: str, *more: str) -> DataFrame:
+def _posts(
+    spark: SparkSession,
+    root: str,
+    *extra: str,
+    columns: tuple[str, ...] | None = None,
+    dedupe: bool = True,
+) -> DataFrame:
+    """Accepted deliveries. Jobs whose result cannot change when a copy of a
+    delivery appears twice (a last-arrival pick, min/max, distinct counts)
+    pass ``dedupe=False`` and save the shuffle that removes copies."""
+    return V.statuses_to_posts(read_statuses(spark, root), extra, columns=columns, dedupe=dedupe)
+
+
+def _tags(spark: SparkSession, root: str, *more: str, dedupe: bool = True) -> DataFrame:
     """Accepted deliveries narrowed to ``seq``, ``hashtags`` and ``more``
     (post fields, or status columns such as ``lang`` or ``created_ts``)."""
     extra = [c for c in more if c not in V.POST_COLUMNS]
-    return _posts(spark, root, *extra, columns=("hashtags", *more))
+    return _posts(spark, root, *extra, columns=("hashtags", *more), dedupe=dedupe)
 
 
 def _current(spark: SparkSession, root: str, *values: str) -> DataFrame:
     needed = list(values) if values else None
-    narrowed = _posts(spark, root, columns=("id", *values)) if values else _posts(spark, root)
-    return P.current_posts(narrowed, needed)
+    columns = ("id", *values) if values else None
+    return P.current_posts(_posts(spark, root, columns=columns, dedupe=False), needed)
 
 
 # --- validation and the post fields -----------------------------------------
@@ -235,7 +244,7 @@ WHERE tag NOT IN (SELECT tag FROM stored_tag_counts) GROUP BY tag"""
 
 
 def hashtag_distinct_users(spark: SparkSession, root: str) -> DataFrame:
-    return H.hashtag_distinct_users(_tags(spark, root, "username", "id"))
+    return H.hashtag_distinct_users(_tags(spark, root, "username", "id", dedupe=False))
 
 
 HASHTAG_DISTINCT_USERS_SQL = f"""WITH {OCCURRENCES}
@@ -243,7 +252,7 @@ SELECT tag, count(DISTINCT username) AS users, count(DISTINCT id) AS ids FROM oc
 
 
 def hashtag_first_last_seen(spark: SparkSession, root: str) -> DataFrame:
-    return H.hashtag_first_last_seen(_tags(spark, root, "created_ts"))
+    return H.hashtag_first_last_seen(_tags(spark, root, "created_ts", dedupe=False))
 
 
 HASHTAG_FIRST_LAST_SEEN_SQL = f"""WITH {OCCURRENCES}
@@ -287,7 +296,7 @@ FROM t a JOIN t b ON a.id = b.id AND a.tag < b.tag GROUP BY ALL"""
 
 def latest_post_per_id(spark: SparkSession, root: str) -> DataFrame:
     """The keyed posts table with the winning ``seq``."""
-    return P.latest_post_per_id(_posts(spark, root))
+    return P.latest_post_per_id(_posts(spark, root, dedupe=False))
 
 
 LATEST_POST_PER_ID_SQL = f"""WITH {CURRENT}
@@ -295,7 +304,9 @@ SELECT id, seq, username, created_at, content, hashtags FROM cur"""
 
 
 def latest_post_per_user(spark: SparkSession, root: str) -> DataFrame:
-    return P.latest_post_per_user(_posts(spark, root, columns=("username", "id", "content", "hashtags")))
+    return P.latest_post_per_user(
+        _posts(spark, root, columns=("username", "id", "content", "hashtags"), dedupe=False)
+    )
 
 
 LATEST_POST_PER_USER_SQL = f"""WITH {POSTS}
@@ -306,7 +317,7 @@ QUALIFY row_number() OVER (PARTITION BY username ORDER BY seq DESC) = 1"""
 def posts_as_of_seq(spark: SparkSession, root: str, as_of_seq: int | None = None) -> DataFrame:
     statuses = read_statuses(spark, root)
     point = P.midpoint_seq(statuses) if as_of_seq is None else as_of_seq
-    return P.posts_as_of_seq(V.statuses_to_posts(statuses), point)
+    return P.posts_as_of_seq(V.statuses_to_posts(statuses, dedupe=False), point)
 
 
 POSTS_AS_OF_SEQ_SQL = f"""WITH {POSTS},
@@ -319,7 +330,7 @@ QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq DESC) = 1"""
 def posts_changed_since(spark: SparkSession, root: str, since_seq: int | None = None) -> DataFrame:
     statuses = read_statuses(spark, root)
     point = P.midpoint_seq(statuses) if since_seq is None else since_seq
-    return P.posts_changed_since(V.statuses_to_posts(statuses), point)
+    return P.posts_changed_since(V.statuses_to_posts(statuses, dedupe=False), point)
 
 
 POSTS_CHANGED_SINCE_SQL = f"""WITH {POSTS},

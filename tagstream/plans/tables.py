@@ -76,7 +76,7 @@ def rebuild_posts_table(spark: SparkSession, root: str) -> DataFrame:
     run = new_run_dir(spark, "rebuild")
     name = _name("posts")
     store.ensure_table(spark, name, store.POSTS_DDL, table_path(root, "stored_posts"))
-    return store.rebuild_posts_table(spark, name, run, statuses_to_posts(read_statuses(spark, root)))
+    return store.rebuild_posts_table(spark, name, run, statuses_to_posts(read_statuses(spark, root), dedupe=False))
 
 
 def posts_upsert_into_stored(spark: SparkSession, root: str) -> DataFrame:
@@ -85,7 +85,7 @@ def posts_upsert_into_stored(spark: SparkSession, root: str) -> DataFrame:
     run = new_run_dir(spark, "upsert")
     name = _name("posts")
     stored = store.ensure_table(spark, name, store.POSTS_DDL, table_path(root, "stored_posts"))
-    merged = store.merge_posts(stored, statuses_to_posts(read_statuses(spark, root)))
+    merged = store.merge_posts(stored, statuses_to_posts(read_statuses(spark, root), dedupe=False))
     return store.replace_table(spark, name, merged, run, store.POSTS_DDL)
 
 
@@ -140,7 +140,7 @@ def labelled_posts_load(spark: SparkSession, root: str) -> DataFrame:
     """Bulk-load the current posts into a table whose columns carry display
     labels (``Created At``, ``Username``, ``Tweet Content``, ``Hashtags``)."""
     run = new_run_dir(spark, "labelled")
-    current = current_posts(statuses_to_posts(read_statuses(spark, root)))
+    current = current_posts(statuses_to_posts(read_statuses(spark, root), dedupe=False))
     return store.load_labelled_posts(spark, _name("labelled_posts"), run, current)
 
 
