@@ -18,7 +18,6 @@ from tagstream.functions import (
 )
 from tagstream.operators.hashtags import top_ranked
 from tagstream.operators.validation import distinct_deliveries
-from tagstream.schemas import POST_FIELDS
 
 POST_VALUES = ["username", "created_at", "content", "hashtags"]
 

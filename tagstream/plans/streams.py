@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tagstream.session import new_run_dir
 from tagstream.sources.tables import read_table, read_table_stream
 from tagstream.streaming import jobs
-from tagstream.streaming.ingest import read_metrics, read_quarantine, run_feed_ingest, run_status_ingest
+from tagstream.streaming.ingest import read_metrics, run_feed_ingest, run_status_ingest
 from tagstream.operators.text import watched_terms
 from tagstream.plans.sql_parts import OCCURRENCES, POSTS
 

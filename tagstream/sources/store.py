@@ -37,13 +37,6 @@ TOTALS_BATCH_DDL = TOTALS_DDL + ", stream_id STRING, batch_id BIGINT"
 REJECTS_BATCH_DDL = "seq BIGINT, id BIGINT, reason STRING, stream_id STRING, batch_id BIGINT"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
-
-
 def _mkdirs(spark: SparkSession, path: str) -> None:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
