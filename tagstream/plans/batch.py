@@ -24,6 +24,7 @@ from tagstream.plans.sql_parts import (
     POSTS,
     REASON,
 )
+from tagstream.session import new_run_dir
 from tagstream.sources.tables import read_statuses, read_table
 
 ARRIVAL_INTERVAL_MICROS = 5_000_000
@@ -68,8 +69,11 @@ SELECT seq, id, username, created_at, content, hashtags FROM posts"""
 
 
 def reject_malformed(spark: SparkSession, root: str) -> DataFrame:
-    """Every rejected delivery with its first failing check."""
-    return V.reject_malformed(read_statuses(spark, root))
+    """Every rejected delivery with its first failing check, written to a
+    quarantine table and read back from it."""
+    path = f"{new_run_dir(spark, 'quarantine')}/rejects"
+    V.reject_malformed(read_statuses(spark, root)).write.mode("errorifexists").parquet(path)
+    return spark.read.schema("seq BIGINT, id BIGINT, reason STRING").parquet(path)
 
 
 REJECT_MALFORMED_SQL = f"""WITH {DELIVERIES}
