@@ -173,3 +173,55 @@ def test_time_rendering_ignores_the_session_time_zone(spark):
     assert results[0] == results[1] == results[2]
     assert results[0][0][0] == ("2026-11-01 05:30:00", dt.date(2026, 11, 1))
     assert results[0][1] == micros[0]
+
+
+def test_failure_between_the_two_writes_counts_once(spark, monkeypatch):
+    from tagstream.sources.store import BatchTables
+
+    run = new_run_dir(spark, "test-between")
+    landing = f"{run}/landing"
+    spark.createDataFrame(FIRST + SECOND, schemas.STATUSES).coalesce(1).write.parquet(f"{landing}/b1")
+    stream = read_stream(spark, landing + "/*", schemas.STATUSES, max_files_per_trigger=1)
+    original = BatchTables._write
+    calls = []
+
+    def fail_after_posts(self, df, path, stream_id, batch_id):
+        original(self, df, path, stream_id, batch_id)
+        calls.append(path)
+        if len(calls) == 1:
+            raise RuntimeError("injected failure after the posts write")
+
+    monkeypatch.setattr(BatchTables, "_write", fail_after_posts)
+    with pytest.raises(Exception):
+        run_status_ingest(spark, stream, f"{run}/tables", f"{run}/cp", {"availableNow": True}, 0)
+    _, tables = run_status_ingest(spark, stream, f"{run}/tables", f"{run}/cp", {"availableNow": True}, 0)
+    assert {tuple(r) for r in tables.posts().collect()} == WANT_POSTS
+    assert {tuple(r) for r in tables.totals().collect()} == WANT_TOTALS
+
+
+def test_new_checkpoint_over_existing_tables_keeps_old_batches(spark):
+    run = new_run_dir(spark, "test-new-checkpoint")
+    once = {"availableNow": True}
+    spark.createDataFrame(FIRST, schemas.STATUSES).coalesce(1).write.parquet(f"{run}/first")
+    spark.createDataFrame(SECOND, schemas.STATUSES).coalesce(1).write.parquet(f"{run}/second")
+    first = read_stream(spark, f"{run}/first", schemas.STATUSES)
+    second = read_stream(spark, f"{run}/second", schemas.STATUSES)
+    run_status_ingest(spark, first, f"{run}/tables", f"{run}/cp-a", once, 0)
+    _, tables = run_status_ingest(spark, second, f"{run}/tables", f"{run}/cp-b", once, 0)
+    assert {tuple(r) for r in tables.posts().collect()} == WANT_POSTS
+    # The second stream delivers seq 2 again: a new checkpoint is a new stream,
+    # so its delivery counts like any redelivery would.
+    assert {tuple(r) for r in tables.totals().collect()} == (WANT_TOTALS - {("spark", 2)}) | {("spark", 4)}
+
+
+def test_empty_batch_changes_nothing(spark):
+    run = new_run_dir(spark, "test-empty")
+    once = {"availableNow": True}
+    spark.createDataFrame(FIRST + SECOND, schemas.STATUSES).coalesce(1).write.parquet(f"{run}/landing/b1")
+    stream = read_stream(spark, f"{run}/landing/*", schemas.STATUSES, max_files_per_trigger=1)
+    _, tables = run_status_ingest(spark, stream, f"{run}/tables", f"{run}/cp", once, 0)
+    spark.createDataFrame([], schemas.STATUSES).coalesce(1).write.parquet(f"{run}/landing/b2")
+    stream = read_stream(spark, f"{run}/landing/*", schemas.STATUSES, max_files_per_trigger=1)
+    _, tables = run_status_ingest(spark, stream, f"{run}/tables", f"{run}/cp", once, 0)
+    assert {tuple(r) for r in tables.posts().collect()} == WANT_POSTS
+    assert {tuple(r) for r in tables.totals().collect()} == WANT_TOTALS
