@@ -122,3 +122,32 @@ def test_pagerank_against_dense_solve(spark):
     want = np.linalg.solve(a, np.full(n, 0.15 / n))
     for t in tags:
         assert abs(got[t] - want[idx[t]]) <= 1e-6 * want[idx[t]]
+
+
+def test_pagerank_of_the_tag_graph_against_dense_solve(spark, small):
+    cur = current_posts(statuses_to_posts(read_statuses(spark, small))).collect()
+    weights = {}
+    tags = set()
+    for r in cur:
+        post_tags = sorted({t for t in r["hashtags"].split(",") if t})
+        tags.update(post_tags)
+        for a, b in itertools.combinations(post_tags, 2):
+            weights[(a, b)] = weights.get((a, b), 0) + 1
+    order = sorted(tags)
+    idx = {t: i for i, t in enumerate(order)}
+    n = len(order)
+    m = np.zeros((n, n))
+    out = np.zeros(n)
+    for (a, b), w in weights.items():
+        m[idx[b], idx[a]] += w
+        m[idx[a], idx[b]] += w
+        out[idx[a]] += w
+        out[idx[b]] += w
+    linked = out > 0
+    m[:, linked] /= out[linked]
+    dangling = (~linked).astype(float)
+    a = np.eye(n) - 0.85 * (m + np.outer(np.ones(n), dangling) / n)
+    want = np.linalg.solve(a, np.full(n, 0.15 / n))
+    got = {r["tag"]: r["rank"] for r in analytics.hashtag_pagerank(spark, small).collect()}
+    assert set(got) == tags
+    assert all(abs(got[t] - want[idx[t]]) <= 1e-6 * want[idx[t]] for t in order)
