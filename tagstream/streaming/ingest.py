@@ -119,10 +119,13 @@ def run_status_ingest(
         batch = batch.withColumn("reason", reject_reason()).persist()
         try:
             posts = statuses_to_posts(batch.where(F.col("reason").isNull()), dedupe=False)
-            latest = latest_by(posts, "id", "seq", POST_FIELDS[1:])
-            counts = hashtag_counts(posts)
-            rejects = batch.where(F.col("reason").isNotNull()).select("seq", "id", "reason")
-            tables.write_batch(stream_id(), batch_id, latest, counts, rejects)
+            if not batch.isEmpty():
+                # An empty batch (for example one that only moves the watermark)
+                # has nothing to add to the tables.
+                latest = latest_by(posts, "id", "seq", POST_FIELDS[1:])
+                counts = hashtag_counts(posts)
+                rejects = batch.where(F.col("reason").isNotNull()).select("seq", "id", "reason")
+                tables.write_batch(stream_id(), batch_id, latest, counts, rejects)
             by_outcome = {
                 r["ok"]: r["n"]
                 for r in batch.groupBy(F.col("reason").isNull().alias("ok")).agg(F.count(F.lit(1)).alias("n")).collect()
@@ -136,7 +139,7 @@ def run_status_ingest(
                 started,
                 {"arrived": accepted + rejected, "accepted": accepted, "rejected": rejected},
             )
-            if preview_rows:
+            if preview_rows and accepted:
                 print_preview(posts.select(*POST_COLUMNS), batch_id, preview_rows)
             if on_batch is not None:
                 on_batch(batch_id)
