@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tagstream.functions import distinct_tag_pieces
 from tagstream.operators.hashtags import hashtag_pairs
+from tagstream.session import shared_dir
 
 # Each round reads the previous one twice, so the plan doubles per round until
 # a checkpoint cuts it; three rounds keep planning cheap without writing every round.
@@ -38,6 +39,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
 
     Min-label propagation: every round each vertex takes the least label among
     itself and its neighbours, until no label changes."""
+    shared_dir(vertices.sparkSession)
     labels = vertices.select("tag", F.col("tag").alias("label")).checkpoint()
     # Checkpointed once, so no round re-plans the lineage that built the graph.
     links = edges.select("src", "dst").checkpoint()
@@ -79,6 +81,7 @@ def pagerank(
     round spreads evenly. The error after stopping is about 0.85 / 0.15 times
     the last change; measured on the tag graph it stays close to the last
     change itself, so the default tolerance leaves a wide margin below 1e-6."""
+    shared_dir(vertices.sparkSession)
     n = vertices.count()
     out_weight = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
     # Checkpointed once, so no round re-plans the lineage that built the graph.
