@@ -158,4 +158,6 @@ def session_events(statuses: DataFrame, copy_delay: str = DEFAULT_COPY_DELAY) ->
 def user_sessions(spark: SparkSession, events_path: str, gap_minutes: int = 30) -> DataFrame:
     """Sessions over every event the stream has landed so far, late ones included."""
     events = spark.read.schema("seq BIGINT, username STRING, created_ts TIMESTAMP").parquet(events_path)
-    return sessionize(events.dropDuplicates(["seq"]), "username", "created_ts", gap_minutes)
+    # Rows sharing a seq are the same delivery, so a distinct over the three
+    # columns removes any repeat with a hash aggregate.
+    return sessionize(events.distinct(), "username", "created_ts", gap_minutes)
