@@ -89,6 +89,12 @@ def posts_upsert_into_stored(spark: SparkSession, root: str) -> DataFrame:
     return store.replace_table(spark, name, merged, run, store.POSTS_DDL)
 
 
+POSTS_UPSERT_INTO_STORED_SQL = f"""WITH {CURRENT}
+SELECT id, username, created_at, content, hashtags FROM stored_posts WHERE id NOT IN (SELECT id FROM cur)
+UNION ALL
+SELECT id, username, created_at, content, hashtags FROM cur"""
+
+
 def hashtag_totals_resume(spark: SparkSession, root: str) -> DataFrame:
     """Resume the stored counters and add the new statuses' tag occurrences,
     writing the result back as the totals table."""

@@ -111,10 +111,18 @@ def merge_posts(stored: DataFrame, posts: DataFrame) -> DataFrame:
     """The posts table after merging accepted ``posts`` into ``stored`` by id.
 
     Each id with a new post takes all four values of its last-arrived new post;
-    every other stored row stays exactly as stored. Ids compare as text."""
-    new = latest_by(posts, "id", "seq", POST_FIELDS[1:]).select(*POST_FIELDS)
-    kept = stored.select(*POST_FIELDS).join(new.select("id"), "id", "left_anti")
-    return kept.unionByName(new)
+    every other stored row stays exactly as stored. Ids compare as text. One
+    full outer join on id reads each side once."""
+    values = POST_FIELDS[1:]
+    new = latest_by(posts, "id", "seq", values).select(
+        "id", F.lit(True).alias("is_new"), *[F.col(c).alias(f"new_{c}") for c in values]
+    )
+    old = stored.select("id", *[F.col(c).alias(f"old_{c}") for c in values])
+    merged = old.join(new, "id", "full_outer")
+    is_new = F.coalesce(F.col("is_new"), F.lit(False))
+    return merged.select(
+        "id", *[F.when(is_new, F.col(f"new_{c}")).otherwise(F.col(f"old_{c}")).alias(c) for c in values]
+    )
 
 
 def resume_totals(stored_counts: DataFrame, new_counts: DataFrame) -> DataFrame:

@@ -40,6 +40,7 @@ PAIRS = {
     "stream_feed_quarantine": (streams.stream_feed_quarantine, text.STREAM_FEED_QUARANTINE_SQL),
     "json_feed_ingest": (streams.json_feed_ingest, text.JSON_FEED_INGEST_SQL),
     "labelled_posts_load": (tables.labelled_posts_load, tables.LABELLED_POSTS_LOAD_SQL),
+    "posts_upsert_into_stored": (tables.posts_upsert_into_stored, tables.POSTS_UPSERT_INTO_STORED_SQL),
 }
 
 
