@@ -57,24 +57,22 @@ def posts_as_of_seq(posts: DataFrame, as_of_seq: int) -> DataFrame:
 def posts_changed_since(posts: DataFrame, since_seq: int) -> DataFrame:
     """Rows of the posts table inserted or changed after arrival ``since_seq``.
 
-    Only ids with a delivery after ``since_seq`` can change, so the old state is
-    looked up for those ids alone: a semi-join narrows the old deliveries before
-    their per-id reduction."""
-    late = posts.where(F.col("seq") > F.lit(since_seq))
-    touched = late.select("id").distinct()
-    new = latest_by(posts.join(touched, "id", "left_semi"), "id", "seq", POST_VALUES)
-    old = latest_by(
-        posts.where(F.col("seq") <= F.lit(since_seq)).join(touched, "id", "left_semi"),
-        "id",
-        "seq",
-        POST_VALUES,
-    ).select("id", *[F.col(c).alias(f"old_{c}") for c in POST_VALUES])
-    joined = new.join(old, "id", "left")
-    same = F.lit(True)
-    for c in POST_VALUES:
-        same = same & F.col(c).eqNullSafe(F.col(f"old_{c}"))
-    change = F.when(F.col("old_username").isNull(), F.lit("insert")).otherwise(F.lit("update"))
-    return joined.where(~same).select("id", change.alias("change"), *POST_VALUES)
+    One aggregation per id finds both states: the post of the greatest
+    ``seq`` overall and the post of the greatest ``seq`` up to ``since_seq``
+    (``max_by`` skips rows whose ordering value is null). Ids with no delivery
+    after ``since_seq`` cannot have changed and are dropped."""
+    values = F.struct(*POST_VALUES)
+    old_order = F.when(F.col("seq") <= F.lit(since_seq), F.col("seq"))
+    per_id = posts.groupBy("id").agg(
+        F.max("seq").alias("last_seq"),
+        F.max_by(values, F.col("seq")).alias("new"),
+        F.max_by(values, old_order).alias("old"),
+    )
+    changed = per_id.where(
+        (F.col("last_seq") > F.lit(since_seq)) & ~F.col("new").eqNullSafe(F.col("old"))
+    )
+    change = F.when(F.col("old").isNull(), F.lit("insert")).otherwise(F.lit("update"))
+    return changed.select("id", change.alias("change"), *[F.col(f"new.{c}").alias(c) for c in POST_VALUES])
 
 
 def midpoint_seq(statuses: DataFrame) -> int:
