@@ -85,31 +85,23 @@ def midpoint_seq(statuses: DataFrame) -> int:
 def post_edit_history(posts: DataFrame) -> DataFrame:
     """Every accepted version of the ids whose (content, hashtags) changed.
 
-    The edited ids are found by an aggregate first; only their deliveries reach
-    the per-id window that numbers versions."""
-    edited = (
-        posts.select("id", "content", "hashtags")
-        .distinct()
-        .groupBy("id")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") > 1)
-        .select("id")
-    )
-    versions = posts.join(edited, "id", "left_semi").select("id", "seq", "content", "hashtags")
-    window = Window.partitionBy("id").orderBy("seq")
-    prev_content = F.lag("content").over(window)
-    prev_tags = F.lag("hashtags").over(window)
-    changed = F.when(prev_content.isNull() & prev_tags.isNull(), F.lit(False)).otherwise(
+    An id has more than one distinct (content, hashtags) pair exactly when
+    some delivery differs from the one before it, so a single pass of windows
+    partitioned by id numbers the versions, flags changes and keeps the ids
+    with any change; one shuffle by id serves all of them."""
+    by_seq = Window.partitionBy("id").orderBy("seq")
+    whole = Window.partitionBy("id")
+    prev_content = F.lag("content").over(by_seq)
+    prev_tags = F.lag("hashtags").over(by_seq)
+    version = F.row_number().over(by_seq)
+    changed = F.when(version == 1, F.lit(False)).otherwise(
         ~(F.col("content").eqNullSafe(prev_content) & F.col("hashtags").eqNullSafe(prev_tags))
     )
-    return versions.select(
-        "id",
-        "seq",
-        F.row_number().over(window).cast("int").alias("version"),
-        "content",
-        "hashtags",
-        changed.alias("changed"),
+    flagged = posts.select(
+        "id", "seq", version.cast("int").alias("version"), "content", "hashtags", changed.alias("changed")
     )
+    edited = flagged.withColumn("edited", F.max(F.col("changed").cast("int")).over(whole))
+    return edited.where(F.col("edited") == 1).drop("edited")
 
 
 def duplicate_deliveries_report(statuses: DataFrame) -> DataFrame:
