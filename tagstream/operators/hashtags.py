@@ -149,12 +149,13 @@ def new_tags_vs_stored(counts: DataFrame, stored_tag_counts: DataFrame) -> DataF
 def hashtag_distinct_users(posts: DataFrame) -> DataFrame:
     """``tag, users, ids``: distinct authors and distinct status ids per tag.
 
-    Distinct (tag, user) and (tag, id) pairs are formed first, each with a
-    map-side partial step, so the per-tag count works on small rows."""
+    Spark plans the two distinct counts as one expand-and-aggregate: the first
+    shuffle is keyed by (tag, value), so a hot tag is spread over many tasks,
+    and only pre-counted rows meet per tag."""
     occ = occurrences(posts, ("username", "id"))
-    users = occ.select("tag", "username").distinct().groupBy("tag").agg(F.count(F.lit(1)).alias("users"))
-    ids = occ.select("tag", "id").distinct().groupBy("tag").agg(F.count(F.lit(1)).alias("ids"))
-    return users.join(ids, "tag")
+    return occ.groupBy("tag").agg(
+        F.count_distinct("username").alias("users"), F.count_distinct("id").alias("ids")
+    )
 
 
 def hashtag_first_last_seen(posts: DataFrame) -> DataFrame:
@@ -169,20 +170,14 @@ def hashtag_first_last_seen(posts: DataFrame) -> DataFrame:
 
 
 def user_post_counts(posts: DataFrame) -> DataFrame:
-    """Per exact username: accepted deliveries, distinct ids and tag occurrences."""
-    per_post = posts.select(
-        "username", "id", F.size(tag_pieces(F.col("hashtags"))).alias("n_tags")
-    )
-    totals = per_post.groupBy("username").agg(
-        F.count(F.lit(1)).alias("deliveries"), F.sum("n_tags").cast("long").alias("tag_occurrences")
-    )
-    ids = (
-        per_post.select("username", "id")
-        .distinct()
-        .groupBy("username")
-        .agg(F.count(F.lit(1)).alias("ids"))
+    """Per exact username: accepted deliveries, distinct ids and tag occurrences,
+    in one aggregation."""
+    per_post = posts.select("username", "id", F.size(tag_pieces(F.col("hashtags"))).alias("n_tags"))
+    return per_post.groupBy("username").agg(
+        F.count(F.lit(1)).alias("deliveries"),
+        F.count_distinct("id").alias("ids"),
+        F.sum("n_tags").cast("long").alias("tag_occurrences"),
     )
-    return totals.join(ids, "username").select("username", "deliveries", "ids", "tag_occurrences")
 
 
 def top_posters(posts: DataFrame, n: int = 20) -> DataFrame:
