@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tagstream.functions import bucket_start
+from tagstream.functions import bucket_start, tag_pieces
 from tagstream.operators import hashtags as H
 from tagstream.operators import posts as P
 from tagstream.operators import validation as V
@@ -436,8 +436,6 @@ def sample_posts(spark: SparkSession, root: str, fraction: float = 0.01, seed: i
 def arrivals_per_interval(spark: SparkSession, root: str) -> DataFrame:
     """Per five-second arrival interval: deliveries, accepted, rejected and the
     tag occurrences they added."""
-    from tagstream.functions import tag_pieces
-
     statuses = read_statuses(spark, root)
     rows = V.distinct_deliveries(
         statuses.select(
