@@ -14,11 +14,13 @@ from tagstream.functions import hour_start
 from tagstream.operators.hashtags import hashtag_counts, occurrences
 
 
-def approx_distinct_users_per_tag(posts: DataFrame, rsd: float = 0.04) -> DataFrame:
+def approx_distinct_users_per_tag(posts: DataFrame, rsd: float = 0.03) -> DataFrame:
     """``tag, users_estimate``: estimated distinct authors per tag, at least 1.
 
-    ``rsd`` is the sketch's relative standard deviation (about 2^11 / rsd^2
-    bytes per tag)."""
+    ``rsd`` is the sketch's relative standard deviation. The sketch holds
+    about (1.1 / rsd)^2 six-bit registers per tag, rounded up to a power of
+    two: 2048 registers (1.5 KB) at the default, which keeps a 15% error more
+    than five standard deviations away."""
     occ = occurrences(posts, ("username",))
     est = occ.groupBy("tag").agg(F.approx_count_distinct("username", rsd).alias("e"))
     return est.select("tag", F.greatest(F.col("e"), F.lit(1)).cast("long").alias("users_estimate"))
