@@ -225,3 +225,16 @@ def test_empty_batch_changes_nothing(spark):
     _, tables = run_status_ingest(spark, stream, f"{run}/tables", f"{run}/cp", once, 0)
     assert {tuple(r) for r in tables.posts().collect()} == WANT_POSTS
     assert {tuple(r) for r in tables.totals().collect()} == WANT_TOTALS
+
+
+def test_ingest_prints_up_to_ten_posts_per_batch(spark, small, capsys):
+    from tagstream.sources.tables import read_table_stream
+
+    run = new_run_dir(spark, "test-preview")
+    stream = read_table_stream(spark, small, "statuses")
+    run_status_ingest(spark, stream, f"{run}/tables", f"{run}/cp", {"availableNow": True}, preview_rows=10)
+    printed = capsys.readouterr().out
+    assert "-- batch 0" in printed
+    first_batch = printed.split("-- batch 0", 1)[1].split("-- batch", 1)[0]
+    table_rows = [line for line in first_batch.splitlines() if line.startswith("|")]
+    assert len(table_rows) == 1 + 10  # the header and ten posts
