@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tagstream.functions import tag_texts
 from tagstream.operators.validation import MALFORMED, post_fields, reject_reason
@@ -27,6 +28,10 @@ def parse_feed_time(text: Column) -> Column:
     return F.when(ok, F.try_to_timestamp(rest, F.lit("MMM dd HH:mm:ss Z yyyy")))
 
 
+_CORRUPT = "_corrupt_record"
+_WITH_CORRUPT = T.StructType(FEED_PAYLOAD.fields + [T.StructField(_CORRUPT, T.StringType())])
+
+
 def is_json_object(payload: Column) -> Column:
     """True when the payload is a JSON object (not null, empty, broken or an array)."""
     return F.coalesce(F.json_object_keys(payload).isNotNull(), F.lit(False))
@@ -35,11 +40,21 @@ def is_json_object(payload: Column) -> Column:
 def parse_feed(messages: DataFrame) -> DataFrame:
     """One row per message: ``msg_offset, parsed, id, created_at, screen_name,
     text, lang, tags`` plus the nested ``user`` and ``entities`` used for
-    validation, and ``arrived_at`` and the raw ``payload``."""
-    parsed = is_json_object(F.col("payload"))
-    body = F.from_json(F.col("payload"), FEED_PAYLOAD)
-    fields = messages.select(
-        "msg_offset", "arrived_at", "payload", parsed.alias("parsed"), body.alias("b")
+    validation, and ``arrived_at`` and the raw ``payload``.
+
+    Each payload is parsed once with the declared schema. Only payloads that
+    parse with a complaint (broken, not an object, or a field of the wrong
+    type) are checked a second time for being a JSON object at all."""
+    body = F.from_json(
+        F.col("payload"), _WITH_CORRUPT, {"columnNameOfCorruptRecord": _CORRUPT}
+    )
+    parsed = (
+        F.when(F.col("b").isNull(), F.lit(False))
+        .when(F.col(f"b.{_CORRUPT}").isNull(), F.lit(True))
+        .otherwise(is_json_object(F.col("payload")))
+    )
+    fields = messages.select("msg_offset", "arrived_at", "payload", body.alias("b")).withColumn(
+        "parsed", parsed
     )
 
     def field(c: Column) -> Column:

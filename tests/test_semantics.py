@@ -238,3 +238,26 @@ def test_ingest_prints_up_to_ten_posts_per_batch(spark, small, capsys):
     first_batch = printed.split("-- batch 0", 1)[1].split("-- batch", 1)[0]
     table_rows = [line for line in first_batch.splitlines() if line.startswith("|")]
     assert len(table_rows) == 1 + 10  # the header and ten posts
+
+
+def test_feed_parse_marks_only_non_objects_unparsed(spark):
+    from tagstream.sources.feed import parse_feed
+
+    # Made-up feed payloads: broken, non-object and wrongly typed messages.
+    payloads = [
+        ('{"id": 5, "text": "a", "user": {"screen_name": "x"}}', True, 5, "a", "x"),
+        ('{"id": "5", "text": "b"}', True, None, "b", None),
+        ('{"id": 6, "user": "bob", "text": "c"}', True, 6, "c", None),
+        ('{"delete": {"status": {"id": 1}}}', True, None, None, None),
+        ("{}", True, None, None, None),
+        ('[{"id": 5}]', False, None, None, None),
+        ('{"id": 5, "text": "tr', False, None, None, None),
+        ("not json", False, None, None, None),
+        ("", False, None, None, None),
+        (None, False, None, None, None),
+        ("123", False, None, None, None),
+    ]
+    rows = [(i, dt.datetime(2026, 3, 2), p[0]) for i, p in enumerate(payloads)]
+    df = spark.createDataFrame(rows, schemas.FEED_MESSAGES)
+    got = {r["msg_offset"]: (r["parsed"], r["id"], r["text"], r["screen_name"]) for r in parse_feed(df).collect()}
+    assert got == {i: p[1:] for i, p in enumerate(payloads)}
