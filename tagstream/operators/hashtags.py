@@ -114,6 +114,29 @@ def tag_daily_rank(posts: DataFrame, top: int = 10) -> DataFrame:
     return daily.join(ranks, ["day", "count"]).select("day", "tag", "count", "rank")
 
 
+def hashtag_bursts(
+    hourly: DataFrame, factor: float = 3.0, min_count: int = 5, trailing_hours: int = 24
+) -> DataFrame:
+    """Hours in which a tag's use jumps: ``hour_start, tag, count,
+    trailing_avg`` where ``count`` is at least ``min_count`` and at least
+    ``factor`` times the tag's average per hour over the ``trailing_hours``
+    hours before (hours without use count as zero). The range window runs per
+    tag over hourly rows, at most one per hour of the span."""
+    seconds = F.unix_seconds(F.col("hour_start"))
+    trailing = (
+        Window.partitionBy("tag")
+        .orderBy(seconds)
+        .rangeBetween(-trailing_hours * 3600, -3600)
+    )
+    with_avg = hourly.withColumn(
+        "trailing_avg",
+        (F.coalesce(F.sum("count").over(trailing), F.lit(0)) / F.lit(float(trailing_hours))).cast("double"),
+    )
+    return with_avg.where(
+        (F.col("count") >= F.lit(min_count)) & (F.col("count") >= F.lit(factor) * F.col("trailing_avg"))
+    ).select("hour_start", "tag", "count", "trailing_avg")
+
+
 def hashtag_running_totals_hourly(posts: DataFrame) -> DataFrame:
     """``hour_start, tag, added, total`` by the UTC hour of arrival: occurrences
     in the hour and all-time total up to it. ``posts`` must carry

@@ -205,6 +205,21 @@ SELECT a.hour_start, a.tag, a.count, coalesce(b.count, 0) AS prev_count,
 FROM h a LEFT JOIN h b ON a.tag = b.tag AND b.hour_start = a.hour_start - INTERVAL 1 HOUR"""
 
 
+def hashtag_bursts(spark: SparkSession, root: str) -> DataFrame:
+    """Hours of creation time in which a tag is used at least five times and at
+    least three times as often as its average over the day before."""
+    return H.hashtag_bursts(H.hashtag_counts_hourly(_tags(spark, root, "created_ts")))
+
+
+HASHTAG_BURSTS_SQL = f"""WITH {OCCURRENCES},
+h AS (SELECT date_trunc('hour', created_ts) AS hour_start, tag, count(*) AS count FROM occ GROUP BY ALL),
+t AS (SELECT hour_start, tag, count,
+             coalesce(sum(count) OVER (PARTITION BY tag ORDER BY hour_start
+                 RANGE BETWEEN INTERVAL 24 HOURS PRECEDING AND INTERVAL 1 HOUR PRECEDING), 0) / 24.0 AS trailing_avg
+      FROM h)
+SELECT hour_start, tag, count, trailing_avg FROM t WHERE count >= 5 AND count >= 3 * trailing_avg"""
+
+
 def hashtag_running_totals_hourly(spark: SparkSession, root: str) -> DataFrame:
     return H.hashtag_running_totals_hourly(_tags(spark, root, "received_at"))
 

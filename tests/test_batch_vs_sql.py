@@ -28,6 +28,7 @@ PAIRS = {
         "hashtag_counts_hourly",
         "hashtag_trend_delta",
         "hashtag_running_totals_hourly",
+        "hashtag_bursts",
         "tag_daily_rank",
         "hashtag_case_variants",
         "new_tags_vs_stored",
