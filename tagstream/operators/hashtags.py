@@ -203,6 +203,20 @@ def user_post_counts(posts: DataFrame) -> DataFrame:
     )
 
 
+def author_first_seen(posts: DataFrame) -> DataFrame:
+    """Per exact username: first and last arrival, accepted deliveries, and the
+    first tag of the author's first delivery (null when it has no non-empty
+    piece). ``posts`` must carry ``received_at``. One aggregation with a
+    map-side partial step, so a hot author costs one row per partition."""
+    first_piece = F.try_element_at(tag_pieces(F.col("hashtags")), F.lit(1))
+    return posts.groupBy("username").agg(
+        F.min("received_at").alias("first_seen"),
+        F.max("received_at").alias("last_seen"),
+        F.count(F.lit(1)).alias("deliveries"),
+        F.min_by(first_piece, F.col("seq")).alias("first_tag"),
+    )
+
+
 def top_posters(posts: DataFrame, n: int = 20) -> DataFrame:
     """``rank, username, deliveries`` for the ``n`` authors with most deliveries."""
     per_user = posts.groupBy("username").agg(F.count(F.lit(1)).alias("deliveries"))

@@ -290,6 +290,18 @@ SELECT username, count(*) AS deliveries, count(DISTINCT id) AS ids,
 FROM posts GROUP BY username"""
 
 
+def author_first_seen(spark: SparkSession, root: str) -> DataFrame:
+    """When each author was first and last seen, how often, and the first tag
+    they used, for growth reports."""
+    return H.author_first_seen(_tags(spark, root, "username", "received_at"))
+
+
+AUTHOR_FIRST_SEEN_SQL = f"""WITH {POSTS}
+SELECT username, min(received_at) AS first_seen, max(received_at) AS last_seen, count(*) AS deliveries,
+       arg_min_null(list_filter(string_split(hashtags, ','), lambda t: t <> '')[1], seq) AS first_tag
+FROM posts GROUP BY username"""
+
+
 def top_posters(spark: SparkSession, root: str) -> DataFrame:
     return H.top_posters(_posts(spark, root, columns=("username",)), 20)
 

@@ -36,6 +36,7 @@ PAIRS = {
         "hashtag_first_last_seen",
         "user_post_counts",
         "top_posters",
+        "author_first_seen",
         "hashtag_cooccurrence",
         "latest_post_per_user",
         "posts_as_of_seq",
