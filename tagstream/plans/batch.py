@@ -494,16 +494,25 @@ SELECT interval_start, count(*) AS deliveries, sum(CAST(ok AS BIGINT)) AS accept
 FROM d GROUP BY interval_start"""
 
 
-def stream_preview(spark: SparkSession, root: str, rows_per_interval: int = 10) -> DataFrame:
+def stream_preview(
+    spark: SparkSession, root: str, rows_per_interval: int = 10, salts: int = 64
+) -> DataFrame:
     """Up to ten posts from each five-second arrival interval, the console
-    preview of each micro-batch. The window partitions by interval, each of
-    which holds only five seconds of arrivals."""
+    preview of each micro-batch.
+
+    An interval can hold a large share of all arrivals, so the pick runs in
+    two steps: the first ``rows_per_interval`` posts by ``seq`` within each
+    (interval, salt) slice, then within the interval over at most
+    ``rows_per_interval * salts`` survivors."""
     posts = _posts(spark, root, "received_at").withColumn(
         "interval_start", bucket_start(F.col("received_at"), ARRIVAL_INTERVAL_MICROS)
     )
-    window = Window.partitionBy("interval_start").orderBy("seq")
+    salted = posts.withColumn("salt", F.pmod(F.xxhash64("seq"), F.lit(salts)))
+    by_slice = Window.partitionBy("interval_start", "salt").orderBy("seq")
+    firsts = salted.withColumn("_n", F.row_number().over(by_slice)).where(F.col("_n") <= rows_per_interval)
+    by_interval = Window.partitionBy("interval_start").orderBy("seq")
     return (
-        posts.withColumn("_n", F.row_number().over(window))
+        firsts.withColumn("_n", F.row_number().over(by_interval))
         .where(F.col("_n") <= rows_per_interval)
         .select("interval_start", *V.POST_COLUMNS)
     )

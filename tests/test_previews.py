@@ -21,12 +21,19 @@ def test_sample_is_reproducible_and_within_bounds(spark, odd):
     assert first.select("seq").distinct().count() == len(rows)
 
 
-def test_stream_preview_takes_up_to_ten_per_interval(spark, small):
-    preview = batch.stream_preview(spark, small)
-    per_interval = {r["interval_start"]: r["n"] for r in preview.groupBy("interval_start").agg(F.count("*").alias("n")).collect()}
-    posts = batch.statuses_to_posts(spark, small).select("seq").join(preview.select("seq", "interval_start"), "seq", "left")
-    assert all(n <= 10 for n in per_interval.values())
-    assert posts.count() >= preview.count()
+def test_stream_preview_takes_up_to_ten_per_interval(spark, odd):
+    from tagstream.functions import bucket_start
+
+    preview = batch.stream_preview(spark, odd)
+    got = {r["interval_start"]: r["n"] for r in preview.groupBy("interval_start").agg(F.count("*").alias("n")).collect()}
+    posts = batch.statuses_to_posts(spark, odd)
+    arrivals = spark.read.parquet(f"{odd}/statuses.parquet").select("seq", "received_at").distinct()
+    per_interval = posts.join(arrivals, "seq").groupBy(
+        bucket_start(F.col("received_at"), batch.ARRIVAL_INTERVAL_MICROS).alias("i")
+    ).agg(F.count("*").alias("n"))
+    assert got == {r["i"]: min(10, r["n"]) for r in per_interval.collect()}
+    assert preview.select("seq").distinct().count() == preview.count()
+    assert {tuple(r) for r in preview.drop("interval_start").collect()} <= {tuple(r) for r in posts.collect()}
 
 
 def test_table_preview_shortens_long_cells(spark, small):
