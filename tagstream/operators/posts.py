@@ -82,26 +82,48 @@ def midpoint_seq(statuses: DataFrame) -> int:
     return (row["lo"] + row["hi"]) // 2
 
 
-def post_edit_history(posts: DataFrame) -> DataFrame:
+def post_edit_history(posts: DataFrame, slice_size: int = 1_000_000) -> DataFrame:
     """Every accepted version of the ids whose (content, hashtags) changed.
 
     An id has more than one distinct (content, hashtags) pair exactly when
-    some delivery differs from the one before it, so a single pass of windows
-    partitioned by id numbers the versions, flags changes and keeps the ids
-    with any change; one shuffle by id serves all of them."""
-    by_seq = Window.partitionBy("id").orderBy("seq")
-    whole = Window.partitionBy("id")
-    prev_content = F.lag("content").over(by_seq)
-    prev_tags = F.lag("hashtags").over(by_seq)
-    version = F.row_number().over(by_seq)
+    some delivery differs from the one before it. Versions are numbered
+    within slices of ``slice_size`` consecutive ``seq`` values, so even an id
+    with a large share of all deliveries is sorted in many small pieces; a
+    window over the per-slice summaries (rows before the slice, last version
+    of the slice before) stitches the slices together."""
+    values = posts.select("id", "seq", "content", "hashtags").withColumn(
+        "slice", F.floor(F.col("seq") / F.lit(slice_size))
+    )
+    in_slice = Window.partitionBy("id", "slice").orderBy("seq")
+    local = values.select(
+        "*",
+        F.row_number().over(in_slice).alias("local_n"),
+        F.lag("content").over(in_slice).alias("lag_content"),
+        F.lag("hashtags").over(in_slice).alias("lag_tags"),
+    )
+    slices = values.groupBy("id", "slice").agg(
+        F.count(F.lit(1)).alias("n"), F.max_by(F.struct("content", "hashtags"), F.col("seq")).alias("last")
+    )
+    across = Window.partitionBy("id").orderBy("slice")
+    stitched = slices.select(
+        "id",
+        "slice",
+        F.coalesce(F.sum("n").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"),
+        F.lag("last").over(across).alias("prev_last"),
+    )
+    joined = local.join(stitched, ["id", "slice"])
+    first_in_slice = F.col("local_n") == 1
+    prev_content = F.when(first_in_slice, F.col("prev_last.content")).otherwise(F.col("lag_content"))
+    prev_tags = F.when(first_in_slice, F.col("prev_last.hashtags")).otherwise(F.col("lag_tags"))
+    version = (F.col("before") + F.col("local_n")).cast("int")
     changed = F.when(version == 1, F.lit(False)).otherwise(
         ~(F.col("content").eqNullSafe(prev_content) & F.col("hashtags").eqNullSafe(prev_tags))
     )
-    flagged = posts.select(
-        "id", "seq", version.cast("int").alias("version"), "content", "hashtags", changed.alias("changed")
+    history = joined.select(
+        "id", "seq", version.alias("version"), "content", "hashtags", changed.alias("changed")
     )
-    edited = flagged.withColumn("edited", F.max(F.col("changed").cast("int")).over(whole))
-    return edited.where(F.col("edited") == 1).drop("edited")
+    edited = history.groupBy("id").agg(F.max(F.col("changed").cast("int")).alias("e")).where("e = 1")
+    return history.join(edited.select("id"), "id", "left_semi")
 
 
 def duplicate_deliveries_report(statuses: DataFrame) -> DataFrame:

@@ -128,3 +128,11 @@ def test_batch_metrics_add_up(spark, small):
     deliveries = read_table(spark, small, "statuses").select("seq").distinct().count()
     assert sum(r["arrived"] for r in rows) == deliveries
     assert all(r["arrived"] == r["accepted"] + r["rejected"] and r["duration_ms"] >= 0 for r in rows)
+
+
+def test_edit_history_stitches_small_slices(spark, odd):
+    from tagstream.operators.posts import post_edit_history
+
+    posts = statuses_to_posts(read_statuses(spark, odd))
+    got = spark_rows(post_edit_history(posts, slice_size=3))
+    assert got == sql_rows(duck(odd), batch.POST_EDIT_HISTORY_SQL)
