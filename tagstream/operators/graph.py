@@ -86,7 +86,9 @@ def pagerank(
     out_weight = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
     # Checkpointed once, so no round re-plans the lineage that built the graph.
     links = (
-        edges.join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("share")).checkpoint()
+        edges.join(out_weight, "src")
+        .select("src", "dst", (F.col("w") / F.col("out_w")).alias("share"))
+        .checkpoint()
     )
     has_edges = out_weight.select(F.col("src").alias("tag"), F.lit(True).alias("linked"))
     ranks = (

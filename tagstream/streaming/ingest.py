@@ -126,10 +126,8 @@ def run_status_ingest(
                 counts = hashtag_counts(posts)
                 rejects = batch.where(F.col("reason").isNotNull()).select("seq", "id", "reason")
                 tables.write_batch(stream_id(), batch_id, latest, counts, rejects)
-            by_outcome = {
-                r["ok"]: r["n"]
-                for r in batch.groupBy(F.col("reason").isNull().alias("ok")).agg(F.count(F.lit(1)).alias("n")).collect()
-            }
+            outcomes = batch.groupBy(F.col("reason").isNull().alias("ok")).agg(F.count(F.lit(1)).alias("n"))
+            by_outcome = {r["ok"]: r["n"] for r in outcomes.collect()}
             accepted, rejected = by_outcome.get(True, 0), by_outcome.get(False, 0)
             _write_metrics(
                 spark,
