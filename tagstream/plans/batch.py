@@ -92,6 +92,7 @@ FROM deliveries GROUP BY ALL"""
 
 
 def filter_has_text(spark: SparkSession, root: str) -> DataFrame:
+    """Deliveries that carry text, empty and blank text included."""
     return V.filter_has_text(read_statuses(spark, root))
 
 
@@ -100,6 +101,7 @@ SELECT seq, id, text FROM deliveries WHERE text IS NOT NULL"""
 
 
 def filter_has_hashtags(spark: SparkSession, root: str) -> DataFrame:
+    """Deliveries with at least one hashtag entity, with the number of entities."""
     return V.filter_has_hashtags(read_statuses(spark, root))
 
 
@@ -109,6 +111,7 @@ WHERE entities IS NOT NULL AND entities.hashtags IS NOT NULL AND len(entities.ha
 
 
 def flatten_status(spark: SparkSession, root: str) -> DataFrame:
+    """Every delivery on flat columns: string id, author, event time, raw text, tag texts."""
     return V.flatten_status(read_statuses(spark, root))
 
 
@@ -119,6 +122,7 @@ FROM deliveries"""
 
 
 def format_created_at(spark: SparkSession, root: str) -> DataFrame:
+    """Every delivery's creation time as the posts table writes it (UTC, 12-hour clock)."""
     return V.created_text(read_statuses(spark, root))
 
 
@@ -127,6 +131,7 @@ SELECT seq, {CREATED_TEXT} AS created_text FROM deliveries"""
 
 
 def normalize_text(spark: SparkSession, root: str) -> DataFrame:
+    """Every delivery's text cleaned as the posts table stores it."""
     return V.cleaned_content(read_statuses(spark, root))
 
 
@@ -135,6 +140,7 @@ SELECT seq, {CONTENT} AS content FROM deliveries"""
 
 
 def join_hashtags(spark: SparkSession, root: str) -> DataFrame:
+    """Every delivery's tag texts joined by commas, order, case and repeats kept."""
     return V.joined_hashtags(read_statuses(spark, root))
 
 
@@ -149,6 +155,7 @@ FROM deliveries"""
 
 
 def explode_hashtags(spark: SparkSession, root: str) -> DataFrame:
+    """One row per tag occurrence of each accepted delivery, with its position."""
     return H.explode_hashtags(_tags(spark, root))
 
 
@@ -169,6 +176,7 @@ SELECT tag, count(*) AS count FROM occ GROUP BY tag"""
 
 
 def top_hashtags(spark: SparkSession, root: str) -> DataFrame:
+    """The ten most used tags, ranked by count with ties broken by tag."""
     return H.top_hashtags(_tags(spark, root), 10)
 
 
@@ -178,6 +186,7 @@ FROM c ORDER BY count DESC, tag LIMIT 10"""
 
 
 def hashtag_counts_by_lang(spark: SparkSession, root: str) -> DataFrame:
+    """Tag occurrences per language of the status."""
     return H.hashtag_counts_by_lang(_tags(spark, root, "lang"))
 
 
@@ -186,6 +195,7 @@ SELECT lang, tag, count(*) AS count FROM occ GROUP BY lang, tag"""
 
 
 def hashtag_counts_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """Tag occurrences per UTC hour of creation time."""
     return H.hashtag_counts_hourly(_tags(spark, root, "created_ts"))
 
 
@@ -195,6 +205,7 @@ FROM occ GROUP BY ALL"""
 
 
 def hashtag_trend_delta(spark: SparkSession, root: str) -> DataFrame:
+    """How each tag's hourly count changed from the hour before."""
     return H.hashtag_trend_delta(H.hashtag_counts_hourly(_tags(spark, root, "created_ts")))
 
 
@@ -221,6 +232,7 @@ SELECT hour_start, tag, count, trailing_avg FROM t WHERE count >= 5 AND count >=
 
 
 def hashtag_running_totals_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """Each tag's all-time counter as it grew, hour by hour of arrival."""
     return H.hashtag_running_totals_hourly(_tags(spark, root, "received_at"))
 
 
@@ -232,6 +244,7 @@ FROM h"""
 
 
 def tag_daily_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Dense ranks of tags by count within each UTC day of creation, top ten ranks."""
     return H.tag_daily_rank(_tags(spark, root, "created_ts"), 10)
 
 
@@ -243,6 +256,7 @@ SELECT day, tag, count, rank FROM (
 
 
 def hashtag_case_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Tags that differ only in letter case, with how the count splits."""
     return H.hashtag_case_variants(H.hashtag_counts(_tags(spark, root)))
 
 
@@ -253,6 +267,7 @@ FROM c QUALIFY count(*) OVER (PARTITION BY folded) >= 2"""
 
 
 def new_tags_vs_stored(spark: SparkSession, root: str) -> DataFrame:
+    """Tags in the new statuses that the stored counters do not know yet."""
     counts = H.hashtag_counts(_tags(spark, root))
     return H.new_tags_vs_stored(counts, read_table(spark, root, "stored_tag_counts"))
 
@@ -263,6 +278,7 @@ WHERE tag NOT IN (SELECT tag FROM stored_tag_counts) GROUP BY tag"""
 
 
 def hashtag_distinct_users(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct authors and distinct status ids per tag."""
     return H.hashtag_distinct_users(_tags(spark, root, "username", "id", dedupe=False))
 
 
@@ -271,6 +287,7 @@ SELECT tag, count(DISTINCT username) AS users, count(DISTINCT id) AS ids FROM oc
 
 
 def hashtag_first_last_seen(spark: SparkSession, root: str) -> DataFrame:
+    """When each tag was first and last used, by creation time and arrival."""
     return H.hashtag_first_last_seen(_tags(spark, root, "created_ts", dedupe=False))
 
 
@@ -281,6 +298,7 @@ FROM occ GROUP BY tag"""
 
 
 def user_post_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted deliveries, distinct ids and tag occurrences per author."""
     return H.user_post_counts(_tags(spark, root, "username", "id"))
 
 
@@ -303,6 +321,7 @@ FROM posts GROUP BY username"""
 
 
 def top_posters(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty authors with the most accepted deliveries."""
     return H.top_posters(_posts(spark, root, columns=("username",)), 20)
 
 
@@ -313,6 +332,7 @@ FROM c ORDER BY deliveries DESC, username LIMIT 20"""
 
 
 def hashtag_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
+    """Current posts per pair of different tags carried together."""
     return H.hashtag_pairs(_current(spark, root, "hashtags"))
 
 
@@ -335,6 +355,7 @@ SELECT id, seq, username, created_at, content, hashtags FROM cur"""
 
 
 def latest_post_per_user(spark: SparkSession, root: str) -> DataFrame:
+    """The last-arrived accepted post of each author."""
     return P.latest_post_per_user(
         _posts(spark, root, columns=("username", "id", "content", "hashtags"), dedupe=False)
     )
@@ -346,6 +367,7 @@ QUALIFY row_number() OVER (PARTITION BY username ORDER BY seq DESC) = 1"""
 
 
 def posts_as_of_seq(spark: SparkSession, root: str, as_of_seq: int | None = None) -> DataFrame:
+    """The posts table as it stood after an arrival point (default: the middle seq)."""
     statuses = read_statuses(spark, root)
     point = P.midpoint_seq(statuses) if as_of_seq is None else as_of_seq
     return P.posts_as_of_seq(V.statuses_to_posts(statuses, dedupe=False), point)
@@ -359,6 +381,7 @@ QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq DESC) = 1"""
 
 
 def posts_changed_since(spark: SparkSession, root: str, since_seq: int | None = None) -> DataFrame:
+    """Posts-table rows inserted or changed after an arrival point, for incremental copies."""
     statuses = read_statuses(spark, root)
     point = P.midpoint_seq(statuses) if since_seq is None else since_seq
     return P.posts_changed_since(V.statuses_to_posts(statuses, dedupe=False), point)
@@ -378,6 +401,7 @@ WHERE o.id IS NULL OR n.username IS DISTINCT FROM o.username
 
 
 def post_edit_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every accepted version of posts whose content or tags changed."""
     return P.post_edit_history(_posts(spark, root))
 
 
@@ -390,6 +414,7 @@ WINDOW w AS (PARTITION BY id ORDER BY seq)"""
 
 
 def duplicate_deliveries_report(spark: SparkSession, root: str) -> DataFrame:
+    """Ids delivered more than once: exact redeliveries versus changed versions."""
     return P.duplicate_deliveries_report(read_statuses(spark, root))
 
 
@@ -401,6 +426,7 @@ FROM deliveries GROUP BY id HAVING count(*) > 1"""
 
 
 def late_status_report(spark: SparkSession, root: str) -> DataFrame:
+    """Deliveries that arrived more than ten minutes after they were created."""
     return P.late_status_report(read_statuses(spark, root), 600)
 
 
@@ -412,6 +438,7 @@ WHERE created_at IS NOT NULL AND epoch_us(received_at) - epoch_us(created_at) >
 
 
 def exact_duplicate_contents(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned contents shared by several current posts, such as copy-pasted spam."""
     return P.exact_duplicate_contents(_current(spark, root, "username", "content"))
 
 
@@ -421,6 +448,7 @@ FROM cur WHERE content <> '' GROUP BY content HAVING count(DISTINCT id) >= 2"""
 
 
 def content_length_by_lang(spark: SparkSession, root: str) -> DataFrame:
+    """Length summary of cleaned content per language."""
     return P.content_length_by_lang(_posts(spark, root, "lang", columns=("content", "lang")))
 
 
@@ -431,6 +459,7 @@ FROM posts GROUP BY lang"""
 
 
 def post_word_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Word counts over the content of the current posts."""
     return P.post_word_counts(_current(spark, root, "content"))
 
 
@@ -440,6 +469,7 @@ SELECT word, count(*) AS count FROM w WHERE word <> '' GROUP BY word"""
 
 
 def hashtag_top_words(spark: SparkSession, root: str) -> DataFrame:
+    """The five most frequent content words among current posts carrying each tag."""
     return P.hashtag_top_words(_current(spark, root, "content", "hashtags"), 5)
 
 

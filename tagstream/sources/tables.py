@@ -26,6 +26,7 @@ TABLE_SCHEMAS: dict[str, StructType] = {
 
 
 def table_path(root: str, name: str) -> str:
+    """Where table ``name`` lives under ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
@@ -35,6 +36,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def read_statuses(spark: SparkSession, root: str) -> DataFrame:
+    """Batch read of the landed statuses."""
     return read_table(spark, root, "statuses")
 
 
