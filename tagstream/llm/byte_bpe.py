@@ -14,6 +14,7 @@ from __future__ import annotations
 import base64
 import heapq
 import itertools
+import os
 import re
 from collections.abc import Callable, Iterator
 
@@ -182,11 +183,12 @@ def decode_ids(docs: DataFrame, vocabulary: Vocabulary, ids_col: str = "ids", by
     return source.mapInArrow(decode, schema).select(*carried.columns(), F.col("decoded").alias(bytes_col))
 
 
-def encoded_document_digests(spark: SparkSession, root: str, rank_file: str) -> DataFrame:
+def encoded_document_digests(spark: SparkSession, root: str, rank_file: str | None = None) -> DataFrame:
     """``doc_id, n_tokens, ids_sha256, decoded_sha256`` of every document: how many
     tokens it has, a digest of its ids in decimal joined by spaces, and a digest
-    of the bytes they decode to."""
-    vocabulary = Vocabulary(spark, rank_file)
+    of the bytes they decode to. The rank file is by default ``byte_bpe_50k.tiktoken`` in
+    the folder that TOKENIZER_DIR names."""
+    vocabulary = Vocabulary(spark, rank_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
     both = decode_ids(encode_texts(docs, vocabulary), vocabulary)
     return both.select(

@@ -59,7 +59,11 @@ def pivot_search(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, aski
                 part, left = left[ahead[:step]], left[ahead[step:]]
             else:
                 part, left = left, left[:0]
-            found, values = np.concatenate([found, part]), np.concatenate([values, vectors[part] @ query])
+            found = np.concatenate([found, part])
+            values = np.concatenate([values, vectors.take(part, axis=0) @ query])
+            if len(values) > k:  # drop what lies below the k-th score before sorting
+                high = values >= np.partition(values, -k)[-k]
+                found, values = found[high], values[high]
             best = np.lexsort((found, -values))[:k]
             found, values, step = found[best], values[best], 4 * step
             if len(values) == k:

@@ -9,6 +9,7 @@ scores the earlier start, the longer last piece, wins, as in the tokenizers.
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Callable, Iterator
 
@@ -129,8 +130,10 @@ def _count_batches(shared) -> Callable:
     return count
 
 
-def document_token_counts(spark: SparkSession, root: str, piece_file: str) -> DataFrame:
+def document_token_counts(spark: SparkSession, root: str, piece_file: str | None = None) -> DataFrame:
     """``doc_id, n_tokens, score`` of every document under the pieces and scores
-    of a piece file, read as a unigram vocabulary."""
+    of a piece file, read as a unigram vocabulary; by default ``piece_bpe_32k.model`` in
+    the folder that TOKENIZER_DIR names."""
+    piece_file = piece_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
     return count_tokens(docs, *read_pieces(piece_file))

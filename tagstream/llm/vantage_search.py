@@ -5,7 +5,8 @@ long, so the nearest by distance is the one with the largest inner product. A no
 holds a vantage point and the median distance to it; by the triangle inequality a
 half cannot hold a better match if the query lies further from the median than its
 current k-th distance. ``relax`` divides that distance: above one it prunes more
-and may miss some, at one the search is exact.
+and may miss some, at one the search is exact. In 64 dimensions distances differ so
+little that pruning saves few comparisons before recall suffers.
 """
 
 from __future__ import annotations
@@ -90,7 +91,7 @@ def tree_search(relax: float) -> Search:
     return search
 
 
-def nearest_vectors(vectors: DataFrame, is_query, k: int = 20, relax: float = 1.5) -> DataFrame:
+def nearest_vectors(vectors: DataFrame, is_query, k: int = 20, relax: float = 5.0) -> DataFrame:
     """``query_id, rank, id, score``: about the ``k`` largest inner products of each
     query with the vectors (``id``, ``vector``) of other ids, nearest first.
 
