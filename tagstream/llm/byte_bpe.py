@@ -32,7 +32,7 @@ from tagstream.llm.perfect_hash import PerfectHash
 # The public split pattern of this family of rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 800_000
 ROWS_AT_ONCE = 256
 
 # A space before a character that is not white space always begins a pre-token.
@@ -54,33 +54,39 @@ class ByteBpe:
         self.ranks = {t: i for i, t in enumerate(tokens)}
         self.known = known
         self.split = regex.compile(PATTERN).findall
-        self.words: dict[str, tuple[int, ...]] = {}
-        self.merged: dict[bytes, list[int]] = {}
+        self.whole = [np.int32(i).tobytes() for i in range(len(tokens))]
+        # Ids are kept as the bytes of 32-bit integers, which take a quarter of the memory.
+        self.words: dict[str, bytes] = {}
+        self.merged: dict[bytes, bytes] = {}
 
-    def merge(self, piece: bytes) -> list[int]:
+    def merge(self, piece: bytes) -> bytes:
         """Token ids of a pre-token by merging its bytes. Of equal pairs the left one merges first."""
         rank = self.ranks.get
         n = len(piece)
         ends = list(range(1, n + 1))  # where the part that starts here ends; 0: merged into its left
         before = list(range(-1, n))
-        heap = [(r, i, i + 2) for i in range(n - 1) if (r := rank(piece[i : i + 2])) is not None]
+        # A pair is one number: its rank, then its left end, then its right end.
+        bits = n.bit_length()
+        low = (1 << bits) - 1
+        heap = [r << 2 * bits | i << bits | i + 2 for i in range(n - 1) if (r := rank(piece[i : i + 2])) is not None]
         heapq.heapify(heap)
         while heap:
-            _, left, end = heapq.heappop(heap)
+            pair = heapq.heappop(heap)
+            left, end = pair >> bits & low, pair & low
             middle = ends[left]
             if not middle or middle >= end or ends[middle] != end:
                 continue  # one of the two parts has changed
             ends[left], ends[middle] = end, 0
             before[end] = left
             if end < n and (r := rank(piece[left : ends[end]])) is not None:
-                heapq.heappush(heap, (r, left, ends[end]))
+                heapq.heappush(heap, r << 2 * bits | left << bits | ends[end])
             if left and (r := rank(piece[before[left] : end])) is not None:
-                heapq.heappush(heap, (r, before[left], end))
+                heapq.heappush(heap, r << 2 * bits | before[left] << bits | end)
         ids, at = [], 0
         while at < n:
             ids.append(self.ranks[piece[at : ends[at]]])
             at = ends[at]
-        return ids
+        return np.array(ids, np.int32).tobytes()
 
     def learn(self, words: list[str]) -> None:
         """Encode words not seen before and remember them."""
@@ -88,15 +94,15 @@ class ByteBpe:
         flat = [p.encode() for p in itertools.chain.from_iterable(pieces)]
         found = iter(zip(self.known.find(flat), flat, strict=True))
         for word, own in zip(words, pieces, strict=True):
-            ids: list[int] = []
+            ids = []
             for index, piece in itertools.islice(found, len(own)):
                 if index >= 0:
-                    ids.append(index)
+                    ids.append(self.whole[index])
                 else:
                     if piece not in self.merged:
                         self.merged[piece] = self.merge(piece)
-                    ids += self.merged[piece]
-            self.words[word] = tuple(ids)
+                    ids.append(self.merged[piece])
+            self.words[word] = b"".join(ids)
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` in a row, and the offsets of each text in them."""
@@ -106,12 +112,10 @@ class ByteBpe:
             self.words, self.merged = {}, {}
             fresh = list(dict.fromkeys(itertools.chain.from_iterable(cut)))
         self.learn(fresh)
-        ids, offsets = [], [0]
-        for words in cut:
-            own = np.fromiter(itertools.chain.from_iterable(map(self.words.__getitem__, words)), np.int32)
-            ids.append(own)
-            offsets.append(offsets[-1] + len(own))
-        return np.concatenate(ids) if ids else np.empty(0, np.int32), np.array(offsets, np.int32)
+        ids = [b"".join(map(self.words.__getitem__, words)) for words in cut]
+        lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
+        return np.frombuffer(b"".join(ids), np.int32), offsets
 
 
 def _words(text: str) -> list[str]:
@@ -170,15 +174,22 @@ def decode_ids(docs: DataFrame, vocabulary: Vocabulary, ids_col: str = "ids", by
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = vocabulary.shared.value[0]
+        held = np.frombuffer(b"".join(tokens), np.uint8)
+        sizes = np.fromiter(map(len, tokens), np.int64, len(tokens))
+        starts = np.cumsum(sizes) - sizes
         for batch in batches:
             for start in range(0, batch.num_rows, ROWS_AT_ONCE):
                 part = batch.slice(start, ROWS_AT_ONCE)
                 lists = part.column("ids")
-                ids = lists.flatten().to_pylist()
-                lengths = pc.list_value_length(lists).fill_null(0).to_pylist()
-                pieces = iter(map(tokens.__getitem__, ids))
-                joined = [b"".join(itertools.islice(pieces, n)) for n in lengths]
-                yield pa.RecordBatch.from_arrays([part.column("row"), pa.array(joined, pa.binary())], ["row", "decoded"])
+                ids = lists.flatten().to_numpy()
+                ends = np.concatenate([[0], np.cumsum(sizes[ids])])
+                places = np.arange(ends[-1]) + np.repeat(starts[ids] - ends[:-1], sizes[ids])
+                rows = np.concatenate([[0], np.cumsum(pc.list_value_length(lists).fill_null(0).to_numpy())])
+                offsets = pa.array(ends[rows], pa.int64()).buffers()[1]
+                joined = pa.Array.from_buffers(
+                    pa.large_binary(), part.num_rows, [None, offsets, pa.py_buffer(held[places])]
+                ).cast(pa.binary())
+                yield pa.RecordBatch.from_arrays([part.column("row"), joined], ["row", "decoded"])
 
     return source.mapInArrow(decode, schema).select(*carried.columns(), F.col("decoded").alias(bytes_col))
 
