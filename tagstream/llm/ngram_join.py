@@ -8,9 +8,10 @@ corpus and compares only texts that share one of the first (rarest) few:
    give one global rare-first order; any such order keeps the join exact.
 2. Texts with equal sets collapse into one class. Each class keeps its size and
    its prefix, the rare n-grams of which linked sets must share one.
-3. Classes sorted by size under each prefix n-gram are chained where the length
-   and positional filters allow a link. This needs one pass and emits fewer edges
-   than classes, however many share the n-gram.
+3. Classes that share a prefix n-gram are candidates if the length and positional
+   filters allow a link. Under an n-gram with few classes each pair is tried; where
+   many share it, they are sorted by size and chained in one pass, which emits fewer
+   edges than classes.
 4. Chained classes meet in tiles of bounded size. A suffix filter drops those
    without a possible partner; each remaining pair is verified once, on full sets,
    and a tile returns a spanning forest of its links.
@@ -26,15 +27,16 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagstream.llm.shingles import mix64, shingle_sets
 from tagstream.operators.components import component_roots
 from tagstream.session import new_run_dir
 
-CELL_BITS = 20  # 2^20 frequency cells: 1 MB in each task, whatever the corpus
+CELL_BITS = 18  # 2^18 frequency cells, whatever the corpus
 TILE_TEXTS = 512  # classes of one chain compared in one task: two blocks of this size
+FEW_CLASSES = 128  # sharing an n-gram: up to here pair by pair, beyond as a chain
 SIGNATURE_BITS = 256
 
 
@@ -68,11 +70,12 @@ def near_duplicates(
         .groupBy("class")
         .agg(F.min("n").alias("n"), F.min("text_key").alias("text_key"), F.first("prefix").alias("prefix"))
     )
+    every = Window.partitionBy("gram").orderBy("n").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     chained = (
         classes.select("class", "n", F.posexplode("prefix").alias("place", "gram"))
-        .repartition("gram")
-        .sortWithinPartitions("gram", "n")
-        .mapInArrow(_chain(percent), "u long, v long")
+        .withColumn("sharing", F.count(F.lit(1)).over(every))
+        .where("sharing > 1")
+        .mapInArrow(_candidates(percent), "u long, v long")
     )
     candidates = component_roots(chained)
     links = component_roots(_verified_links(source, rows, candidates, width, percent))
@@ -155,34 +158,52 @@ def _prefixes(width: int, percent: int, cells: np.ndarray) -> Callable:
     return prefixes
 
 
-def _chain(percent: int) -> Callable:
-    """Edges between classes that share a prefix shingle and may link.
+def _candidates(percent: int) -> Callable:
+    """Edges between classes that share a prefix shingle and may link. Rows come
+    sorted by shingle and size.
 
-    Rows come sorted by shingle and size. Sharing the shingle at ``place`` as the
-    first common one leaves at most n - place shingles in common, so a class of
-    size n only reaches partners up to a certain size. Whoever lies within the
-    reach of an earlier class joins its chain; only that reach and the chain's
-    first class are kept from batch to batch."""
+    Two sets whose first common shingle is at ``place`` in each have at most the smaller
+    n - place in common. For a shingle of many classes only the reach of that bound is
+    used: whoever lies within the reach of an earlier class joins its chain."""
 
-    def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        columns = ("gram", "n", "place", "class", "sharing")
+        tail = [np.empty(0, np.int64)] * len(columns)
         gram, reach, head = None, 0, 0
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            grams, n, place, own = (batch.column(c).to_numpy() for c in ("gram", "n", "place", "class"))
-            far = ((100 + percent) * (n - place) // percent - n).clip(0)
-            run = np.cumsum(np.concatenate(([grams[0] != gram], grams[1:] != grams[:-1])))
-            # The furthest reach so far within a run: later runs lie a whole span higher.
-            span = max(int(far.max()), reach) + 1
-            furthest = np.maximum.accumulate(np.concatenate(([reach], far + run * span)))
-            apart = n > furthest[:-1] - run * span
-            heads = np.maximum.accumulate(np.where(apart, np.arange(len(n)), -1))
-            head_class = np.where(heads >= 0, own[heads], head)
-            keep = ~apart & (own != head_class)
-            gram, reach, head = grams[-1], int(furthest[-1] - run[-1] * span), head_class[-1]
-            yield pa.RecordBatch.from_pydict({"u": pa.array(own[keep]), "v": pa.array(head_class[keep])})
-
-    return chain
+            rows = [batch.column(c).to_numpy().astype(np.int64) for c in columns]
+            many = rows[-1] > FEW_CLASSES
+            edges = [np.empty((2, 0), np.int64)]
+            if many.any():
+                grams, n, place, own, _ = (x[many] for x in rows)
+                far = ((100 + percent) * (n - place) // percent - n).clip(0)
+                run = np.cumsum(np.concatenate(([grams[0] != gram], grams[1:] != grams[:-1])))
+                # The furthest reach so far within a run: later runs lie a whole span higher.
+                span = max(int(far.max()), reach) + 1
+                furthest = np.maximum.accumulate(np.concatenate(([reach], far + run * span)))
+                apart = n > furthest[:-1] - run * span
+                heads = np.maximum.accumulate(np.where(apart, np.arange(len(n)), -1))
+                first = np.where(heads >= 0, own[heads], head)
+                edges.append(np.stack([own, first])[:, ~apart])
+                gram, reach, head = grams[-1], int(furthest[-1] - run[-1] * span), first[-1]
+
+            few = [np.concatenate([old, x[~many]]) for old, x in zip(tail, rows, strict=True)]
+            grams, n, place, own, _ = few
+            known = len(tail[0])
+            for ahead in range(1, min(FEW_CLASSES, len(n))):
+                i = np.arange(max(known - ahead, 0), len(n) - ahead)
+                i = i[grams[i] == grams[i + ahead]]
+                if not len(i) and ahead > 1 and known == 0:
+                    break
+                j = i + ahead
+                common = np.minimum(n[i] - place[i], n[j] - place[j])
+                possible = common >= _overlap(n[i] + n[j], percent)
+                edges.append(np.stack([own[i], own[j]])[:, possible])
+            tail = [x[-FEW_CLASSES:] for x in few]
+            u, v = np.unique(np.concatenate(edges, 1), axis=1)
+            yield pa.RecordBatch.from_pydict({"u": pa.array(u), "v": pa.array(v)})
+
+    return candidates
 
 
 def _verified_links(
@@ -194,35 +215,23 @@ def _verified_links(
     members = candidates.join(sizes, "root").select(
         F.col("node").alias("class"), "root", "blocks", F.pmod(F.xxhash64("node"), "blocks").alias("block")
     )
-    texts = rows.where("n > 0").groupBy("class").agg(F.min("text_key").alias("text_key")).join(members, "class")
-    sets = (
-        source.withColumn("text_key", F.xxhash64("text"))
-        .join(texts, "text_key")
-        .select("text", "class", "root", "blocks", "block")
-        .mapInArrow(_full_sets(width), "class long, root long, blocks long, block long, grams binary")
-        .groupBy("class")
-        .agg(*(F.first(c).alias(c) for c in ("root", "blocks", "block", "grams")))
-    )
+    wanted = rows.where("n > 0").groupBy("class").agg(F.min("text_key").alias("text_key")).join(members, "class")
+    texts = possibly_in(source.withColumn("text_key", F.xxhash64("text")), wanted)
+    texts = texts.join(wanted, "text_key").dropDuplicates(["text_key"])
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    tiles = sets.withColumn("other", other).select(
-        "root",
-        F.least("block", "other").alias("a"),
-        F.greatest("block", "other").alias("b"),
-        "block",
-        "class",
-        "grams",
+    tiles = texts.withColumn("other", other).select(
+        "root", F.least("block", "other").alias("a"), F.greatest("block", "other").alias("b"), "block", "class", "text"
     )
-    return tiles.groupBy("root", "a", "b").applyInArrow(_tile_links(percent), "u long, v long")
+    return tiles.groupBy("root", "a", "b").applyInArrow(_tile_links(width, percent), "u long, v long")
 
 
-def _full_sets(width: int) -> Callable:
-    def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            grams = pa.array([s.tobytes() for s in shingle_sets(batch.column("text"), width)], pa.binary())
-            kept = {c: batch.column(c) for c in ("class", "root", "blocks", "block")}
-            yield pa.RecordBatch.from_pydict(kept | {"grams": grams})
-
-    return full_sets
+def possibly_in(rows: DataFrame, wanted: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The ``rows`` whose ``text_key`` falls into the same of 2^20 cells as one of
+    ``wanted``, or with ``left_anti`` the others. Keeps most texts out of the shuffle
+    of an exact join; the cells are few enough to send everywhere, whatever the corpus."""
+    cell = F.pmod("text_key", F.lit(1 << 20))
+    cells = wanted.select(cell.alias("cell")).distinct()
+    return rows.withColumn("cell", cell).join(F.broadcast(cells), "cell", how).drop("cell")
 
 
 def _shared_counts(sets: list[np.ndarray]) -> np.ndarray:
@@ -244,11 +253,11 @@ def _shared_counts(sets: list[np.ndarray]) -> np.ndarray:
     return shared.astype(np.int64)
 
 
-def _tile_links(percent: int) -> Callable:
+def _tile_links(width: int, percent: int) -> Callable:
     def tile_links(table: pa.Table) -> pa.Table:
         block = table["block"].to_numpy()
         own = table["class"].to_numpy()
-        sets = [np.frombuffer(g, np.uint64) for g in table["grams"].to_pylist()]
+        sets = list(shingle_sets(table["text"].combine_chunks(), width))
         n = np.array([len(s) for s in sets])
         a, b = table["a"][0].as_py(), table["b"][0].as_py()
         # A pair within a block belongs to that block's own tile.
@@ -294,8 +303,18 @@ def keep_one_of_each(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     counting as greatest and equal ids being ordered by a hash of their text. Texts
     without words all stay. Of rows equal in id and text one stays."""
     key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("text_key"))
-    keyed = docs.select(key.alias("kept_key"), F.struct(*docs.columns).alias("row"))
-    found = near_duplicates(keyed.select("kept_key", "row.text"), "kept_key", "text", width, percent)
-    kept = found.where("id = component_id").select(F.col("id").alias("kept_key")).distinct()
-    rows = keyed.join(kept, "kept_key", "left_semi")
-    return rows.groupBy("kept_key").agg(F.first("row").alias("row")).select("row.*")
+    whole = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")
+    keyed = docs.select(key.alias("key"), F.xxhash64("text").alias("text_key"), whole)
+    found = near_duplicates(keyed.select("key", "row.text"), "key", "text", width, percent).where("n_shingles > 0")
+    stays = F.first(F.col("id") == F.col("component_id"))
+    judged = found.groupBy("id").agg(F.count(F.lit(1)).alias("copies"), stays.alias("stays"))
+    # Most rows are the only one of their key and stay; only the others are joined.
+    judged = judged.where("copies > 1 or not stays").select(F.col("id").alias("key"), "id.text_key", "stays")
+    folder = new_run_dir(docs.sparkSession, "near-duplicates")
+    judged.write.parquet(f"{folder}/judged")
+    judged = docs.sparkSession.read.parquet(f"{folder}/judged")
+    same = F.expr("r.key.no_id = j.key.no_id AND r.key.doc_id <=> j.key.doc_id AND r.text_key = j.text_key")
+    checked = possibly_in(keyed, judged).alias("r").join(judged.alias("j"), same, "left").select("r.key", "row", "stays")
+    alone = checked.where("stays is null").select("row.*")
+    one_of_equal = checked.where("stays").groupBy("key").agg(F.first("row").alias("row")).select("row.*")
+    return possibly_in(keyed, judged, "left_anti").select("row.*").unionByName(alone).unionByName(one_of_equal)
