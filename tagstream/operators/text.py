@@ -7,9 +7,6 @@ from pyspark.sql import functions as F
 
 from tagstream.functions import normalize_term, word_count_tokens
 
-# A watch list is hand-kept; one far beyond this is a data error, not a list.
-MAX_TERMS = 10_000
-
 
 def count_words(lines: DataFrame, column: str = "value") -> DataFrame:
     """``word, count`` over lines split at spaces, CR and LF; case and
@@ -25,7 +22,7 @@ def format_word_counts(counts: DataFrame) -> DataFrame:
 
 def parse_word_counts(lines: DataFrame) -> DataFrame:
     """Read ``(word,count)`` lines back; the count is the digits after the last comma."""
-    pattern = "^\\((.*),(\\d+)\\)$"
+    pattern = r"(?s)\A\((.*),(\d+)\)\z"  # words may hold characters that end a line elsewhere
     return lines.select(
         F.regexp_extract("value", pattern, 1).alias("word"),
         F.regexp_extract("value", pattern, 2).cast("long").alias("count"),
@@ -35,17 +32,17 @@ def parse_word_counts(lines: DataFrame) -> DataFrame:
 def watched_terms(keywords: DataFrame) -> list[str]:
     """The distinct watched terms: trimmed, lower-cased, empty ones dropped.
 
-    The list is read once to the driver, with its size checked, and becomes a
-    literal of the matching expression."""
+    The list is kept by hand; it is read once to the driver and becomes a literal of
+    the matching expression."""
     terms = keywords.select(normalize_term(F.col("term")).alias("t")).where(F.col("t") != "").distinct()
-    rows = terms.limit(MAX_TERMS + 1).collect()
-    if len(rows) > MAX_TERMS:
-        raise ValueError(f"more than {MAX_TERMS} watched terms")
-    return sorted(r["t"] for r in rows)
+    return sorted(r["t"] for r in terms.collect())
 
 
 def _term_array(terms: list[str]) -> Column:
-    return F.array(*[F.lit(t) for t in terms]).cast("array<string>")
+    """The terms as one constant, so the expression stays small however long the list."""
+    if not terms:
+        return F.array().cast("array<string>")
+    return F.split(F.lit("\x00".join(terms)), "\x00")
 
 
 def matched_terms(text: Column, terms: list[str]) -> Column:

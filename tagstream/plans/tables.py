@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagstream.functions import shorten, tag_pieces, utc_date
@@ -119,17 +119,17 @@ def hashtag_totals_table(spark: SparkSession, root: str) -> DataFrame:
     again replaces its partition instead of adding to it."""
     run = new_run_dir(spark, "totals-loads")
     path = f"{run}/hashtag_totals"
-    write_totals_loads(
-        statuses_to_posts(read_statuses(spark, root), ["received_at"], columns=("hashtags", "received_at")), path
-    )
+    posts = statuses_to_posts(read_statuses(spark, root), ["received_at"], columns=("hashtags", "received_at"))
+    write_totals_loads(posts, path, F.date_format(utc_date(F.col("received_at")), "yyyy-MM-dd"))
     return read_totals_loads(spark, path)
 
 
-def write_totals_loads(posts: DataFrame, path: str) -> None:
-    """Write each arrival day's tag counts to its own partition of ``path``,
-    replacing only the partitions of the days present in ``posts``."""
+def write_totals_loads(posts: DataFrame, path: str, load: Column) -> None:
+    """Write the tag counts of each load to its own partition of ``path``, replacing only
+    the partitions of the loads present in ``posts``. ``load`` names the load of a post:
+    loads under new names add up, and one that is repeated changes nothing."""
     by_load = posts.select(
-        F.date_format(utc_date(F.col("received_at")), "yyyy-MM-dd").alias("load"),
+        load.alias("load"),
         F.explode(tag_pieces(F.col("hashtags"))).alias("tag"),
     )
     counts = by_load.groupBy("load", "tag").agg(F.count(F.lit(1)).alias("count"))

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tagstream.functions import tag_texts
 from tagstream.operators.validation import MALFORMED, post_fields, reject_reason
@@ -28,13 +27,20 @@ def parse_feed_time(text: Column) -> Column:
     return F.when(ok, F.try_to_timestamp(rest, F.lit("MMM dd HH:mm:ss Z yyyy")))
 
 
-_CORRUPT = "_corrupt_record"
-_WITH_CORRUPT = T.StructType(FEED_PAYLOAD.fields + [T.StructField(_CORRUPT, T.StringType())])
+def strict_object(payload: Column) -> Column:
+    """The payload as a variant if it is exactly one JSON object, else null.
 
+    It must parse both as a list's only element and as a field's value: text after the
+    object, a second object or single quotes break one of the two."""
+    field = F.try_variant_get(F.try_parse_json(F.concat(F.lit('{"m":'), payload, F.lit("}"))), "$.m", "variant")
+    listed = F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]")))
+    return F.when(listed.isNotNull() & F.schema_of_variant(field).startswith("OBJECT"), field)
 
-def is_json_object(payload: Column) -> Column:
-    """True when the payload is a JSON object (not null, empty, broken or an array)."""
-    return F.coalesce(F.json_object_keys(payload).isNotNull(), F.lit(False))
+
+def string_at(value: Column, path: str) -> Column:
+    """The JSON string at ``path``; null for numbers, objects and other types."""
+    found = F.try_variant_get(value, path, "variant")
+    return F.when(F.schema_of_variant(found) == "STRING", F.try_variant_get(value, path, "string"))
 
 
 def parse_feed(messages: DataFrame) -> DataFrame:
@@ -42,20 +48,24 @@ def parse_feed(messages: DataFrame) -> DataFrame:
     text, lang, tags`` plus the nested ``user`` and ``entities`` used for
     validation, and ``arrived_at`` and the raw ``payload``.
 
-    Each payload is parsed once with the declared schema. Only payloads that
-    parse with a complaint (broken, not an object, or a field of the wrong
-    type) are checked a second time for being a JSON object at all."""
-    body = F.from_json(
-        F.col("payload"), _WITH_CORRUPT, {"columnNameOfCorruptRecord": _CORRUPT}
-    )
-    parsed = (
-        F.when(F.col("b").isNull(), F.lit(False))
-        .when(F.col(f"b.{_CORRUPT}").isNull(), F.lit(True))
-        .otherwise(is_json_object(F.col("payload")))
-    )
-    fields = messages.select("msg_offset", "arrived_at", "payload", body.alias("b")).withColumn(
-        "parsed", parsed
+    The declared schema gives the fields. It would also turn numbers and objects into
+    text, so text fields count only where the payload holds a JSON string."""
+    fields = messages.select(
+        "msg_offset",
+        "arrived_at",
+        "payload",
+        F.from_json("payload", FEED_PAYLOAD).alias("b"),
+        strict_object(F.col("payload")).alias("v"),
+    ).withColumn("parsed", F.col("v").isNotNull())
+    entries = F.try_variant_get("v", "$.entities.hashtags", "array<variant>")
+    texts = F.zip_with(
+        "b.entities.hashtags",
+        entries,
+        lambda tag, entry: F.when(tag.isNotNull(), F.struct(string_at(entry, "$.text").alias("text"))),
     )
+    entities = F.when(F.col("b.entities").isNotNull(), F.struct(texts.alias("hashtags")))
+    user = F.when(F.col("b.user").isNotNull(), F.struct(string_at(F.col("v"), "$.user.screen_name").alias("screen_name")))
+    fields = fields.withColumns({"entities": entities, "user": user})
 
     def field(c: Column) -> Column:
         return F.when(F.col("parsed"), c)
@@ -67,12 +77,12 @@ def parse_feed(messages: DataFrame) -> DataFrame:
         "parsed",
         field(F.col("b.id")).alias("id"),
         field(parse_feed_time(F.col("b.created_at"))).alias("created_at"),
-        field(F.col("b.user")).alias("user"),
-        field(F.col("b.user.screen_name")).alias("screen_name"),
-        field(F.col("b.text")).alias("text"),
-        field(F.col("b.lang")).alias("lang"),
-        field(F.col("b.entities")).alias("entities"),
-        field(tag_texts(F.col("b.entities"))).alias("tags"),
+        field(F.col("user")).alias("user"),
+        field(F.col("user.screen_name")).alias("screen_name"),
+        string_at(F.col("v"), "$.text").alias("text"),
+        string_at(F.col("v"), "$.lang").alias("lang"),
+        field(F.col("entities")).alias("entities"),
+        field(tag_texts(F.col("entities"))).alias("tags"),
     )
 
 

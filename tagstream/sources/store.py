@@ -80,11 +80,15 @@ def replace_table(spark: SparkSession, name: str, df: DataFrame, base: str, ddl:
 
 
 def rebuild_posts_table(spark: SparkSession, name: str, base: str, posts: DataFrame) -> DataFrame:
-    """Drop the posts table and create it anew from accepted ``posts``: one row
-    per id from its last-arrived delivery. Nothing from the old table survives."""
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    """Create the posts table anew from accepted ``posts``: one row per id from its
+    last-arrived delivery. Nothing from the old table survives, but it is only dropped
+    once the new rows are written, so a failed rebuild leaves it readable."""
     current = latest_by(posts, "id", "seq", POST_FIELDS[1:]).select(*POST_FIELDS)
-    return replace_table(spark, name, current, base, POSTS_DDL)
+    location = f"{base.rstrip('/')}/v-{uuid.uuid4().hex[:12]}"
+    current.write.mode("errorifexists").parquet(location)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"CREATE TABLE {name} ({POSTS_DDL}) USING parquet LOCATION '{location}'")
+    return spark.table(name)
 
 
 # Display labels of the post fields in a labelled load, as text.

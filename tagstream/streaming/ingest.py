@@ -25,17 +25,15 @@ from tagstream.sources.feed import feed_posts, feed_rejects, parse_feed
 from tagstream.sources.store import BatchTables, checkpoint_stream_id
 
 DEFAULT_TRIGGER = {"processingTime": "5 seconds"}
-# How far behind the newest arrival a copy of a message may still land.
-DEFAULT_COPY_DELAY = "1 hour"
 
 
-def dedupe_deliveries(statuses: DataFrame, copy_delay: str = DEFAULT_COPY_DELAY) -> DataFrame:
+def dedupe_deliveries(statuses: DataFrame) -> DataFrame:
     """Drop repeated landings of a message (same ``seq``) across batches.
 
-    Copies share ``received_at``, so the de-duplication state is kept only
-    ``copy_delay`` behind the newest arrival instead of growing forever; a copy
-    landing later than that is older than the watermark and is dropped too."""
-    return statuses.withWatermark("received_at", copy_delay).dropDuplicatesWithinWatermark(["seq"])
+    Files may be picked up in any order, so no watermark bounds the state: one would
+    also drop first landings that come late. The state is one key a message, which the
+    RocksDB store keeps on disk."""
+    return statuses.dropDuplicates(["seq"])
 
 
 def print_preview(posts: DataFrame, batch_id: int, rows: int) -> None:
@@ -99,7 +97,6 @@ def run_status_ingest(
     checkpoint: str,
     trigger: dict | None = None,
     preview_rows: int = 10,
-    copy_delay: str = DEFAULT_COPY_DELAY,
     wait: bool = True,
     on_batch: Callable[[int], None] | None = None,
 ):
@@ -144,7 +141,7 @@ def run_status_ingest(
         finally:
             batch.unpersist()
 
-    query = _start(dedupe_deliveries(statuses, copy_delay), handle, checkpoint, trigger, wait)
+    query = _start(dedupe_deliveries(statuses), handle, checkpoint, trigger, wait)
     return query, tables
 
 

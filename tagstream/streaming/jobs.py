@@ -19,7 +19,8 @@ from tagstream.operators.text import mentions_any
 from tagstream.functions import word_count_tokens
 from tagstream.operators.validation import statuses_to_posts
 from tagstream.sources.feed import feed_rejects, parse_feed
-from tagstream.streaming.ingest import DEFAULT_COPY_DELAY, DEFAULT_TRIGGER, dedupe_deliveries
+from tagstream.sources.store import checkpoint_stream_id
+from tagstream.streaming.ingest import DEFAULT_TRIGGER, dedupe_deliveries
 
 
 def _trigger(trigger: dict | None) -> dict:
@@ -29,11 +30,13 @@ def _trigger(trigger: dict | None) -> dict:
 def run_updates(
     aggregate: DataFrame, location: str, checkpoint: str, trigger: dict | None = None, wait: bool = True
 ):
-    """Run a streaming aggregate in ``update`` mode, writing each batch's
-    updated rows to ``{location}/batch_id=N``."""
+    """Run a streaming aggregate in ``update`` mode, writing each batch's updated
+    rows to ``{location}/stream_id=S/batch_id=N``. A stream keeps its id across
+    restarts; a new checkpoint is a new stream beside the old ones."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{location}/batch_id={batch_id}")
+        stream_id = checkpoint_stream_id(batch.sparkSession, checkpoint)
+        batch.write.mode("overwrite").parquet(f"{location}/stream_id={stream_id}/batch_id={batch_id}")
 
     query = (
         aggregate.writeStream.outputMode("update")
@@ -48,12 +51,12 @@ def run_updates(
 
 
 def read_latest(spark: SparkSession, location: str, ddl: str, keys: list[str], values: list[str]) -> DataFrame:
-    """Current rows of a :func:`run_updates` table: per key, the row of the
-    latest batch that updated it."""
+    """Current rows of a :func:`run_updates` table: per key and stream, the counts of
+    the latest batch that updated them, summed over the streams."""
     path = f"{location.rstrip('/')}"
-    updates = spark.read.schema(f"{ddl}, batch_id BIGINT").option("basePath", path).parquet(f"{path}/batch_id=*")
-    latest = updates.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("v"))
-    return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
+    updates = spark.read.schema(f"{ddl}, stream_id STRING, batch_id BIGINT").option("basePath", path).parquet(path)
+    latest = updates.groupBy(*keys, "stream_id").agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("v"))
+    return latest.groupBy(*keys).agg(*[F.sum(f"v.{c}").alias(c) for c in values])
 
 
 def run_append(
@@ -81,9 +84,9 @@ def run_append(
 # --- the jobs ---------------------------------------------------------------
 
 
-def running_hashtag_totals(statuses: DataFrame, copy_delay: str = DEFAULT_COPY_DELAY) -> DataFrame:
+def running_hashtag_totals(statuses: DataFrame) -> DataFrame:
     """All-time occurrences per tag over a status stream, never windowed."""
-    posts = statuses_to_posts(dedupe_deliveries(statuses, copy_delay), dedupe=False)
+    posts = statuses_to_posts(dedupe_deliveries(statuses), dedupe=False)
     return occurrences(posts).groupBy("tag").agg(F.count(F.lit(1)).alias("count"))
 
 
@@ -91,11 +94,11 @@ TOTALS_DDL = "tag STRING, count BIGINT"
 
 
 def trending_sliding_windows(
-    statuses: DataFrame, length: str = "1 hour", every: str = "15 minutes", copy_delay: str = DEFAULT_COPY_DELAY
+    statuses: DataFrame, length: str = "1 hour", every: str = "15 minutes"
 ) -> DataFrame:
     """Occurrences per tag in sliding windows of creation time. No watermark on
     creation time: late rows update their windows however late they are."""
-    posts = statuses_to_posts(dedupe_deliveries(statuses, copy_delay), ["created_ts"], dedupe=False)
+    posts = statuses_to_posts(dedupe_deliveries(statuses), ["created_ts"], dedupe=False)
     occ = occurrences(posts, ("created_ts",))
     counts = occ.groupBy(F.window("created_ts", length, every).alias("w"), "tag").agg(
         F.count(F.lit(1)).alias("count")
@@ -138,9 +141,9 @@ def stream_word_counts(lines: DataFrame, column: str = "value") -> DataFrame:
 WORDS_DDL = "word STRING, count BIGINT"
 
 
-def keyword_alerts(statuses: DataFrame, terms: list[str], copy_delay: str = DEFAULT_COPY_DELAY) -> DataFrame:
+def keyword_alerts(statuses: DataFrame, terms: list[str]) -> DataFrame:
     """Deliveries whose raw text mentions a watched term, each seq once."""
-    deduped = dedupe_deliveries(statuses, copy_delay)
+    deduped = dedupe_deliveries(statuses)
     return deduped.where(mentions_any(F.col("text"), terms)).select("seq", "id", "text")
 
 
@@ -149,9 +152,9 @@ def feed_quarantine(messages: DataFrame) -> DataFrame:
     return feed_rejects(parse_feed(messages))
 
 
-def session_events(statuses: DataFrame, copy_delay: str = DEFAULT_COPY_DELAY) -> DataFrame:
+def session_events(statuses: DataFrame) -> DataFrame:
     """Accepted deliveries as ``seq, username, created_ts`` events for sessions."""
-    posts = statuses_to_posts(dedupe_deliveries(statuses, copy_delay), ["created_ts"], dedupe=False)
+    posts = statuses_to_posts(dedupe_deliveries(statuses), ["created_ts"], dedupe=False)
     return posts.select("seq", "username", "created_ts")
 
 

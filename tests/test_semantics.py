@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tagstream import schemas
 from tagstream.functions import format_created_at, normalize_text
+from tagstream.operators import text
 from tagstream.operators.text import count_words, parse_word_counts, format_word_counts
 from tagstream.operators.validation import reject_malformed, statuses_to_posts
 from tagstream.operators.hashtags import hashtag_counts
@@ -261,3 +262,36 @@ def test_feed_parse_marks_only_non_objects_unparsed(spark):
     df = spark.createDataFrame(rows, schemas.FEED_MESSAGES)
     got = {r["msg_offset"]: (r["parsed"], r["id"], r["text"], r["screen_name"]) for r in parse_feed(df).collect()}
     assert got == {i: p[1:] for i, p in enumerate(payloads)}
+
+
+def test_feed_takes_only_one_object_and_only_strings(spark):
+    from tagstream.sources.feed import parse_feed
+
+    # Made-up payloads, most of them deliberately broken.
+    payloads = {
+        1: '{"id":5,"text":"t","lang":"en","user":{"screen_name":"u"},"entities":{"hashtags":[{"text":"a"},{"text":7},{"text":{}}]}}',
+        2: '{"id":5,"text":123,"lang":{"a":1},"user":{"screen_name":4}}',
+        3: '{"id":5} trailing',
+        4: '{"id":5}{"id":6}',
+        5: "{'id':5}",
+        6: '{"id":5},{"id":6}',
+        7: "[1]",
+        8: None,
+    }
+    df = spark.createDataFrame([(k, None, v) for k, v in payloads.items()], "msg_offset long, arrived_at timestamp, payload string")
+    got = {r["msg_offset"]: (r["parsed"], r["id"], r["text"], r["lang"], r["screen_name"], r["tags"]) for r in parse_feed(df).collect()}
+    assert got[1] == (True, 5, "t", "en", "u", ["a", None, None])
+    assert got[2] == (True, 5, None, None, None, None)
+    assert all(got[i] == (False, None, None, None, None, None) for i in range(3, 9))
+
+
+def test_word_counts_keep_unusual_line_ends(spark):
+    lines = spark.createDataFrame([("a\u0085b c\u2028d",)], "value string")
+    saved = text.format_word_counts(text.count_words(lines))
+    assert {(r["word"], r["count"]) for r in text.parse_word_counts(saved).collect()} == {("a\u0085b", 1), ("c\u2028d", 1)}
+
+
+def test_long_watch_lists(spark):
+    terms = [f"term{i:05d}" for i in range(10_001)]
+    df = spark.createDataFrame([("has TERM10000",), ("none",), (None,)], "text string")
+    assert [r[0] for r in df.select(text.mentions_any(F.col("text"), terms)).collect()] == [True, False, False]

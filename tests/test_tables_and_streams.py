@@ -4,6 +4,8 @@ answer for any cut into batches and after restarts."""
 
 from __future__ import annotations
 
+import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tagstream import schemas
@@ -61,14 +63,51 @@ def test_repeated_totals_load_is_not_added_again(spark, small):
     run = new_run_dir(spark, "loads")
     posts = statuses_to_posts(read_statuses(spark, small), ["received_at"], columns=("hashtags", "received_at"))
     path = f"{run}/totals"
-    tables.write_totals_loads(posts, path)
+    day = F.date_format("received_at", "yyyy-MM-dd")
+    tables.write_totals_loads(posts, path, day)
     first = _rows(tables.read_totals_loads(spark, path))
     one_day = posts.where(F.to_date("received_at") == F.lit("2026-03-03"))
-    tables.write_totals_loads(one_day, path)
+    tables.write_totals_loads(one_day, path, day)
     assert _rows(tables.read_totals_loads(spark, path)) == first
     assert first == _rows(hashtag_counts(posts))
 
 
+def test_loads_within_a_day_add_up(spark, small):
+    run = new_run_dir(spark, "loads")
+    posts = statuses_to_posts(read_statuses(spark, small), ["seq"], columns=("hashtags", "seq"))
+    halves = [posts.where(F.col("seq") % 2 == half) for half in (0, 1)]
+    for half in (0, 1, 0):  # the last one repeats the first
+        tables.write_totals_loads(halves[half], f"{run}/totals", F.lit(f"load-{half}"))
+    assert _rows(tables.read_totals_loads(spark, f"{run}/totals")) == _rows(hashtag_counts(posts))
+
+
+def test_failed_rebuild_leaves_the_old_table(spark, small):
+    run = new_run_dir(spark, "rebuild")
+    posts = statuses_to_posts(read_statuses(spark, small), ["seq"])
+    before = store.rebuild_posts_table(spark, "posts_rebuild", run, posts).count()
+    broken = posts.withColumn("content", F.raise_error(F.lit("injected")).cast("string"))
+    with pytest.raises(Exception, match="injected"):
+        store.rebuild_posts_table(spark, "posts_rebuild", run, broken)
+    assert spark.table("posts_rebuild").count() == before > 0
+
+
+def test_files_landed_in_reverse_order_lose_nothing(spark, small):
+    run = new_run_dir(spark, "reverse")
+    statuses = read_table(spark, small, "statuses")
+    parts = statuses.select(F.ntile(4).over(Window.orderBy(F.desc("seq"))).alias("part"), "*").persist()
+    for part in range(1, 5):  # newest first
+        parts.where(F.col("part") == part).drop("part").coalesce(1).write.mode("append").parquet(f"{run}/in")
+    for checkpoint in ("cp", "cp"):  # the second run restarts the stream
+        stream = spark.readStream.schema(statuses.schema).option("maxFilesPerTrigger", 1).parquet(f"{run}/in")
+        jobs.run_updates(jobs.running_hashtag_totals(stream), f"{run}/out", f"{run}/{checkpoint}", {"availableNow": True})
+    got = spark_rows(jobs.read_latest(spark, f"{run}/out", jobs.TOTALS_DDL, ["tag"], ["count"]))
+    assert got == sql_rows(duck(small), batch.HASHTAG_COUNTS_SQL)
+    # A new checkpoint is a new stream over the same input: its counts add up.
+    jobs.run_updates(jobs.running_hashtag_totals(stream), f"{run}/out", f"{run}/new", {"availableNow": True})
+    twice = spark_rows(jobs.read_latest(spark, f"{run}/out", jobs.TOTALS_DDL, ["tag"], ["count"]))
+    assert sum(n for _, n in twice) == 2 * sum(n for _, n in got)
+
+
 def _land_in_parts(spark, root, name, schema, parts, folder):
     df = read_table(spark, root, name)
     key = "seq" if "seq" in df.columns else "line_id"
