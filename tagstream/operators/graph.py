@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagstream.functions import distinct_tag_pieces
+from tagstream.operators.components import component_roots
 from tagstream.operators.hashtags import hashtag_pairs
 from tagstream.session import shared_dir
 
@@ -33,36 +34,22 @@ def tag_edges(current: DataFrame) -> DataFrame:
     return forward.unionByName(backward)
 
 
+def tag_stars(current: DataFrame) -> DataFrame:
+    """``u, v``: each tag of a post linked to the post's least tag. Connects the same
+    tags as all pairs would, with one edge a tag."""
+    tags = current.select(distinct_tag_pieces(F.col("hashtags")).alias("tags"))
+    return tags.select(F.explode("tags").alias("u"), F.array_min("tags").alias("v"))
+
+
 def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """``tag, component, size``: component is the least tag (code point order)
-    of the vertex's connected component.
-
-    Min-label propagation: every round each vertex takes the least label among
-    itself and its neighbours, until no label changes."""
-    shared_dir(vertices.sparkSession)
-    labels = vertices.select("tag", F.col("tag").alias("label")).checkpoint()
-    # Checkpointed once, so no round re-plans the lineage that built the graph.
-    links = edges.select("src", "dst").checkpoint()
-    rounds = 0
-    while True:
-        offers = links.join(labels, links.src == labels.tag).select(
-            F.col("dst").alias("tag"), F.col("label").alias("offer")
-        )
-        best = offers.groupBy("tag").agg(F.min("offer").alias("offer"))
-        updated = labels.join(best, "tag", "left").select(
-            "tag",
-            F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-            (F.coalesce(F.col("offer"), F.col("label")) < F.col("label")).alias("changed"),
-        )
-        rounds += 1
-        updated = updated.checkpoint() if rounds % CHECKPOINT_EVERY == 0 else updated.persist()
-        changed = updated.where("changed").count()
-        labels.unpersist()
-        labels = updated.select("tag", "label")
-        if not changed:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select("tag", F.col("label").alias("component"), "size")
+    of the vertex's connected component under ``edges`` (``u``, ``v``)."""
+    roots = component_roots(edges)
+    labels = vertices.join(roots, vertices["tag"] == roots["node"], "left").select(
+        "tag", F.coalesce("root", "tag").alias("component")
+    )
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "component").select("tag", "component", "size")
 
 
 def pagerank(
@@ -97,7 +84,7 @@ def pagerank(
         .checkpoint()
     )
     dangling = ranks.where(~F.col("linked")).agg(F.sum("rank").alias("d")).first()["d"] or 0.0
-    rounds = 0
+    rounds, held = 0, None
     while True:
         contrib = (
             links.join(ranks.select(F.col("tag").alias("src"), F.col("rank").alias("r")), "src")
@@ -112,12 +99,15 @@ def pagerank(
             F.col("rank").alias("old"),
         )
         rounds += 1
-        updated = updated.checkpoint() if rounds % CHECKPOINT_EVERY == 0 else updated.persist()
+        kept = updated.checkpoint() if rounds % CHECKPOINT_EVERY == 0 else updated.persist()
+        updated = kept
         step = updated.agg(
             F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")).alias("moved"),
             F.sum(F.when(~F.col("linked"), F.col("rank"))).alias("dangling"),
         ).first()
-        ranks.unpersist()
+        if held is not None:
+            held.unpersist()
+        held = kept
         ranks = updated.select("tag", "linked", "rank")
         dangling = step["dangling"] or 0.0
         if step["moved"] is None or step["moved"] < tolerance:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tagstream.functions.time import POSTS_TIME_PATTERN
 from tagstream.functions import bucket_start, tag_pieces
 from tagstream.operators import hashtags as H
 from tagstream.operators import posts as P
@@ -121,9 +122,9 @@ SELECT seq, CAST(id AS VARCHAR) AS id, "user".screen_name AS username, created_a
 FROM deliveries"""
 
 
-def format_created_at(spark: SparkSession, root: str) -> DataFrame:
-    """Every delivery's creation time as the posts table writes it (UTC, 12-hour clock)."""
-    return V.created_text(read_statuses(spark, root))
+def format_created_at(spark: SparkSession, root: str, pattern: str = POSTS_TIME_PATTERN) -> DataFrame:
+    """Every delivery's creation time as UTC text, by default as the posts table writes it (12-hour clock)."""
+    return V.created_text(read_statuses(spark, root), pattern)
 
 
 FORMAT_CREATED_AT_SQL = f"""WITH {DELIVERIES}
@@ -425,9 +426,9 @@ SELECT id, count(*) AS deliveries,
 FROM deliveries GROUP BY id HAVING count(*) > 1"""
 
 
-def late_status_report(spark: SparkSession, root: str) -> DataFrame:
-    """Deliveries that arrived more than ten minutes after they were created."""
-    return P.late_status_report(read_statuses(spark, root), 600)
+def late_status_report(spark: SparkSession, root: str, threshold_seconds: int = 600) -> DataFrame:
+    """Deliveries that arrived more than ten minutes, or another threshold, after they were created."""
+    return P.late_status_report(read_statuses(spark, root), threshold_seconds)
 
 
 LATE_STATUS_REPORT_SQL = f"""WITH {DELIVERIES}
