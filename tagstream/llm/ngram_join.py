@@ -34,7 +34,7 @@ from tagstream.llm.shingles import mix64, shingle_sets
 from tagstream.operators.components import component_roots
 from tagstream.session import new_run_dir
 
-CELL_BITS = 18  # 2^18 frequency cells, whatever the corpus
+CELL_BITS = 20  # 2^20 frequency cells: 1 MB in each task, whatever the corpus
 TILE_TEXTS = 512  # classes of one chain compared in one task: two blocks of this size
 FEW_CLASSES = 128  # sharing an n-gram: up to here pair by pair, beyond as a chain
 SIGNATURE_BITS = 256
@@ -92,11 +92,12 @@ def near_duplicates(
 
 
 def rarity_cells(source: DataFrame, width: int) -> np.ndarray:
-    """For each frequency cell the binary magnitude of how many shingles of
-    ``source`` (distinct within a text) fall into it."""
+    """For each frequency cell how many shingles of ``source`` (distinct within a text)
+    fall into it, in steps of an eighth of a power of two. Coarser steps would hide a
+    passage that a few hundred texts share among the single shingles of its cell."""
     counts = source.select("text").mapInArrow(_cell_counts(width), "cell int, hits long")
     total = counts.groupBy("cell").agg(F.sum("hits").alias("hits"))
-    sized = total.select("cell", F.floor(F.log2("hits")).cast("int").alias("size")).toArrow()
+    sized = total.select("cell", F.least(F.floor(8 * F.log2("hits")), F.lit(255)).cast("int").alias("size")).toArrow()
     cells = np.zeros(1 << CELL_BITS, np.uint8)
     cells[sized["cell"].to_numpy()] = sized["size"].to_numpy()
     return cells
