@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagstream.session import shared_dir
+from tagstream.session import new_run_dir, shared_dir
 
 QUOTE_MARKS = r"\A[ \t]*(?:>[ \t]*)+"
+LINE_BREAK = "\r?\n"
 
 
 def normalised(line: Column) -> Column:
@@ -21,31 +22,34 @@ def normalised(line: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}]+", " "))
 
 
-def quoted_lines(text: Column) -> Column:
-    """The lines of a text as ``level`` (0: its own), ``line`` without quote marks, and
-    ``key``, a hash of the normalised line; null if it has no letter or digit."""
-
-    def parse(line: Column) -> Column:
-        marks = F.regexp_extract(line, QUOTE_MARKS, 0)
-        bare = F.substr(line, F.length(marks) + 1)
-        plain = normalised(bare)
-        return F.struct(
-            F.regexp_count(marks, F.lit(">")).alias("level"),
-            bare.alias("line"),
-            F.when(plain != "", F.xxhash64(plain)).alias("key"),
-        )
-
-    return F.transform(F.split(text, "\r?\n"), parse)
+def own_lines(text: Column) -> Column:
+    """A text without its quoted lines and without line breaks at its ends."""
+    own = F.filter(F.split(text, LINE_BREAK), lambda line: ~line.rlike(QUOTE_MARKS))
+    return F.trim(F.array_join(own, "\n"), F.lit("\n"))
+
+
+def line_keys(messages: DataFrame) -> DataFrame:
+    """``scope, place, level, key, chars`` of each line of ``messages`` (``scope``,
+    ``place``, ``text``) with a letter or digit: its quote level (0: its own), a hash of
+    the normalised line and its length without quote marks."""
+    lines = messages.select("scope", "place", F.explode(F.split("text", LINE_BREAK)).alias("line"))
+    lines = lines.withColumn("marks", F.regexp_extract("line", QUOTE_MARKS, 0))
+    lines = lines.withColumn("plain", normalised(F.col("line"))).where("plain != ''")
+    return lines.select(
+        "scope",
+        "place",
+        F.regexp_count("marks", F.lit(">")).alias("level"),
+        F.xxhash64("plain").alias("key"),
+        (F.length("line") - F.length("marks")).alias("chars"),
+    )
 
 
-def reply_links(messages: DataFrame) -> DataFrame:
-    """``scope, place, answers, level``: for each message the earlier one it quotes.
+def reply_links(lines: DataFrame) -> DataFrame:
+    """``scope, place, answers``: for each message the earlier one it quotes.
 
-    A quoted line belongs to the first message of its scope that wrote it. Of the
-    messages a reply quotes, that of the outermost level counts, then the one with the
-    most quoted characters, then the latest."""
-    lines = messages.select("scope", "place", F.explode("lines").alias("l")).where("l.key is not null")
-    lines = lines.select("scope", "place", "l.level", "l.key", F.length("l.line").alias("chars"))
+    ``lines`` comes from :func:`line_keys`. A quoted line belongs to the first message
+    of its scope that wrote it. Of the messages a reply quotes, that of the outermost
+    level counts, then the one with the most quoted characters, then the latest."""
     origin = lines.where("level = 0").groupBy("scope", "key").agg(F.min("place").alias("answers"))
     quoted = lines.where("level > 0").join(origin, ["scope", "key"]).where("answers < place")
     weighed = quoted.groupBy("scope", "place", "level", "answers").agg(F.sum("chars").alias("chars"))
@@ -88,20 +92,25 @@ def link_quotations(
     share scope and place count as one message."""
     added = ("answers", "thread", "depth", "own_text")
     kept = [c for c in messages.columns if c not in added]
-    named = messages.select(F.col(scope_col).alias("scope"), F.col(place_col).alias("place"), F.col(text_col).alias("text"))
-    parsed = named.where("scope is not null and place is not null").select("scope", "place", quoted_lines(F.col("text")).alias("lines"))
-    found = conversation_roots(reply_links(parsed))
-    own = F.transform(F.filter(quoted_lines(F.col(f"m.`{text_col}`")), lambda l: l["level"] == 0), lambda l: l["line"])
-    same = (F.col(f"m.`{scope_col}`") == F.col("f.scope")) & (F.col(f"m.`{place_col}`") == F.col("f.place"))
-    first = F.when(F.col(f"m.`{scope_col}`").isNotNull(), F.col(f"m.`{place_col}`"))
+    named = messages.select(
+        F.struct(*(F.col(f"`{c}`") for c in kept)).alias("row"),
+        F.col(f"`{scope_col}`").alias("scope"),
+        F.col(f"`{place_col}`").alias("place"),
+        F.col(f"`{text_col}`").alias("text"),
+    )
+    folder = new_run_dir(messages.sparkSession, "quotations")
+    line_keys(named.where("scope is not null and place is not null")).write.parquet(f"{folder}/lines")
+    found = conversation_roots(reply_links(messages.sparkSession.read.parquet(f"{folder}/lines")))
+    # Quoted lines go before the join, which then moves only what each message wrote itself.
+    own = named.select("row", "scope", "place", own_lines(F.col("text")).alias("own_text"))
     return (
-        messages.alias("m")
-        .join(found.alias("f"), same, "left")
+        own.alias("m")
+        .join(found.alias("f"), F.expr("m.scope = f.scope AND m.place = f.place"), "left")
         .select(
-            *(F.col(f"m.`{c}`") for c in kept),
-            F.col("f.answers").alias("answers"),
-            F.coalesce("f.thread", first).alias("thread"),
+            *(F.col(f"m.row.`{c}`").alias(c) for c in kept),
+            "f.answers",
+            F.coalesce("f.thread", F.when(F.col("m.scope").isNotNull(), F.col("m.place"))).alias("thread"),
             F.coalesce("f.depth", F.lit(0)).alias("depth"),
-            F.trim(F.array_join(own, "\n"), F.lit("\n")).alias("own_text"),
+            "m.own_text",
         )
     )
