@@ -197,9 +197,11 @@ def exact_duplicate_contents(current: DataFrame) -> DataFrame:
 
 def content_length_by_lang(posts: DataFrame) -> DataFrame:
     """Per language (null is its own group): posts, empty posts, mean and
-    greatest content length in characters. ``posts`` must carry ``lang``."""
-    length = F.char_length("content")
-    return posts.groupBy("lang").agg(
+    greatest content length in characters. ``posts`` carries ``seq`` and ``lang``; copies
+    of a delivery may remain, since they go here by length, without moving the content."""
+    length = F.col("length")
+    lengths = distinct_deliveries(posts.select("seq", "lang", F.char_length("content").alias("length")))
+    return lengths.groupBy("lang").agg(
         F.count(F.lit(1)).alias("posts"),
         F.sum(F.when(length == 0, 1).otherwise(0)).cast("long").alias("empty_posts"),
         F.avg(length).cast("double").alias("avg_length"),

@@ -61,8 +61,9 @@ def mentions_any(text: Column, terms: list[str]) -> Column:
 
 def term_hits(deliveries: DataFrame, terms: list[str]) -> DataFrame:
     """``term, deliveries``: for every term, including unmatched ones, the
-    deliveries whose text contains it. ``deliveries`` has one row per ``seq``."""
-    hits = deliveries.select(F.explode(matched_terms(F.col("text"), terms)).alias("term"))
+    deliveries whose text contains it. Rows of one ``seq`` count once; texts are matched
+    before copies are removed, so only sequence numbers and terms are shuffled."""
+    hits = deliveries.select("seq", F.explode(matched_terms(F.col("text"), terms)).alias("term")).distinct()
     counts = hits.groupBy("term").agg(F.count(F.lit(1)).alias("deliveries"))
     spark = deliveries.sparkSession
     all_terms = spark.createDataFrame([(t,) for t in terms], "term STRING")

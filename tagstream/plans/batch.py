@@ -450,7 +450,7 @@ FROM cur WHERE content <> '' GROUP BY content HAVING count(DISTINCT id) >= 2"""
 
 def content_length_by_lang(spark: SparkSession, root: str) -> DataFrame:
     """Length summary of cleaned content per language."""
-    return P.content_length_by_lang(_posts(spark, root, "lang", columns=("content", "lang")))
+    return P.content_length_by_lang(_posts(spark, root, "lang", columns=("content", "lang"), dedupe=False))
 
 
 CONTENT_LENGTH_BY_LANG_SQL = f"""WITH {POSTS}

@@ -37,8 +37,7 @@ WHERE EXISTS (SELECT 1 FROM terms WHERE contains(lower(text), term))"""
 def keyword_hits_per_term(spark: SparkSession, root: str) -> DataFrame:
     """Per watched keyword, the deliveries whose raw text contains it."""
     terms = X.watched_terms(read_table(spark, root, "keywords"))
-    deliveries = distinct_deliveries(read_statuses(spark, root).select("seq", "text"))
-    return X.term_hits(deliveries, terms)
+    return X.term_hits(read_statuses(spark, root), terms)
 
 
 KEYWORD_HITS_PER_TERM_SQL = f"""WITH {DELIVERIES}, {_TERMS}

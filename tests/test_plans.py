@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import pytest
 
-from tagstream.plans import batch
+from tagstream.plans import batch, text
 
 
 def _plan(df) -> str:
@@ -45,3 +45,10 @@ def test_flagship_plan_shape(spark, small):
         assert unused not in read_schema
     assert "partial_count" in formatted
     assert "SortAggregate" not in formatted
+
+
+@pytest.mark.parametrize("job", [batch.content_length_by_lang, text.keyword_hits_per_term])
+def test_texts_are_not_shuffled(spark, small, job):
+    exchanges = [line for line in _plan(job(spark, small)).splitlines() if "Exchange hashpartitioning(" in line]
+    assert any("seq#" in line for line in exchanges)
+    assert not any("text#" in line or "content#" in line for line in exchanges)
