@@ -86,13 +86,20 @@ def post_edit_history(posts: DataFrame, slice_size: int = 1_000_000) -> DataFram
     """Every accepted version of the ids whose (content, hashtags) changed.
 
     An id has more than one distinct (content, hashtags) pair exactly when
-    some delivery differs from the one before it. Versions are numbered
-    within slices of ``slice_size`` consecutive ``seq`` values, so even an id
-    with a large share of all deliveries is sorted in many small pieces; a
-    window over the per-slice summaries (rows before the slice, last version
-    of the slice before) stitches the slices together."""
-    values = posts.select("id", "seq", "content", "hashtags").withColumn(
-        "slice", F.floor(F.col("seq") / F.lit(slice_size))
+    some delivery differs from the one before it. One aggregate finds those ids
+    by their least and greatest pair, and only their posts are moved and sorted.
+    Versions are numbered within slices of ``slice_size`` consecutive ``seq``
+    values, so even an id with a large share of all deliveries is sorted in many
+    small pieces; a window over the per-slice summaries (rows before the slice,
+    last version of the slice before) stitches the slices together. ``posts`` may
+    hold copies of a delivery."""
+    pair = F.struct("content", "hashtags")
+    edited = posts.groupBy("id").agg(F.min(pair).alias("least"), F.max(pair).alias("greatest"))
+    edited = edited.where(~F.col("least").eqNullSafe(F.col("greatest"))).select("id")
+    values = (
+        distinct_deliveries(posts.select("seq", "id", "content", "hashtags").join(edited, "id", "left_semi"))
+        .withColumn("slice", F.floor(F.col("seq") / F.lit(slice_size)))
+        .repartition("id", "slice")  # shared by the window and the summaries below
     )
     in_slice = Window.partitionBy("id", "slice").orderBy("seq")
     local = values.select(
@@ -119,11 +126,7 @@ def post_edit_history(posts: DataFrame, slice_size: int = 1_000_000) -> DataFram
     changed = F.when(version == 1, F.lit(False)).otherwise(
         ~(F.col("content").eqNullSafe(prev_content) & F.col("hashtags").eqNullSafe(prev_tags))
     )
-    history = joined.select(
-        "id", "seq", version.alias("version"), "content", "hashtags", changed.alias("changed")
-    )
-    edited = history.groupBy("id").agg(F.max(F.col("changed").cast("int")).alias("e")).where("e = 1")
-    return history.join(edited.select("id"), "id", "left_semi")
+    return joined.select("id", "seq", version.alias("version"), "content", "hashtags", changed.alias("changed"))
 
 
 def duplicate_deliveries_report(statuses: DataFrame) -> DataFrame:
@@ -187,10 +190,11 @@ def arrival_lags(statuses: DataFrame) -> DataFrame:
 
 
 def exact_duplicate_contents(current: DataFrame) -> DataFrame:
-    """Non-empty contents held by two or more ids, with distinct ids and users."""
-    rows = current.where(F.col("content") != F.lit("")).select("content", "id", "username")
+    """Non-empty contents held by two or more ids, with ids and distinct users. Current
+    posts have one row per id, so ids need no distinct count."""
+    rows = current.where(F.col("content") != F.lit("")).select("content", "username")
     per_content = rows.groupBy("content").agg(
-        F.count_distinct("id").alias("ids"), F.count_distinct("username").alias("users")
+        F.count(F.lit(1)).alias("ids"), F.count_distinct("username").alias("users")
     )
     return per_content.where(F.col("ids") >= 2)
 

@@ -1,28 +1,30 @@
 """Approximate aggregates: bounded memory per group, one pass over the data.
 
-Spark's HyperLogLog++ (``approx_count_distinct``) and Greenwald-Khanna
-(``percentile_approx``) sketches merge partially on each partition before the
-shuffle, so a hot tag or hour costs one small sketch per partition.
+Spark's distinct-count, quantile and frequent-items sketches are built on each
+partition before the shuffle, so a hot tag or hour costs one small sketch per
+partition.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagstream.functions import hour_start
-from tagstream.operators.hashtags import hashtag_counts, occurrences
+from tagstream.operators.hashtags import occurrences
 
 
-def approx_distinct_users_per_tag(posts: DataFrame, rsd: float = 0.03) -> DataFrame:
+def approx_distinct_users_per_tag(posts: DataFrame, log2_registers: int = 11) -> DataFrame:
     """``tag, users_estimate``: estimated distinct authors per tag, at least 1.
 
-    ``rsd`` is the sketch's relative standard deviation. The sketch holds
-    about (1.1 / rsd)^2 six-bit registers per tag, rounded up to a power of
-    two: 2048 registers (1.5 KB) at the default, which keeps a 15% error more
-    than five standard deviations away."""
+    A sketch starts as a short list of hashes and only grows to its registers for tags
+    with many authors. The default of 2048 registers has a relative standard deviation
+    under 3%, which keeps a 15% error more than five of them away."""
     occ = occurrences(posts, ("username",))
-    est = occ.groupBy("tag").agg(F.approx_count_distinct("username", rsd).alias("e"))
+    sketch = F.hll_sketch_agg("username", F.lit(log2_registers))
+    est = occ.groupBy("tag").agg(F.hll_sketch_estimate(sketch).alias("e"))
     return est.select("tag", F.greatest(F.col("e"), F.lit(1)).cast("long").alias("users_estimate"))
 
 
@@ -38,22 +40,39 @@ def approx_distinct_tags_per_hour(posts: DataFrame, rsd: float = 0.02) -> DataFr
 QUANTILES = (0.5, 0.9, 0.99, 0.999)
 
 
-def approx_quantiles(values: DataFrame, column: str, qs=QUANTILES, accuracy: int = 20_000) -> DataFrame:
-    """``q, <column>_q``: one row per quantile; each value is one of the input
-    values, with rank error at most 1/``accuracy`` of the row count."""
-    sketch = values.agg(F.percentile_approx(column, list(qs), accuracy).alias("v"))
-    return sketch.select(
-        F.posexplode(F.col("v")).alias("i", "value")
-    ).select(F.element_at(F.array(*[F.lit(q) for q in qs]), F.col("i") + 1).alias("q"), "value")
-
-
-def heavy_hitter_tags(posts: DataFrame, phi: float = 0.001) -> DataFrame:
-    """``tag, count_estimate`` for tags making up at least ``phi`` of all
-    occurrences. Counts are exact: the per-tag aggregate is combined on each
-    partition before its shuffle, so it needs memory per distinct tag on each
-    task, not per occurrence. The total is one aggregate row."""
-    counts = hashtag_counts(posts)
-    total = counts.agg(F.sum("count").alias("n")).first()["n"] or 0
-    return counts.where(F.col("count") >= F.lit(phi * total)).select(
-        "tag", F.col("count").alias("count_estimate")
+def _merge_group() -> Column:
+    """Groups of partitions whose sketches merge first, so that the last merge takes 64
+    sketches however many partitions there are."""
+    return F.pmod(F.spark_partition_id(), F.lit(64)).alias("merge_group")
+
+
+def approx_quantiles(values: DataFrame, column: str, qs=QUANTILES, k: int = 32_768) -> DataFrame:
+    """``q, value``: one row per quantile; each value is one of the input values. ``k``
+    sizes the KLL sketch: the default puts the rank within 0.02% of the row count with
+    99% confidence. Without values there are no rows."""
+    size = F.lit(k)
+    sketches = values.groupBy(_merge_group()).agg(
+        F.kll_sketch_agg_double(F.col(column).cast("double"), size).alias("sketch")
+    )
+    merged = sketches.agg(F.kll_merge_agg_double("sketch", size).alias("sketch"))
+    some = merged.where(F.kll_sketch_get_n_double("sketch") > 0)
+    at = [
+        F.struct(F.lit(q).alias("q"), F.kll_sketch_get_quantile_double("sketch", F.lit(q)).alias("value")) for q in qs
+    ]
+    return some.select(F.inline(F.array(*at)))
+
+
+def heavy_hitter_tags(posts: DataFrame, phi: float = 0.001, epsilon: float = 0.0001) -> DataFrame:
+    """``tag, count_estimate`` for every tag making up at least ``phi`` of all
+    occurrences, in one pass. Estimates are at most ``epsilon`` of all occurrences above
+    the count, so a tag below ``phi - epsilon`` never appears."""
+    tracked = math.ceil(4 / epsilon)  # a frequent-items sketch of this size errs by under 3 / tracked
+    most = math.ceil(2 / phi)
+    sketches = occurrences(posts).groupBy(_merge_group()).agg(
+        F.expr(f"approx_top_k_accumulate(tag, {tracked})").alias("sketch"), F.count("tag").alias("n")
+    )
+    merged = sketches.agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("n").alias("n"))
+    top = merged.select("n", F.explode(F.expr(f"approx_top_k_estimate(sketch, {most})")).alias("top"))
+    return top.where(F.col("top.count") >= F.lit(phi) * F.col("n")).select(
+        F.col("top.item").alias("tag"), F.col("top.count").alias("count_estimate")
     )
