@@ -158,8 +158,10 @@ FROM cur"""
 
 def compact_posts_partitions(spark: SparkSession, root: str) -> DataFrame:
     """Stream the statuses into per-batch posts partitions, then compact them
-    into one table with one row per id and switch readers to it."""
+    into one table with one row per id and switch the table that readers use to it."""
     run = new_run_dir(spark, "compact")
+    name = _name("posts")
+    store.ensure_table(spark, name, store.COMPACTED_POSTS_DDL, f"{run}/before")
     _, tables = run_status_ingest(
         spark,
         read_table_stream(spark, root, "statuses"),
@@ -168,4 +170,4 @@ def compact_posts_partitions(spark: SparkSession, root: str) -> DataFrame:
         {"availableNow": True},
         preview_rows=0,
     )
-    return store.compact_posts(spark, tables, _name("posts"), f"{run}/compacted")
+    return store.compact_posts(spark, tables, name, f"{run}/compacted").select(*POST_FIELDS)

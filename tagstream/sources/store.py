@@ -31,6 +31,7 @@ from tagstream.operators.posts import latest_by
 from tagstream.schemas import POST_FIELDS
 
 POSTS_DDL = "id STRING, username STRING, created_at STRING, content STRING, hashtags STRING"
+COMPACTED_POSTS_DDL = "seq BIGINT, " + POSTS_DDL
 TOTALS_DDL = "tag STRING, count BIGINT"
 POST_BATCH_DDL = "seq BIGINT, " + POSTS_DDL + ", stream_id STRING, batch_id BIGINT"
 TOTALS_BATCH_DDL = TOTALS_DDL + ", stream_id STRING, batch_id BIGINT"
@@ -140,10 +141,22 @@ def resume_totals(stored_counts: DataFrame, new_counts: DataFrame) -> DataFrame:
 
 
 class BatchTables:
-    """Posts, totals and rejects written per micro-batch under one folder."""
+    """Posts, totals and rejects written per micro-batch under one folder.
 
-    def __init__(self, spark: SparkSession, location: str):
+    ``stored_posts`` and ``stored_counts`` are tables from before the first batch: a post
+    of any batch replaces the stored one of its id, unless that has a ``seq`` and arrived
+    later, and counts add to the stored ones."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        stored_posts: DataFrame | None = None,
+        stored_counts: DataFrame | None = None,
+    ):
         self.spark = spark
+        self.stored_posts = stored_posts
+        self.stored_counts = stored_counts
         self.location = location.rstrip("/")
         self.posts_path = f"{self.location}/posts"
         self.totals_path = f"{self.location}/totals"
@@ -191,17 +204,25 @@ class BatchTables:
     def post_batches(self) -> DataFrame:
         return self._read(self.posts_path, POST_BATCH_DDL)
 
+    def latest_posts(self) -> DataFrame:
+        """Per id, the last-arrived post over all batches, with its ``seq``."""
+        posts = self.post_batches().select("seq", *POST_FIELDS)
+        if self.stored_posts is not None:
+            has_seq = "seq" in self.stored_posts.columns
+            seq = F.col("seq") if has_seq else F.lit(-(2**63)).cast("long").alias("seq")
+            posts = posts.unionByName(self.stored_posts.select(seq, *POST_FIELDS))
+        return latest_by(posts, "id", "seq", POST_FIELDS[1:]).select("seq", *POST_FIELDS)
+
     def posts(self) -> DataFrame:
-        """The posts table: per id, the last-arrived post over all batches."""
-        return latest_by(self.post_batches(), "id", "seq", POST_FIELDS[1:]).select(*POST_FIELDS)
+        """The posts table: the latest posts without ``seq``."""
+        return self.latest_posts().select(*POST_FIELDS)
 
     def totals(self) -> DataFrame:
         """The totals table: per tag, the sum of all batches' counts."""
-        return (
-            self._read(self.totals_path, TOTALS_BATCH_DDL)
-            .groupBy("tag")
-            .agg(F.sum("count").cast("long").alias("count"))
-        )
+        counts = self._read(self.totals_path, TOTALS_BATCH_DDL).select("tag", "count")
+        if self.stored_counts is not None:
+            counts = counts.unionByName(self.stored_counts.select("tag", F.col("count").cast("long").alias("count")))
+        return counts.groupBy("tag").agg(F.sum("count").cast("long").alias("count"))
 
     def rejects(self) -> DataFrame:
         return self._read(self.rejects_path, REJECTS_BATCH_DDL).select("seq", "id", "reason")
@@ -216,8 +237,20 @@ class BatchTables:
 
 def compact_posts(spark: SparkSession, tables: BatchTables, name: str, base: str) -> DataFrame:
     """Resolve all batch partitions of the posts table into one table with one
-    row per id and switch table ``name`` to it in one catalog step."""
-    return replace_table(spark, name, tables.posts(), base, POSTS_DDL)
+    row per id and switch table ``name`` to it in one catalog step. It
+    keeps ``seq``, so a delivery that lands after the compaction only replaces posts that
+    arrived before it."""
+    return replace_table(spark, name, tables.latest_posts(), base, COMPACTED_POSTS_DDL)
+
+
+def compact_totals(spark: SparkSession, tables: BatchTables, name: str, base: str) -> DataFrame:
+    """Resolve all batch partitions of the totals table into one row per tag and switch
+    table ``name`` to it.
+
+    To keep later compactions small, let the stream finish its last batch, compact posts
+    and totals, and go on from the same checkpoint into a new folder with the two compacted
+    tables as the stored ones: the next compaction reads them and the newer batches only."""
+    return replace_table(spark, name, tables.totals(), base, TOTALS_DDL)
 
 
 def checkpoint_stream_id(spark: SparkSession, checkpoint: str) -> str:

@@ -99,6 +99,8 @@ def run_status_ingest(
     preview_rows: int = 10,
     wait: bool = True,
     on_batch: Callable[[int], None] | None = None,
+    stored_posts: DataFrame | None = None,
+    stored_counts: DataFrame | None = None,
 ):
     """Run the status ingest stream into the batch tables at ``location``.
 
@@ -106,8 +108,9 @@ def run_status_ingest(
     (reduced to the last arrival per id within the batch), add the batch's tag
     counts, quarantine rejected deliveries with their reason, record batch
     metrics and print a preview of up to ``preview_rows`` posts. Returns the
-    streaming query (finished when ``wait``)."""
-    tables = BatchTables(spark, location)
+    streaming query (finished when ``wait``) and the tables, which continue from
+    ``stored_posts`` and ``stored_counts`` if given."""
+    tables = BatchTables(spark, location, stored_posts, stored_counts)
     stream_id = _StreamId(spark, checkpoint)
 
     def handle(batch: DataFrame, batch_id: int) -> None:

@@ -17,6 +17,7 @@ from tagstream.session import new_run_dir
 from tagstream.sources import store
 from tagstream.sources.tables import read_statuses, read_stream, read_table, table_path
 from tagstream.streaming import jobs
+from tagstream.streaming.ingest import run_status_ingest
 from tests.conftest import duck, sql_rows, spark_rows
 from tagstream.plans import batch, text
 from tagstream.plans.sql_parts import OCCURRENCES
@@ -108,6 +109,31 @@ def test_files_landed_in_reverse_order_lose_nothing(spark, small):
     assert sum(n for _, n in twice) == 2 * sum(n for _, n in got)
 
 
+def test_ingest_continues_from_stored_and_from_compacted_tables(spark, small):
+    run = new_run_dir(spark, "continue")
+    statuses = read_table(spark, small, "statuses")
+    stored = {
+        "stored_posts": read_table(spark, small, "stored_posts"),
+        "stored_counts": read_table(spark, small, "stored_tag_counts"),
+    }
+    for half in range(2):
+        # Copies of a delivery share their half.
+        statuses.where(F.col("seq") % 2 == half).coalesce(1).write.mode("append").parquet(f"{run}/in")
+        stream = spark.readStream.schema(statuses.schema).parquet(f"{run}/in")
+        _, tables_ = run_status_ingest(
+            spark, stream, f"{run}/batches-{half}", f"{run}/cp", {"availableNow": True}, preview_rows=0, **stored
+        )
+        read = tables_.posts().inputFiles() + tables_.totals().inputFiles()
+        assert half == 0 or not any("/batches-0/" in f for f in read)
+        stored = {
+            "stored_posts": store.compact_posts(spark, tables_, "posts_continue", f"{run}/posts"),
+            "stored_counts": store.compact_totals(spark, tables_, "totals_continue", f"{run}/totals"),
+        }
+    con = duck(small)
+    assert spark_rows(stored["stored_posts"].drop("seq")) == sql_rows(con, tables.POSTS_UPSERT_INTO_STORED_SQL)
+    assert spark_rows(stored["stored_counts"]) == sql_rows(con, tables.HASHTAG_TOTALS_RESUME_SQL)
+
+
 def _land_in_parts(spark, root, name, schema, parts, folder):
     df = read_table(spark, root, name)
     key = "seq" if "seq" in df.columns else "line_id"
