@@ -120,6 +120,24 @@ def test_quotations(spark):
     assert link_quotations(messages.limit(0)).count() == 0
 
 
+def test_quotations_of_repeated_lines(spark):
+    # Made-up messages that share greetings and signatures, and one that is sent twice.
+    end = "Best regards,\nJohn Smith"
+    texts = [
+        f"Hi all,\nLunch?\n{end}",
+        "yes",
+        f"Hi all,\nTea at four?\n{end}",
+        "> Hi all,\n> Tea at four?\n> Best regards,\n> John Smith\nFine.",
+        "> Lunch?\n> Best regards,\n> John Smith\nNo.",
+        "yes",
+        "> yes\nGood.",
+        "> Lunch?\nLate.\n> Tea at four?\n> Best regards,\nEarly.",
+    ]
+    messages = spark.createDataFrame(list(enumerate(texts)), "turn long, text string").withColumn("conv_id", F.lit(1))
+    got = {r.turn: r.answers for r in link_quotations(messages).collect()}
+    assert got == {0: None, 1: None, 2: None, 3: 2, 4: 0, 5: None, 6: 5, 7: 2}
+
+
 def test_toxicity_on_held_out_rows(spark):
     # Made-up words; the insults are invented too and inflected at random.
     draw = random.Random(3)
