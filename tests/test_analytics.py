@@ -8,6 +8,7 @@ import math
 import numpy as np
 
 from tagstream.operators import graph
+from tagstream.operators.similarity import near_duplicate_pairs
 from tagstream.operators.posts import arrival_lags, current_posts
 from tagstream.operators.validation import statuses_to_posts
 from tagstream.plans import analytics, batch
@@ -76,6 +77,27 @@ def test_near_duplicates_against_all_pairs(spark, small):
     assert all(int(a) < int(b) and j >= 0.7 and math.isclose(j, truth[(a, b)]) for (a, b), j in got.items())
     high = [p for p, j in truth.items() if j >= 0.9]
     assert sum(p in got for p in high) >= 0.95 * len(high)
+    assert got.keys() == truth.keys()
+
+
+def test_all_near_duplicates_from_the_threshold_up(spark):
+    # Made-up posts: 40 groups of three that share 7, 8 or 9 of 10 words.
+    def word(n):
+        return "".join(chr(97 + int(d)) for d in f"{n:05d}")
+
+    rows, sets = [], {}
+    for g in range(40):
+        for k in range(3):
+            words = [word(100 * g + i) for i in range(9 - k % 2)] + [word(100 * g + 50 + 10 * k + i) for i in range(1 + k % 2)]
+            rows.append((str(3 * g + k), " ".join(words)))
+            sets[rows[-1][0]] = set(words)
+    want = {
+        (a, b)
+        for a, b in itertools.combinations(sets, 2)
+        if len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= 0.7
+    }
+    got = near_duplicate_pairs(spark.createDataFrame(rows, "id string, content string"), 0.7).collect()
+    assert want and {(r["id_a"], r["id_b"]) for r in got} == want
 
 
 def test_components_against_union_find(spark, small):
