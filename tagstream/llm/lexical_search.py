@@ -239,7 +239,7 @@ def _search_block(docs: DataFrame, rows: list[tuple], k: int, id_col: str, text_
     shared = spark.sparkContext.broadcast((weights, corpus))
     usable = texts.where(F.col("id").isNotNull() & (F.size("terms") > 0))
     measured = usable.mapInArrow(_lengths(shared), "id long, n long, terms array<int>, uses array<long>, length double")
-    measured.repartitionByRange(F.desc("length")).sortWithinPartitions(F.desc("length")).write.parquet(f"{folder}/vectors")
+    measured.repartitionByRange(F.desc("length"), "id").sortWithinPartitions(F.desc("length")).write.parquet(f"{folder}/vectors")
     vectors = spark.read.parquet(f"{folder}/vectors")
 
     def best(part: DataFrame, bounds: list[int]) -> DataFrame:

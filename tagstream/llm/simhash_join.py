@@ -83,7 +83,7 @@ def _fingerprint_batches(width: int) -> Callable:
 def _keys(prints: DataFrame) -> DataFrame:
     """``print, key, bit`` for distinct fingerprints: ``bit`` tells whether the bit left out
     of the key is set, and is null for a whole half."""
-    high = F.shiftright("print", 32)
+    high = F.shiftrightunsigned("print", 32)
     halves = [
         F.struct(F.xxhash64(F.lit(name), half).alias("key"), F.lit(None).cast("boolean").alias("bit"))
         for name, half in (("high", high), ("low", F.col("print").bitwiseAND(0xFFFFFFFF)))
