@@ -77,9 +77,26 @@ def posts_changed_since(posts: DataFrame, since_seq: int) -> DataFrame:
 
 def midpoint_seq(statuses: DataFrame) -> int:
     """floor((min seq + max seq) / 2), the default arrival point of the
-    incremental-copy queries; one aggregate row comes back to the driver."""
+    incremental-copy queries; one aggregate row comes back to the driver. Without
+    statuses it is 0."""
     row = statuses.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
-    return (row["lo"] + row["hi"]) // 2
+    return 0 if row["lo"] is None else (row["lo"] + row["hi"]) // 2
+
+
+def audit_posts(stored: DataFrame, expected: DataFrame) -> DataFrame:
+    """``id, state, fields`` for every id at which two posts tables differ: ``missing`` from
+    ``stored``, ``extra`` in it, or ``different``, with the names of the columns that differ.
+
+    Values are compared exactly, nulls being equal. Each table is read once and meets the
+    other in one join on id."""
+    old = stored.select("id", F.struct(*POST_VALUES).alias("old"))
+    new = expected.select("id", F.struct(*POST_VALUES).alias("new"))
+    differs = [F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), F.lit(c)) for c in POST_VALUES]
+    both = F.col("old").isNotNull() & F.col("new").isNotNull()
+    fields = F.when(both, F.array_compact(F.array(*differs))).otherwise(F.array().cast("array<string>"))
+    state = F.when(F.col("old").isNull(), "missing").when(F.col("new").isNull(), "extra").otherwise("different")
+    found = old.join(new, "id", "full_outer").select("id", state.alias("state"), fields.alias("fields"))
+    return found.where((F.col("state") != "different") | (F.size("fields") > 0))
 
 
 def post_edit_history(posts: DataFrame, slice_size: int = 1_000_000) -> DataFrame:
@@ -256,6 +273,7 @@ __all__ = [
     "latest_by",
     "latest_post_per_id",
     "latest_post_per_user",
+    "audit_posts",
     "midpoint_seq",
     "post_edit_history",
     "post_word_counts",

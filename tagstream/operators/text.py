@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagstream.functions import normalize_term, word_count_tokens
+from tagstream.functions import hour_start, normalize_term, word_count_tokens
 
 
 def count_words(lines: DataFrame, column: str = "value") -> DataFrame:
@@ -70,3 +70,12 @@ def term_hits(deliveries: DataFrame, terms: list[str]) -> DataFrame:
     return all_terms.join(counts, "term", "left").select(
         "term", F.coalesce(F.col("deliveries"), F.lit(0)).cast("long").alias("deliveries")
     )
+
+
+def term_hits_per_hour(deliveries: DataFrame, terms: list[str]) -> DataFrame:
+    """``term, hour_start, alerts``: deliveries whose text contains the term, by the hour
+    (UTC) they arrived in. Rows of one ``seq`` count once."""
+    hits = deliveries.select(
+        "seq", hour_start(F.col("received_at")).alias("hour_start"), F.explode(matched_terms(F.col("text"), terms)).alias("term")
+    )
+    return hits.distinct().groupBy("term", "hour_start").agg(F.count(F.lit(1)).alias("alerts"))

@@ -9,9 +9,11 @@ a processing-time trigger against a landing folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tagstream.operators.posts import midpoint_seq
 from tagstream.session import new_run_dir
-from tagstream.sources.tables import read_table, read_table_stream
+from tagstream.sources.tables import TABLE_SCHEMAS, read_stream, read_table, read_table_stream
 from tagstream.streaming import jobs
 from tagstream.streaming.ingest import read_metrics, run_feed_ingest, run_status_ingest
 from tagstream.operators.text import watched_terms
@@ -52,6 +54,58 @@ def json_feed_ingest(spark: SparkSession, root: str) -> DataFrame:
     return tables.posts()
 
 
+def feed_takedowns(spark: SparkSession, root: str) -> DataFrame:
+    """The raw JSON feed streamed into the posts table with its deletion notices honoured:
+    no id that a notice names has a post, whichever came first."""
+    run = new_run_dir(spark, "takedowns")
+    messages = read_table_stream(spark, root, "feed_messages")
+    _, tables = run_feed_ingest(spark, messages, f"{run}/tables", f"{run}/checkpoint", ONCE, take_down=True)
+    return tables.posts()
+
+
+def stream_ingest_onto_stored(spark: SparkSession, root: str) -> DataFrame:
+    """Statuses streamed into the posts and totals that an earlier run left, under a new
+    checkpoint; returns the totals."""
+    run = new_run_dir(spark, "onto-stored")
+    _, tables = run_status_ingest(
+        spark,
+        read_table_stream(spark, root, "statuses"),
+        f"{run}/tables",
+        f"{run}/checkpoint",
+        ONCE,
+        stored_posts=read_table(spark, root, "stored_posts"),
+        stored_counts=read_table(spark, root, "stored_tag_counts"),
+    )
+    return tables.totals()
+
+
+def stream_restart_totals(spark: SparkSession, root: str, stop_seq: int | None = None) -> DataFrame:
+    """Totals per tag when a stream stops after the deliveries up to ``stop_seq`` (by default
+    the middle), and after it restarts from its checkpoint and finishes.
+
+    The archive is landed in two steps, as it arrived: the stream has read all there is when
+    it stops, and finds the rest when it starts again."""
+    run = new_run_dir(spark, "restart")
+    archive = read_table(spark, root, "statuses")
+    stop_seq = midpoint_seq(archive) if stop_seq is None else stop_seq
+    out = f"{run}/updates"
+    for step, part in enumerate([archive.where(F.col("seq") <= stop_seq), archive.where(F.col("seq") > stop_seq)]):
+        part.write.mode("append").parquet(f"{run}/landing")
+        landed = read_stream(spark, f"{run}/landing", TABLE_SCHEMAS["statuses"])
+        jobs.run_updates(jobs.running_hashtag_totals(landed), out, f"{run}/checkpoint", ONCE)
+        totals = jobs.read_latest(spark, out, jobs.TOTALS_DDL, ["tag"], ["count"])
+        totals.write.parquet(f"{run}/totals-{step}")
+    at_stop, at_end = (spark.read.parquet(f"{run}/totals-{step}") for step in (0, 1))
+    joined = at_end.join(at_stop.withColumnRenamed("count", "at_stop"), "tag", "left")
+    return joined.select("tag", F.coalesce("at_stop", F.lit(0)).cast("long").alias("count_at_stop"), "count")
+
+
+STREAM_RESTART_TOTALS_SQL = f"""WITH {OCCURRENCES},
+middle AS (SELECT (min(seq) + max(seq)) // 2 AS stop_seq FROM statuses)
+SELECT tag, count(*) FILTER (seq <= stop_seq) AS count_at_stop, count(*) AS count
+FROM occ, middle GROUP BY tag"""
+
+
 def stream_feed_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Every unusable raw feed message with its reason, appended as the stream runs."""
     run = new_run_dir(spark, "feed-quarantine")

@@ -4,19 +4,21 @@ unique to the run, at folders under the shared work folder."""
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagstream.functions import shorten, tag_pieces, utc_date
+from tagstream.functions import shorten, utc_date
 from tagstream.operators.hashtags import hashtag_counts
 from tagstream.operators.validation import statuses_to_posts
-from tagstream.operators.posts import current_posts
+from tagstream.operators.posts import audit_posts, current_posts
 from tagstream.plans.sql_parts import CURRENT, OCCURRENCES
 from tagstream.schemas import POST_FIELDS
 from tagstream.session import new_run_dir
 from tagstream.sources import store
+from tagstream.sources.totals import TotalsTable, read_totals_loads, write_totals_loads
 from tagstream.sources.tables import read_statuses, read_table, read_table_stream, table_path
 from tagstream.streaming.ingest import run_status_ingest
 
@@ -124,22 +126,42 @@ def hashtag_totals_table(spark: SparkSession, root: str) -> DataFrame:
     return read_totals_loads(spark, path)
 
 
-def write_totals_loads(posts: DataFrame, path: str, load: Column) -> None:
-    """Write the tag counts of each load to its own partition of ``path``, replacing only
-    the partitions of the loads present in ``posts``. ``load`` names the load of a post:
-    loads under new names add up, and one that is repeated changes nothing."""
-    by_load = posts.select(
-        load.alias("load"),
-        F.explode(tag_pieces(F.col("hashtags"))).alias("tag"),
-    )
-    counts = by_load.groupBy("load", "tag").agg(F.count(F.lit(1)).alias("count"))
-    counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load").parquet(path)
-
-
-def read_totals_loads(spark: SparkSession, path: str) -> DataFrame:
-    """The totals table over all loads: one row per tag."""
-    totals = spark.read.schema("tag STRING, count BIGINT, load STRING").parquet(path)
-    return totals.groupBy("tag").agg(F.sum("count").cast("long").alias("count"))
+def compact_totals_partitions(spark: SparkSession, root: str) -> DataFrame:
+    """Totals added day by day, compacted once halfway and again at the end; returns the
+    stored rows, one per tag. The load before the first compaction is repeated after it, as
+    a retry would, and adds nothing."""
+    run = new_run_dir(spark, "totals-compact")
+    posts = statuses_to_posts(read_statuses(spark, root), ["received_at"], columns=("hashtags", "received_at"))
+    day = F.date_format(utc_date(F.col("received_at")), "yyyy-MM-dd")
+    table = TotalsTable(spark, _name("hashtag_totals"), f"{run}/table", f"{run}/loads")
+    first, last = posts.agg(F.min(day), F.max(day)).first()
+    if first is None:
+        return table.compact()
+    middle = str(dt.date.fromisoformat(first) + (dt.date.fromisoformat(last) - dt.date.fromisoformat(first)) // 2)
+    write_totals_loads(posts.where(day <= middle), table.loads, day)
+    table.compact()
+    write_totals_loads(posts.where(day >= middle), table.loads, day)
+    return table.compact()
+
+
+def posts_table_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Every id at which the stored posts table differs from one rebuilt from the archive."""
+    expected = current_posts(statuses_to_posts(read_statuses(spark, root), dedupe=False))
+    return audit_posts(read_table(spark, root, "stored_posts"), expected)
+
+
+POSTS_TABLE_AUDIT_SQL = f"""WITH {CURRENT},
+both_tables AS (
+    SELECT coalesce(s.id, c.id) AS id, s.id IS NULL AS missing, c.id IS NULL AS extra,
+           list_filter([CASE WHEN s.username IS DISTINCT FROM c.username THEN 'username' END,
+                        CASE WHEN s.created_at IS DISTINCT FROM c.created_at THEN 'created_at' END,
+                        CASE WHEN s.content IS DISTINCT FROM c.content THEN 'content' END,
+                        CASE WHEN s.hashtags IS DISTINCT FROM c.hashtags THEN 'hashtags' END],
+                       lambda f: f IS NOT NULL) AS fields
+    FROM stored_posts s FULL OUTER JOIN cur c ON s.id = c.id)
+SELECT id, CASE WHEN missing THEN 'missing' WHEN extra THEN 'extra' ELSE 'different' END AS state,
+       CASE WHEN missing OR extra THEN [] ELSE fields END AS fields
+FROM both_tables WHERE missing OR extra OR len(fields) > 0"""
 
 
 def labelled_posts_load(spark: SparkSession, root: str) -> DataFrame:

@@ -147,3 +147,22 @@ SELECT CAST(id AS VARCHAR) AS id, screen_name AS username,
        strftime(created_at, '%Y-%m-%d %I:%M:%S') AS created_at, {CONTENT} AS content,
        array_to_string(tags, ',') AS hashtags
 FROM ok QUALIFY row_number() OVER (PARTITION BY id ORDER BY msg_offset DESC) = 1"""
+
+
+# Ids named by deletion notices have no post, whichever came first.
+FEED_TAKEDOWNS_SQL = f"""WITH named AS (
+    SELECT TRY_CAST(try(json_extract(payload, '$.delete.status.id')) AS BIGINT) AS id FROM feed_messages
+    WHERE coalesce(try(json_valid(payload) AND json_type(payload) = 'OBJECT'), false)
+      AND try(json_type(payload, '$.delete.status.id')) IN ('UBIGINT', 'BIGINT'))
+SELECT * FROM ({JSON_FEED_INGEST_SQL}) WHERE id NOT IN (SELECT CAST(id AS VARCHAR) FROM named WHERE id IS NOT NULL)"""
+
+
+def keyword_alerts_per_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Per watched keyword and hour of arrival, the deliveries that mention it."""
+    terms = X.watched_terms(read_table(spark, root, "keywords"))
+    return X.term_hits_per_hour(read_statuses(spark, root), terms)
+
+
+KEYWORD_ALERTS_PER_HOUR_SQL = f"""WITH {DELIVERIES}, {_TERMS}
+SELECT t.term, date_trunc('hour', timezone('UTC', d.received_at)) AS hour_start, count(*) AS alerts
+FROM terms t JOIN deliveries d ON contains(lower(d.text), t.term) GROUP BY ALL"""

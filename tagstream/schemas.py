@@ -39,14 +39,19 @@ FEED_MESSAGES = T.StructType(
 )
 
 # The part of a raw feed payload that is read; unknown fields are ignored.
+# Text fields of a feed message are read as variants, which keep the type they came with.
 FEED_PAYLOAD = T.StructType(
     [
         T.StructField("created_at", T.StringType()),
         T.StructField("id", T.LongType()),
-        T.StructField("text", T.StringType()),
-        T.StructField("lang", T.StringType()),
-        T.StructField("user", USER),
-        T.StructField("entities", ENTITIES),
+        T.StructField("text", T.VariantType()),
+        T.StructField("lang", T.VariantType()),
+        T.StructField("user", T.StructType([T.StructField("screen_name", T.VariantType())])),
+        T.StructField("entities", T.StructType([T.StructField("hashtags", T.ArrayType(T.VariantType()))])),
+        # A notice that the status of this id was deleted.
+        T.StructField(
+            "delete", T.StructType([T.StructField("status", T.StructType([T.StructField("id", T.LongType())]))])
+        ),
     ]
 )
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tagstream.functions import tag_texts
 from tagstream.operators.validation import MALFORMED, post_fields, reject_reason
@@ -27,45 +28,47 @@ def parse_feed_time(text: Column) -> Column:
     return F.when(ok, F.try_to_timestamp(rest, F.lit("MMM dd HH:mm:ss Z yyyy")))
 
 
-def strict_object(payload: Column) -> Column:
-    """The payload as a variant if it is exactly one JSON object, else null.
+# Only what the JSON standard allows counts as JSON.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-    It must parse both as a list's only element and as a field's value: text after the
-    object, a second object or single quotes break one of the two."""
-    field = F.try_variant_get(F.try_parse_json(F.concat(F.lit('{"m":'), payload, F.lit("}"))), "$.m", "variant")
-    listed = F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]")))
-    return F.when(listed.isNotNull() & F.schema_of_variant(field).startswith("OBJECT"), field)
 
+def string_in(value: Column) -> Column:
+    """A variant's text if it holds a JSON string; null for numbers, objects and other types."""
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
 
-def string_at(value: Column, path: str) -> Column:
-    """The JSON string at ``path``; null for numbers, objects and other types."""
-    found = F.try_variant_get(value, path, "variant")
-    return F.when(F.schema_of_variant(found) == "STRING", F.try_variant_get(value, path, "string"))
+
+def once(frame: DataFrame) -> DataFrame:
+    """``frame`` with its columns computed once a row: Spark would otherwise copy their
+    expressions into every later use."""
+    return frame.select(F.inline(F.array(F.struct("*"))))
 
 
 def parse_feed(messages: DataFrame) -> DataFrame:
     """One row per message: ``msg_offset, parsed, id, created_at, screen_name,
     text, lang, tags`` plus the nested ``user`` and ``entities`` used for
-    validation, and ``arrived_at`` and the raw ``payload``.
-
-    The declared schema gives the fields. It would also turn numbers and objects into
-    text, so text fields count only where the payload holds a JSON string."""
-    fields = messages.select(
-        "msg_offset",
-        "arrived_at",
-        "payload",
-        F.from_json("payload", FEED_PAYLOAD).alias("b"),
-        strict_object(F.col("payload")).alias("v"),
-    ).withColumn("parsed", F.col("v").isNotNull())
-    entries = F.try_variant_get("v", "$.entities.hashtags", "array<variant>")
-    texts = F.zip_with(
+    validation, ``arrived_at``, the raw ``payload``, and ``deleted_id``, the status that a
+    deletion notice names.
+
+    A payload is an object if it parses both as a field's value and as the only element of
+    a list: text after the object or a second object breaks one of the two. Of a field name
+    that an object repeats, the last value counts."""
+    wrapped = T.StructType([T.StructField("m", FEED_PAYLOAD)])
+    listed = F.from_json(F.concat(F.lit("["), "payload", F.lit("]")), "array<struct<id: string>>", STRICT)
+    held = F.from_json(F.concat(F.lit('{"m":'), "payload", F.lit("}")), wrapped, STRICT)["m"]
+    fields = once(
+        messages.select("msg_offset", "arrived_at", "payload", held.alias("b"), F.size(listed).alias("objects"))
+    )
+    fields = fields.withColumn("parsed", F.coalesce(F.col("b").isNotNull() & (F.col("objects") == 1), F.lit(False)))
+    texts = F.transform(
         "b.entities.hashtags",
-        entries,
-        lambda tag, entry: F.when(tag.isNotNull(), F.struct(string_at(entry, "$.text").alias("text"))),
+        lambda tag: F.when(
+            F.schema_of_variant(tag).startswith("OBJECT"),
+            F.struct(string_in(F.try_variant_get(tag, "$.text", "variant")).alias("text")),
+        ),
     )
     entities = F.when(F.col("b.entities").isNotNull(), F.struct(texts.alias("hashtags")))
-    user = F.when(F.col("b.user").isNotNull(), F.struct(string_at(F.col("v"), "$.user.screen_name").alias("screen_name")))
-    fields = fields.withColumns({"entities": entities, "user": user})
+    user = F.when(F.col("b.user").isNotNull(), F.struct(string_in(F.col("b.user.screen_name")).alias("screen_name")))
+    fields = once(fields.withColumns({"entities": entities, "user": user}))
 
     def field(c: Column) -> Column:
         return F.when(F.col("parsed"), c)
@@ -79,10 +82,11 @@ def parse_feed(messages: DataFrame) -> DataFrame:
         field(parse_feed_time(F.col("b.created_at"))).alias("created_at"),
         field(F.col("user")).alias("user"),
         field(F.col("user.screen_name")).alias("screen_name"),
-        string_at(F.col("v"), "$.text").alias("text"),
-        string_at(F.col("v"), "$.lang").alias("lang"),
+        field(string_in(F.col("b.text"))).alias("text"),
+        field(string_in(F.col("b.lang"))).alias("lang"),
         field(F.col("entities")).alias("entities"),
         field(tag_texts(F.col("entities"))).alias("tags"),
+        field(F.col("b.delete.status.id")).alias("deleted_id"),
     )
 
 

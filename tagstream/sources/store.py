@@ -29,12 +29,13 @@ from pyspark.sql import functions as F
 
 from tagstream.operators.posts import latest_by
 from tagstream.schemas import POST_FIELDS
+from tagstream.sources.totals import TOTALS_DDL, TotalsTable
 
 POSTS_DDL = "id STRING, username STRING, created_at STRING, content STRING, hashtags STRING"
 COMPACTED_POSTS_DDL = "seq BIGINT, " + POSTS_DDL
-TOTALS_DDL = "tag STRING, count BIGINT"
 POST_BATCH_DDL = "seq BIGINT, " + POSTS_DDL + ", stream_id STRING, batch_id BIGINT"
 TOTALS_BATCH_DDL = TOTALS_DDL + ", stream_id STRING, batch_id BIGINT"
+TAKEDOWNS_BATCH_DDL = "id STRING, stream_id STRING, batch_id BIGINT"
 REJECTS_BATCH_DDL = "seq BIGINT, id BIGINT, reason STRING, stream_id STRING, batch_id BIGINT"
 
 
@@ -141,11 +142,13 @@ def resume_totals(stored_counts: DataFrame, new_counts: DataFrame) -> DataFrame:
 
 
 class BatchTables:
-    """Posts, totals and rejects written per micro-batch under one folder.
+    """Posts, totals, rejects and takedowns written per micro-batch under one folder.
 
     ``stored_posts`` and ``stored_counts`` are tables from before the first batch: a post
     of any batch replaces the stored one of its id, unless that has a ``seq`` and arrived
-    later, and counts add to the stored ones."""
+    later, and counts add to the stored ones. A takedown names an id that must have no
+    post, whether its post came before, comes later or was stored; ``stored_takedowns`` has
+    the ids (``id``) named before the first batch."""
 
     def __init__(
         self,
@@ -153,14 +156,17 @@ class BatchTables:
         location: str,
         stored_posts: DataFrame | None = None,
         stored_counts: DataFrame | None = None,
+        stored_takedowns: DataFrame | None = None,
     ):
         self.spark = spark
+        self.stored_takedowns = stored_takedowns
         self.stored_posts = stored_posts
         self.stored_counts = stored_counts
         self.location = location.rstrip("/")
         self.posts_path = f"{self.location}/posts"
         self.totals_path = f"{self.location}/totals"
         self.rejects_path = f"{self.location}/rejects"
+        self.takedowns_path = f"{self.location}/takedowns"
 
     def ensure(self) -> None:
         """Create the three table folders when missing, keeping any rows."""
@@ -177,9 +183,12 @@ class BatchTables:
         posts: DataFrame,
         counts: DataFrame,
         rejects: DataFrame | None = None,
+        takedowns: DataFrame | None = None,
     ) -> None:
-        """Write one batch: posts first, then tag counts, then rejects. A retry
-        of the batch overwrites the same partitions."""
+        """Write one batch: takedowns first, so that no post they name ever shows, then
+        posts, tag counts and rejects. A retry of the batch overwrites the same partitions."""
+        if takedowns is not None:
+            self._write(takedowns.select("id").distinct(), self.takedowns_path, stream_id, batch_id)
         self._write(posts.select("seq", *POST_FIELDS), self.posts_path, stream_id, batch_id)
         self._write(counts.select("tag", "count"), self.totals_path, stream_id, batch_id)
         if rejects is not None:
@@ -211,8 +220,17 @@ class BatchTables:
             has_seq = "seq" in self.stored_posts.columns
             seq = F.col("seq") if has_seq else F.lit(-(2**63)).cast("long").alias("seq")
             posts = posts.unionByName(self.stored_posts.select(seq, *POST_FIELDS))
+        if self.stored_takedowns is not None or self._has_batches(self.takedowns_path):
+            posts = posts.join(self.takedowns(), "id", "left_anti")
         return latest_by(posts, "id", "seq", POST_FIELDS[1:]).select("seq", *POST_FIELDS)
 
+    def takedowns(self) -> DataFrame:
+        """The ids that no post may have, each once."""
+        ids = self._read(self.takedowns_path, TAKEDOWNS_BATCH_DDL).select("id")
+        if self.stored_takedowns is not None:
+            ids = ids.unionByName(self.stored_takedowns.select("id"))
+        return ids.distinct()
+
     def posts(self) -> DataFrame:
         """The posts table: the latest posts without ``seq``."""
         return self.latest_posts().select(*POST_FIELDS)
@@ -239,18 +257,25 @@ def compact_posts(spark: SparkSession, tables: BatchTables, name: str, base: str
     """Resolve all batch partitions of the posts table into one table with one
     row per id and switch table ``name`` to it in one catalog step. It
     keeps ``seq``, so a delivery that lands after the compaction only replaces posts that
-    arrived before it."""
+    arrived before it. Posts that were taken down are not in it; pass ``tables.takedowns()``
+    on with it, as they also bind later posts."""
     return replace_table(spark, name, tables.latest_posts(), base, COMPACTED_POSTS_DDL)
 
 
 def compact_totals(spark: SparkSession, tables: BatchTables, name: str, base: str) -> DataFrame:
-    """Resolve all batch partitions of the totals table into one row per tag and switch
-    table ``name`` to it.
+    """Fold the batches of the totals table that table ``name`` does not hold yet into it and
+    switch readers to the result, which has one row per tag.
+
+    It may run at any time and as often as wanted, each time reading the compacted rows and
+    the newer batches only. A batch that was written but not finished before the
+    compaction is written again by the stream; its name is on record, so it counts once,
+    also if the stream goes on in a new folder with the same checkpoint."""
+    return totals_table(spark, tables, name, base).compact()
+
 
-    To keep later compactions small, let the stream finish its last batch, compact posts
-    and totals, and go on from the same checkpoint into a new folder with the two compacted
-    tables as the stored ones: the next compaction reads them and the newer batches only."""
-    return replace_table(spark, name, tables.totals(), base, TOTALS_DDL)
+def totals_table(spark: SparkSession, tables: BatchTables, name: str, base: str) -> TotalsTable:
+    """The totals of ``tables`` as a compacted table ``name`` and the batches since."""
+    return TotalsTable(spark, name, base, tables.totals_path, "stream_id=*/batch_id=*", tables.stored_counts)
 
 
 def checkpoint_stream_id(spark: SparkSession, checkpoint: str) -> str:

@@ -23,16 +23,15 @@ from tagstream.operators.validation import POST_COLUMNS, reject_reason, statuses
 from tagstream.schemas import POST_FIELDS
 from tagstream.sources.feed import feed_posts, feed_rejects, parse_feed
 from tagstream.sources.store import BatchTables, checkpoint_stream_id
-
-DEFAULT_TRIGGER = {"processingTime": "5 seconds"}
+from tagstream.streaming.start import start_stream
 
 
 def dedupe_deliveries(statuses: DataFrame) -> DataFrame:
     """Drop repeated landings of a message (same ``seq``) across batches.
 
     Files may be picked up in any order, so no watermark bounds the state: one would
-    also drop first landings that come late. The state is one key a message, which the
-    RocksDB store keeps on disk."""
+    also drop first landings that come late. The state is one key a message, which
+    :func:`tagstream.streaming.start.start_stream` keeps on disk."""
     return statuses.dropDuplicates(["seq"])
 
 
@@ -42,24 +41,6 @@ def print_preview(posts: DataFrame, batch_id: int, rows: int) -> None:
     posts.show(rows, truncate=False)
 
 
-def _start(
-    stream: DataFrame,
-    handle: Callable[[DataFrame, int], None],
-    checkpoint: str,
-    trigger: dict | None,
-    wait: bool,
-):
-    query = (
-        stream.writeStream.foreachBatch(handle)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or DEFAULT_TRIGGER))
-        .start()
-    )
-    if wait:
-        query.awaitTermination()
-    return query
-
-
 class _StreamId:
     """The checkpoint's query id, read once per process."""
 
@@ -144,7 +125,8 @@ def run_status_ingest(
         finally:
             batch.unpersist()
 
-    query = _start(dedupe_deliveries(statuses), handle, checkpoint, trigger, wait)
+    writer = dedupe_deliveries(statuses).writeStream.foreachBatch(handle)
+    query = start_stream(spark, writer, checkpoint, trigger, wait)
     return query, tables
 
 
@@ -157,24 +139,35 @@ def run_feed_ingest(
     preview_rows: int = 0,
     wait: bool = True,
     on_batch: Callable[[int], None] | None = None,
+    stored_posts: DataFrame | None = None,
+    stored_counts: DataFrame | None = None,
+    take_down: bool = False,
+    stored_takedowns: DataFrame | None = None,
 ):
     """Run the raw JSON feed ingest into the batch tables at ``location``.
 
     Messages are parsed with a declared schema; ``msg_offset`` orders them like
     ``seq``. Rejected messages are quarantined with ``msg_offset``, the raw
-    payload and the reason; accepted ones are upserted by id and counted."""
-    tables = BatchTables(spark, location)
+    payload and the reason; accepted ones are upserted by id and counted. The tables
+    continue from the stored ones if given.
+
+    With ``take_down``, deletion notices are neither posts nor rejects: the id they name has
+    no post from then on, whatever arrives later. Otherwise they are rejects like any
+    message without an id."""
+    tables = BatchTables(spark, location, stored_posts, stored_counts, stored_takedowns)
     stream_id = _StreamId(spark, checkpoint)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         tables.ensure()
         parsed = parse_feed(batch).persist()
         try:
-            posts = feed_posts(parsed)
+            messages = parsed.where("deleted_id is null") if take_down else parsed
+            named = parsed.where("deleted_id is not null").select(F.col("deleted_id").cast("string").alias("id"))
+            posts = feed_posts(messages)
             latest = latest_by(posts, "id", "seq", POST_FIELDS[1:])
             counts = hashtag_counts(posts)
-            tables.write_batch(stream_id(), batch_id, latest, counts)
-            rejects = feed_rejects(parsed)
+            tables.write_batch(stream_id(), batch_id, latest, counts, takedowns=named if take_down else None)
+            rejects = feed_rejects(messages)
             rejects.write.mode("overwrite").parquet(
                 f"{tables.location}/quarantine/stream_id={stream_id()}/batch_id={batch_id}"
             )
@@ -185,7 +178,7 @@ def run_feed_ingest(
         finally:
             parsed.unpersist()
 
-    query = _start(messages, handle, checkpoint, trigger, wait)
+    query = start_stream(spark, messages.writeStream.foreachBatch(handle), checkpoint, trigger, wait)
     return query, tables
 
 

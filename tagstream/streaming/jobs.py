@@ -20,11 +20,8 @@ from tagstream.functions import word_count_tokens
 from tagstream.operators.validation import statuses_to_posts
 from tagstream.sources.feed import feed_rejects, parse_feed
 from tagstream.sources.store import checkpoint_stream_id
-from tagstream.streaming.ingest import DEFAULT_TRIGGER, dedupe_deliveries
-
-
-def _trigger(trigger: dict | None) -> dict:
-    return trigger or DEFAULT_TRIGGER
+from tagstream.streaming.ingest import dedupe_deliveries
+from tagstream.streaming.start import start_stream
 
 
 def run_updates(
@@ -38,16 +35,8 @@ def run_updates(
         stream_id = checkpoint_stream_id(batch.sparkSession, checkpoint)
         batch.write.mode("overwrite").parquet(f"{location}/stream_id={stream_id}/batch_id={batch_id}")
 
-    query = (
-        aggregate.writeStream.outputMode("update")
-        .foreachBatch(handle)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**_trigger(trigger))
-        .start()
-    )
-    if wait:
-        query.awaitTermination()
-    return query
+    writer = aggregate.writeStream.outputMode("update").foreachBatch(handle)
+    return start_stream(aggregate.sparkSession, writer, checkpoint, trigger, wait)
 
 
 def read_latest(spark: SparkSession, location: str, ddl: str, keys: list[str], values: list[str]) -> DataFrame:
@@ -68,17 +57,8 @@ def run_append(
     output_mode: str = "append",
 ):
     """Append a stream to a parquet folder through the exactly-once file sink."""
-    query = (
-        frame.writeStream.format("parquet")
-        .outputMode(output_mode)
-        .option("path", path)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**_trigger(trigger))
-        .start()
-    )
-    if wait:
-        query.awaitTermination()
-    return query
+    writer = frame.writeStream.format("parquet").outputMode(output_mode).option("path", path)
+    return start_stream(frame.sparkSession, writer, checkpoint, trigger, wait)
 
 
 # --- the jobs ---------------------------------------------------------------

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tagstream.plans import batch, streams, tables, text
+from tagstream.plans import batch, network, streams, tables, text
 from tagstream.plans.sql_parts import CURRENT, DELIVERIES
 from tests.conftest import assert_same_rows, duck
 
@@ -40,6 +40,14 @@ PAIRS = {
     "stream_feed_quarantine": (streams.stream_feed_quarantine, text.STREAM_FEED_QUARANTINE_SQL),
     "json_feed_ingest": (streams.json_feed_ingest, text.JSON_FEED_INGEST_SQL),
     "labelled_posts_load": (tables.labelled_posts_load, tables.LABELLED_POSTS_LOAD_SQL),
+    "posts_table_audit": (tables.posts_table_audit, tables.POSTS_TABLE_AUDIT_SQL),
+    "compact_totals_partitions": (tables.compact_totals_partitions, batch.HASHTAG_COUNTS_SQL),
+    "stream_ingest_onto_stored": (streams.stream_ingest_onto_stored, tables.HASHTAG_TOTALS_RESUME_SQL),
+    "stream_restart_totals": (streams.stream_restart_totals, streams.STREAM_RESTART_TOTALS_SQL),
+    "feed_takedowns": (streams.feed_takedowns, text.FEED_TAKEDOWNS_SQL),
+    "keyword_alerts_per_hour": (text.keyword_alerts_per_hour, text.KEYWORD_ALERTS_PER_HOUR_SQL),
+    "repost_spread": (network.repost_spread, network.REPOST_SPREAD_SQL),
+    "mention_network": (network.mention_network, network.MENTION_NETWORK_SQL),
     "posts_upsert_into_stored": (tables.posts_upsert_into_stored, tables.POSTS_UPSERT_INTO_STORED_SQL),
 }
 
