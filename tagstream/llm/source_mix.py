@@ -40,34 +40,24 @@ def fill_to_weights(sources: DataFrame, total: float, max_epochs: float) -> Data
     return sources.withColumn("target", F.least(limit, share * level))
 
 
-def mix_sources(
-    docs: DataFrame,
-    weights: DataFrame,
-    share_of_all: float = 1.5,
-    max_epochs: float = 2.0,
-    seed: int = 0,
-) -> DataFrame:
-    """``doc_id, source, text_key, size, source_size, target, copies, part, taken``
-    for every row of ``docs`` (``doc_id``, ``text``, ``source``).
+def _measures(docs: DataFrame, seed: int) -> dict[str, Column]:
+    """A document's ``text_key``, its ``size`` in words and its place in the seeded order."""
+    text_key = F.xxhash64("text")
+    draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id", text_key), F.lit(1 << DRAW_BITS))
+    return {"text_key": text_key, "size": word_count(F.col("text")), "draw": draw}
 
-    ``weights`` holds a ``weight`` for each ``source``, null included; a source
-    without one gets nothing. ``size`` counts the words of a text. ``target`` is what
-    the row's source gives to a mix of ``share_of_all`` times all words. The mix takes
-    the document ``copies`` times whole, and once more its first ``part`` words: at
-    most one document of a source is cut, to meet the target. ``taken`` is the sum.
-    The same rows and seed give the same mix; rows equal in id and text are drawn
-    together. Empty and null texts have size 0 and give no words."""
+
+def _plan_mix(docs: DataFrame, weights: DataFrame, share_of_all: float, max_epochs: float, seed: int) -> tuple[DataFrame, DataFrame]:
+    """The measures of every document, and one row for each source: what it gives, as whole
+    repetitions, the place in its order up to which documents come once more, and the rest."""
     spark = docs.sparkSession
     folder = new_run_dir(spark, "mix")
-    text_key = F.xxhash64("text")
-    draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id", text_key), F.lit(1 << DRAW_BITS)).alias("draw")
-    docs.select("doc_id", "source", text_key.alias("text_key"), word_count(F.col("text")).alias("size"), draw).write.parquet(
-        f"{folder}/sizes"
-    )
+    measures = [c.alias(name) for name, c in _measures(docs, seed).items()]
+    docs.select("doc_id", "source", *measures).write.parquet(f"{folder}/sizes")
     sized = spark.read.parquet(f"{folder}/sizes")
 
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size")).alias("s")
-    weighed = sources.join(weights.alias("w"), F.expr("s.source <=> w.source"), "left").select(
+    weighed = sources.join(weights.select("source", "weight").alias("w"), F.expr("s.source <=> w.source"), "left").select(
         "s.source", "source_size", F.coalesce("weight", F.lit(0)).alias("weight")
     )
     weighed.write.parquet(f"{folder}/sources")
@@ -79,27 +69,42 @@ def mix_sources(
         .withColumn("whole", F.floor(epochs + 1e-12).cast("int"))
         .withColumn("rest", F.greatest(F.round(F.col("target") - F.col("whole") * F.col("source_size")), F.lit(0)))
     )
-    cuts = _draw_cuts(sized, filled)
-    extra = F.when(F.col("draw") < F.col("cut"), F.col("size")).when(
-        F.col("draw") == F.col("cut"), F.least(F.col("size"), F.col("rest").cast("long"))
-    )
+    # As a written table its size is known, so Spark sends it to the documents if it is small.
+    _draw_cuts(sized, filled).write.parquet(f"{folder}/cuts")
+    return sized, spark.read.parquet(f"{folder}/cuts")
+
+
+def _draws(size: Column, draw: Column) -> tuple[Column, Column]:
+    """How often the mix takes a document whole, and how many of its words once more."""
+    extra = F.when(draw < F.col("c.cut"), size).when(draw == F.col("c.cut"), F.least(size, F.col("c.rest").cast("long")))
     extra = F.coalesce(extra, F.lit(0).cast("long"))
-    full = (extra == F.col("size")) & (F.col("size") > 0)
-    return (
-        sized.alias("d")
-        .join(cuts.alias("c"), F.expr("d.source <=> c.source"))
-        .select(
-            "doc_id",
-            "d.source",
-            "text_key",
-            "size",
-            "source_size",
-            "target",
-            (F.col("whole") + full.cast("int")).alias("copies"),
-            F.when(full, F.lit(0).cast("long")).otherwise(extra).alias("part"),
-            (F.col("whole") * F.col("size") + extra).alias("taken"),
-        )
-    )
+    full = (extra == size) & (size > 0)
+    return F.col("c.whole") + full.cast("int"), F.when(full, F.lit(0).cast("long")).otherwise(extra)
+
+
+def mix_sources(
+    docs: DataFrame,
+    weights: DataFrame,
+    share_of_all: float = 1.5,
+    max_epochs: float = 2.0,
+    seed: int = 0,
+) -> DataFrame:
+    """``doc_id, source, text_key, size, source_size, target, copies, part, taken``
+    for every row of ``docs`` (``doc_id``, ``text``, ``source``).
+
+    ``weights`` holds a ``weight`` for each ``source``, null included; a source
+    without one gets nothing. ``size`` counts the words of a text. ``target`` is what
+    the row's source gives to a mix of ``share_of_all`` times all words. The mix takes
+    the document ``copies`` times whole, and once more its first ``part`` words: at
+    most one document of a source is cut, to meet the target. ``taken`` is the sum.
+    The same rows and seed give the same mix; rows equal in id and text are drawn
+    together. Empty and null texts have size 0 and give no words."""
+    sized, cuts = _plan_mix(docs, weights, share_of_all, max_epochs, seed)
+    copies, part = _draws(F.col("d.size"), F.col("d.draw"))
+    drawn = sized.alias("d").join(cuts.alias("c"), F.expr("d.source <=> c.source"))
+    return drawn.select(
+        "doc_id", "d.source", "text_key", "size", "source_size", "target", copies.alias("copies"), part.alias("part")
+    ).withColumn("taken", F.col("copies") * F.col("size") + F.col("part"))
 
 
 def _draw_cuts(sized: DataFrame, filled: DataFrame) -> DataFrame:
@@ -157,12 +162,11 @@ def repeat_to_mix(docs: DataFrame, weights: DataFrame, share_of_all: float = 1.5
     """The rows of ``docs``, each as often as the mix takes it. Only whole documents:
     the one that would be cut comes whole if the mix takes at least half of it.
     Documents without words stay once."""
-    mixed = mix_sources(docs, weights, share_of_all, max_epochs)
-    times = F.when(F.col("size") == 0, 1).otherwise(F.col("copies") + (2 * F.col("part") >= F.col("size")).cast("int"))
-    taken = (
-        mixed.groupBy("source", "doc_id", "text_key").agg(F.max(times).alias("times")).where("times > 0").alias("m")
-    )
-    own = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.xxhash64("text").alias("text_key"))
-    same = F.expr("m.source <=> row.source AND m.doc_id <=> row.doc_id AND m.text_key = d.text_key")
-    joined = own.alias("d").join(taken, same)
-    return joined.select("row", F.explode(F.sequence(F.lit(1), "times"))).select("row.*")
+    _, cuts = _plan_mix(docs, weights, share_of_all, max_epochs, seed=0)
+    measures = _measures(docs, seed=0)
+    whole = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")
+    own = docs.select(whole, measures["size"].alias("size"), measures["draw"].alias("draw")).alias("d")
+    copies, part = _draws(F.col("d.size"), F.col("d.draw"))
+    times = F.when(F.col("d.size") == 0, 1).otherwise(copies + (2 * part >= F.col("d.size")).cast("int"))
+    taken = own.join(cuts.alias("c"), F.expr("d.row.source <=> c.source")).select("row", times.alias("times")).where("times > 0")
+    return taken.select("row", F.explode(F.sequence(F.lit(1), "times"))).select("row.*")
