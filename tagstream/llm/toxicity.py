@@ -29,7 +29,7 @@ TRAINING_ROWS = 20_000  # labelled rows the classifier is fitted on, about
 BEGINNINGS = (4, 5, 6)  # letters of a word that make lexicon entries, besides the whole word
 LEAST_LIFT = 2.0  # log ratio from which an entry belongs to the lexicon
 NEAR = 5  # words between an entry and a second person
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 100_000
 ROWS_AT_ONCE = 256
 
 # Pronouns and possessives of the second person in English, German, French and Spanish.
@@ -111,7 +111,8 @@ class Describer:
         n = len(words)
         return [
             len(hits) / n,
-            float(weights.max()),
+            # In coarse steps: taking out a text's own share would otherwise give away its label.
+            round(5 * float(weights.max())) / 5,
             float(np.log1p(len(hits))),
             near / max(len(hits), 1),
             float(capitals / max(capitals + small, 1)),
@@ -122,7 +123,7 @@ class Describer:
         ]
 
 
-def _describe_batches(shared) -> Callable:
+def _describe_batches(shared, added: list[str]) -> Callable:
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         describer = Describer(*shared.value)
         for batch in batches:
@@ -130,9 +131,9 @@ def _describe_batches(shared) -> Callable:
                 part = batch.slice(start, ROWS_AT_ONCE)
                 texts, labels = part.column("text").to_pylist(), part.column("label").to_pylist()
                 found = [describer.describe(t or "", y) for t, y in zip(texts, labels, strict=True)]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("row"), pa.array(found, pa.list_(pa.float64()))], ["row", "features"]
-                )
+                features = pa.array(found, pa.list_(pa.float64()))
+                columns = [features if name == "features" else part.column(name) for name in added]
+                yield pa.RecordBatch.from_arrays([part.column("row"), *columns], ["row", *added])
 
     return describe
 
@@ -178,15 +179,17 @@ class ToxicityModel:
         lexicon = dict(zip(kept["entry"].to_pylist(), pairs, strict=True))
         self.shared = spark.sparkContext.broadcast((lexicon, (toxic, clean)))
 
-        self._features(rows, F.col("label")).write.parquet(f"{folder}/features")
+        # Copies of a text are on one side; texts that only look alike in their features are not.
+        split = rows.withColumn("unseen", F.pmod(F.xxhash64("text"), F.lit(4)) == 0)
+        self._features(split, F.col("label")).write.parquet(f"{folder}/features")
         described = spark.read.parquet(f"{folder}/features").withColumn("vector", array_to_vector("features"))
-        described = described.withColumn("unseen", F.pmod(F.xxhash64("features", "label"), F.lit(4)) == 0)
         self.trees = GBTClassifier(
             featuresCol="vector", labelCol="label", maxIter=12, maxDepth=3, stepSize=0.3, seed=1
         ).fit(described.where("not unseen"))
         unseen = self.trees.transform(described.where("unseen")).select("label", self._raw())
         self.calibration = None
-        if not unseen.isEmpty():
+        # Rows of one kind only would calibrate every score to that kind.
+        if described.where("unseen").select("label").distinct().count() == 2:
             self.calibration = IsotonicRegression(featuresCol="margin", labelCol="label").fit(
                 unseen.withColumn("label", F.col("label").cast("double"))
             )
@@ -195,26 +198,40 @@ class ToxicityModel:
     def _raw() -> Column:
         return vector_to_array("rawPrediction")[1].alias("margin")
 
-    def _features(self, docs: DataFrame, label: Column) -> DataFrame:
-        """``docs`` with ``features`` instead of ``text``. ``label`` is null but for rows
-        that the lexicon has learned from."""
+    def _features(self, docs: DataFrame, label: Column, keep_text: bool = False) -> DataFrame:
+        """``docs`` with ``features`` instead of ``text``, or beside it. ``label`` is null but
+        for rows that the lexicon has learned from."""
         carried = Carried(docs, {"text"})
         source = docs.select(carried.row(), F.col("text"), label.cast("int").alias("label"))
-        added = T.StructField("features", T.ArrayType(T.DoubleType()))
-        described = source.mapInArrow(_describe_batches(self.shared), T.StructType([source.schema["row"], added]))
-        return described.select(*carried.columns(), "features")
+        added = [T.StructField("features", T.ArrayType(T.DoubleType()))] + [source.schema["text"]] * keep_text
+        names = [field.name for field in added]
+        described = source.mapInArrow(_describe_batches(self.shared, names), T.StructType([source.schema["row"], *added]))
+        return described.select(*carried.columns(), *names)
 
     def score(self, docs: DataFrame, id_col: str) -> DataFrame:
         """``id, score`` for every row of ``docs`` (``text`` and ``id_col``), null and
         empty texts included: from 0 to 1, the likelihood of being toxic."""
-        own = docs.select(F.col(id_col).alias("id"), "text")
+        return self._score(docs.select(F.col(id_col).alias("id"), "text")).select("id", "score")
+
+    def _score(self, own: DataFrame, keep_text: bool = False) -> DataFrame:
+        """``own`` (``id``, ``text``) with ``score``. Texts come back only if asked for; either
+        way each goes to Python once."""
+        kept = ["id", "text"] if keep_text else ["id"]
         if self.constant is not None:
-            return own.select("id", F.lit(self.constant).alias("score"))
-        ready = self._features(own, F.lit(None)).withColumn("vector", array_to_vector("features"))
-        scored = self.trees.transform(ready).select("id", self._raw(), vector_to_array("probability")[1].alias("plain"))
+            return own.select(*kept, F.lit(self.constant).alias("score"))
+        ready = self._features(own, F.lit(None), keep_text).withColumn("vector", array_to_vector("features"))
+        scored = self.trees.transform(ready).select(*kept, self._raw(), vector_to_array("probability")[1].alias("plain"))
         if self.calibration is None:
-            return scored.select("id", F.col("plain").alias("score"))
-        return self.calibration.transform(scored).select("id", F.greatest(F.lit(0.0), F.least(F.lit(1.0), "prediction")).alias("score"))
+            return scored.select(*kept, F.col("plain").alias("score"))
+        likely = F.greatest(F.lit(0.0), F.least(F.lit(1.0), "prediction"))
+        return self.calibration.transform(scored).select(*kept, likely.alias("score"))
+
+    def below(self, docs: DataFrame, threshold: float) -> DataFrame:
+        """The rows of ``docs``, of any columns, whose ``text`` scores below ``threshold``."""
+        others = Carried(docs, {"text"})
+        scored = self._score(docs.select(others.row().alias("id"), "text"), keep_text=True)
+        own = {c: F.col(f"id.c{i}").alias(c) for i, c in enumerate(others.names)} | {"text": F.col("text")}
+        return scored.where(F.col("score") < threshold).select(*(own[c] for c in docs.columns))
 
 
 def held_out(doc_id: Column) -> Column:
@@ -250,5 +267,4 @@ def scored_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
     """The rows of ``docs`` that score below ``threshold``."""
-    whole = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), "text")
-    return model.score(whole, "row").where(F.col("score") < threshold).select("id.*")
+    return model.below(docs, threshold)
