@@ -17,8 +17,6 @@ dropped, so lines that occur once are never ranked.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -120,16 +118,21 @@ def repeated_runs(lines: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     )
     runs = _shortest_runs(ranked, max(min_chars, 1)).checkpoint()
     longest, total = runs.agg(F.max(F.col("last") - F.col("first") + 1)).first()[0], ranked.count()
-    suffixes, length, found = ranked.select("doc", "at", "rank"), 1, []
+    spark, folder = lines.sparkSession, new_run_dir(lines.sparkSession, "line-copies")
+    suffixes, length, size = ranked.select("doc", "at", "rank"), 1, F.col("last") - F.col("first") + 1
+    runs.select("doc", "first", "last").limit(0).write.parquet(folder)
     while longest and length <= longest:
-        size = F.col("last") - F.col("first") + 1
-        found.append(_copies(runs.where((size >= length) & (size < 2 * length)), suffixes, length))
+        # Written at once, so that no plan grows with the number of rounds.
+        due = runs.where((size >= length) & (size < 2 * length))
+        _copies(due, suffixes, length).write.mode("append").parquet(folder)
         if 2 * length <= longest:
-            suffixes = _next_ranks(suffixes, length, total).checkpoint()
+            # Equal runs are equally long, so documents without longer ones are done.
+            longer = runs.where(size >= 2 * length).select("doc").distinct()
+            suffixes = _next_ranks(suffixes.join(longer, "doc", "left_semi"), length, total).checkpoint()
             if suffixes.isEmpty():
                 break
         length *= 2
-    return _merged(reduce(DataFrame.unionByName, found, runs.limit(0)))
+    return _merged(spark.read.parquet(folder))
 
 
 def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
