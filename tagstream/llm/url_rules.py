@@ -71,8 +71,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url", otherwi
             *kept,
             url_host(url).alias("host"),
             url_path(url).alias("path"),
-            F.col("won.rule").alias("rule"),
-            F.coalesce("won.verdict", F.lit(otherwise)).alias("verdict"),
+            F.col("j.won.rule").alias("rule"),
+            F.coalesce("j.won.verdict", F.lit(otherwise)).alias("verdict"),
         )
     )
 
