@@ -60,7 +60,7 @@ def pagerank(
 ) -> DataFrame:
     """``tag, rank``: weighted PageRank with the mass of vertices without edges
     spread evenly, iterated until no score moves by more than ``tolerance``
-    relative to itself. Scores sum to 1.
+    relative to itself. Scores sum to 1; without vertices there are no rows.
 
     Each round is one job: it computes the new scores, caches them
     (checkpointing every few rounds) and reads back two numbers, the largest
@@ -70,6 +70,8 @@ def pagerank(
     change itself, so the default tolerance leaves a wide margin below 1e-6."""
     shared_dir(vertices.sparkSession)
     n = vertices.count()
+    if not n:
+        return vertices.select("tag", F.lit(0.0).alias("rank"))
     out_weight = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
     # Checkpointed once, so no round re-plans the lineage that built the graph.
     links = (

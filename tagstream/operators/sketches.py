@@ -65,13 +65,14 @@ def approx_quantiles(values: DataFrame, column: str, qs=QUANTILES, k: int = 32_7
 def heavy_hitter_tags(posts: DataFrame, phi: float = 0.001, epsilon: float = 0.0001) -> DataFrame:
     """``tag, count_estimate`` for every tag making up at least ``phi`` of all
     occurrences, in one pass. Estimates are at most ``epsilon`` of all occurrences above
-    the count, so a tag below ``phi - epsilon`` never appears."""
+    the count, so a tag below ``phi - epsilon`` never appears. Without tags there are no rows."""
     tracked = math.ceil(4 / epsilon)  # a frequent-items sketch of this size errs by under 3 / tracked
     most = math.ceil(2 / phi)
     sketches = occurrences(posts).groupBy(_merge_group()).agg(
         F.expr(f"approx_top_k_accumulate(tag, {tracked})").alias("sketch"), F.count("tag").alias("n")
     )
-    merged = sketches.agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("n").alias("n"))
+    # Grouped by a constant: without sketches there is then no group, which the function could not combine.
+    merged = sketches.groupBy(F.lit("all")).agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("n").alias("n"))
     top = merged.select("n", F.explode(F.expr(f"approx_top_k_estimate(sketch, {most})")).alias("top"))
     return top.where(F.col("top.count") >= F.lit(phi) * F.col("n")).select(
         F.col("top.item").alias("tag"), F.col("top.count").alias("count_estimate")
