@@ -217,6 +217,21 @@ def author_first_seen(posts: DataFrame) -> DataFrame:
     )
 
 
+def author_retention(posts: DataFrame) -> DataFrame:
+    """``cohort_day, days_after, authors, cohort_size``: of the authors who first posted
+    on ``cohort_day``, how many posted ``days_after`` days later. ``posts`` must carry
+    ``created_ts``; days are UTC dates, and days on which none posted have no row.
+
+    An author is one row with the set of their days, built map-side first, so it is no
+    longer than the calendar however much they post; copies change nothing."""
+    active = posts.groupBy("username").agg(F.collect_set(utc_date(F.col("created_ts"))).alias("days"))
+    visits = active.select(F.array_min("days").alias("cohort_day"), F.explode("days").alias("day"))
+    after = F.datediff("day", "cohort_day").alias("days_after")
+    counts = visits.groupBy("cohort_day", after).agg(F.count(F.lit(1)).alias("authors"))
+    on_first = F.max(F.when(F.col("days_after") == 0, F.col("authors")))
+    return counts.withColumn("cohort_size", on_first.over(Window.partitionBy("cohort_day")))
+
+
 def top_posters(posts: DataFrame, n: int = 20) -> DataFrame:
     """``rank, username, deliveries`` for the ``n`` authors with most deliveries."""
     per_user = posts.groupBy("username").agg(F.count(F.lit(1)).alias("deliveries"))

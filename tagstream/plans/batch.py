@@ -321,6 +321,20 @@ SELECT username, min(received_at) AS first_seen, max(received_at) AS last_seen,
 FROM posts GROUP BY username"""
 
 
+def author_retention(spark: SparkSession, root: str) -> DataFrame:
+    """How many authors come back: by the day of their first post, those who post again
+    on each later day."""
+    return H.author_retention(_posts(spark, root, "created_ts", columns=("username", "created_ts"), dedupe=False))
+
+
+AUTHOR_RETENTION_SQL = f"""WITH {POSTS},
+active AS (SELECT DISTINCT username, CAST(timezone('UTC', created_ts) AS DATE) AS day FROM posts),
+cohorts AS (SELECT username, min(day) AS cohort_day FROM active GROUP BY username),
+sizes AS (SELECT cohort_day, count(*) AS cohort_size FROM cohorts GROUP BY cohort_day)
+SELECT cohort_day, CAST(day - cohort_day AS INTEGER) AS days_after, count(*) AS authors, any_value(cohort_size) AS cohort_size
+FROM active JOIN cohorts USING (username) JOIN sizes USING (cohort_day) GROUP BY cohort_day, day"""
+
+
 def top_posters(spark: SparkSession, root: str) -> DataFrame:
     """The twenty authors with the most accepted deliveries."""
     return H.top_posters(_posts(spark, root, columns=("username",)), 20)

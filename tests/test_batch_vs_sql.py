@@ -37,6 +37,7 @@ PAIRS = {
         "user_post_counts",
         "top_posters",
         "author_first_seen",
+        "author_retention",
         "hashtag_cooccurrence",
         "latest_post_per_user",
         "posts_as_of_seq",
