@@ -2,14 +2,15 @@
 
 Two texts link when the Jaccard similarity of their sets of word n-grams reaches
 a threshold. The join orders each set by how rare its n-grams are in the whole
-corpus and compares only texts that share one of the first (rarest) few:
+corpus and compares only texts that share several of the first (rarest) ones:
 
 1. Every n-gram counts into a fixed number of hashed frequency cells. The cells
    give one global rare-first order; any such order keeps the join exact.
 2. Texts with equal sets collapse into one class. Each class keeps its size and
-   its prefix, the rare n-grams of which linked sets must share one.
-3. Classes that share a prefix n-gram are candidates if the length and positional
-   filters allow a link. Under an n-gram with few classes each pair is tried; where
+   its prefix, the rare n-grams of which linked sets must share ``SHARED``. One alone
+   says little: the more texts a corpus has, the more of them any text meets by chance.
+3. Classes that share so many prefix n-grams are candidates if the length and positional
+   filters allow a link. Under an n-gram with few classes each pair is counted; where
    many share it, they are sorted by size and chained in one pass, which emits fewer
    edges than classes.
 4. Chained classes meet in tiles of bounded size. A suffix filter drops those
@@ -34,7 +35,8 @@ from tagstream.llm.shingles import mix64, shingle_sets
 from tagstream.operators.components import component_roots
 from tagstream.session import new_run_dir
 
-CELL_BITS = 20  # 2^20 frequency cells: 1 MB in each task, whatever the corpus
+CELL_BITS = 20  # 2^20 frequency cells: 4 MB in each task, whatever the corpus
+SHARED = 4  # prefix n-grams that linked sets have in common, if they have so many at all
 TILE_TEXTS = 512  # classes of one chain compared in one task: two blocks of this size
 FEW_CLASSES = 128  # sharing an n-gram: up to here pair by pair, beyond as a chain
 SIGNATURE_BITS = 256
@@ -75,7 +77,10 @@ def near_duplicates(
         classes.select("class", "n", F.posexplode("prefix").alias("place", "gram"))
         .withColumn("sharing", F.count(F.lit(1)).over(every))
         .where("sharing > 1")
-        .mapInArrow(_candidates(percent), "u long, v long")
+        .mapInArrow(_candidates(percent), "u long, v long, hits long, needed long")
+        .groupBy("u", "v")
+        .agg(F.sum("hits").alias("hits"), F.min("needed").alias("needed"))
+        .where("hits >= needed")
     )
     candidates = component_roots(chained)
     links = component_roots(_verified_links(source, rows, candidates, width, percent))
@@ -93,13 +98,13 @@ def near_duplicates(
 
 def rarity_cells(source: DataFrame, width: int) -> np.ndarray:
     """For each frequency cell how many shingles of ``source`` (distinct within a text)
-    fall into it, in steps of an eighth of a power of two. Coarser steps would hide a
-    passage that a few hundred texts share among the single shingles of its cell."""
+    fall into it. The counts are not rounded: in a large corpus every cell holds many
+    single shingles, and a step would hide a passage that some texts share among them."""
     counts = source.select("text").mapInArrow(_cell_counts(width), "cell int, hits long")
     total = counts.groupBy("cell").agg(F.sum("hits").alias("hits"))
-    sized = total.select("cell", F.least(F.floor(8 * F.log2("hits")), F.lit(255)).cast("int").alias("size")).toArrow()
-    cells = np.zeros(1 << CELL_BITS, np.uint8)
-    cells[sized["cell"].to_numpy()] = sized["size"].to_numpy()
+    held = total.select("cell", F.least("hits", F.lit(2**31 - 1)).cast("int").alias("hits")).toArrow()
+    cells = np.zeros(1 << CELL_BITS, np.int32)
+    cells[held["cell"].to_numpy()] = held["hits"].to_numpy()
     return cells
 
 
@@ -127,9 +132,16 @@ def _overlap(total: np.ndarray | int, percent: int) -> np.ndarray | int:
     return -(-percent * total // (100 + percent))
 
 
+def _most_common(n: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """The most shingles that a set of ``n`` can share with another, if one of the first
+    ``SHARED`` common ones is at ``place``."""
+    return np.minimum(n, n - place + SHARED - 1)
+
+
 def _prefixes(width: int, percent: int, cells: np.ndarray) -> Callable:
     """Per text its class (a hash of its whole set), its size and its prefix: the
-    rarest n - ceil(percent * n / 100) + 1 shingles."""
+    rarest n - ceil(percent * n / 100) + ``SHARED`` shingles. Shingles of equally full
+    cells stand in the order of their hashes."""
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -140,7 +152,7 @@ def _prefixes(width: int, percent: int, cells: np.ndarray) -> Callable:
                 if n:
                     classes.append(int(mix64(mix64(grams).sum(keepdims=True) + np.uint64(n)).view(np.int64)[0]))
                     order = np.argsort(cells[_cell(grams)], kind="stable")
-                    held.append(grams[order[: n + (-percent * n // 100) + 1]])
+                    held.append(grams[order[: n + (-percent * n // 100) + SHARED]])
                     offsets.append(offsets[-1] + len(held[-1]))
                 else:
                     classes.append(None)
@@ -160,12 +172,14 @@ def _prefixes(width: int, percent: int, cells: np.ndarray) -> Callable:
 
 
 def _candidates(percent: int) -> Callable:
-    """Edges between classes that share a prefix shingle and may link. Rows come
-    sorted by shingle and size.
+    """Edges between classes that share prefix shingles and may link, with how many of
+    these they share (``hits``) and how many linked sets ``needed``. The hits of an edge
+    come in parts. Rows come sorted by shingle and size.
 
-    Two sets whose first common shingle is at ``place`` in each have at most the smaller
-    n - place in common. For a shingle of many classes only the reach of that bound is
-    used: whoever lies within the reach of an earlier class joins its chain."""
+    Two sets with one of their first ``SHARED`` common shingles at ``place`` in each have
+    at most the smaller n - place in common from there on, and ``SHARED`` - 1 before. For
+    a shingle of many classes only the reach of that bound is used: whoever lies within
+    the reach of an earlier class joins its chain, which needs no other shingle."""
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         columns = ("gram", "n", "place", "class", "sharing")
@@ -174,10 +188,10 @@ def _candidates(percent: int) -> Callable:
         for batch in batches:
             rows = [batch.column(c).to_numpy().astype(np.int64) for c in columns]
             many = rows[-1] > FEW_CLASSES
-            edges = [np.empty((2, 0), np.int64)]
+            edges = [np.empty((3, 0), np.int64)]
             if many.any():
                 grams, n, place, own, _ = (x[many] for x in rows)
-                far = ((100 + percent) * (n - place) // percent - n).clip(0)
+                far = ((100 + percent) * _most_common(n, place) // percent - n).clip(0)
                 run = np.cumsum(np.concatenate(([grams[0] != gram], grams[1:] != grams[:-1])))
                 # The furthest reach so far within a run: later runs lie a whole span higher.
                 span = max(int(far.max()), reach) + 1
@@ -185,7 +199,7 @@ def _candidates(percent: int) -> Callable:
                 apart = n > furthest[:-1] - run * span
                 heads = np.maximum.accumulate(np.where(apart, np.arange(len(n)), -1))
                 first = np.where(heads >= 0, own[heads], head)
-                edges.append(np.stack([own, first])[:, ~apart])
+                edges.append(np.stack([own, first, np.zeros_like(own)])[:, ~apart])
                 gram, reach, head = grams[-1], int(furthest[-1] - run[-1] * span), first[-1]
 
             few = [np.concatenate([old, x[~many]]) for old, x in zip(tail, rows, strict=True)]
@@ -197,12 +211,13 @@ def _candidates(percent: int) -> Callable:
                 if not len(i) and ahead > 1 and known == 0:
                     break
                 j = i + ahead
-                common = np.minimum(n[i] - place[i], n[j] - place[j])
-                possible = common >= _overlap(n[i] + n[j], percent)
-                edges.append(np.stack([own[i], own[j]])[:, possible])
+                common = np.minimum(_most_common(n[i], place[i]), _most_common(n[j], place[j]))
+                least = _overlap(n[i] + n[j], percent)
+                pairs = np.stack([np.minimum(own[i], own[j]), np.maximum(own[i], own[j]), np.minimum(least, SHARED)])
+                edges.append(pairs[:, common >= least])
             tail = [x[-FEW_CLASSES:] for x in few]
-            u, v = np.unique(np.concatenate(edges, 1), axis=1)
-            yield pa.RecordBatch.from_pydict({"u": pa.array(u), "v": pa.array(v)})
+            (u, v, needed), hits = np.unique(np.concatenate(edges, 1), axis=1, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (u, v, hits, needed)], ["u", "v", "hits", "needed"])
 
     return candidates
 

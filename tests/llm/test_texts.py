@@ -1,5 +1,6 @@
 """Text operators against plain Python versions. All texts are made up for the tests."""
 
+import itertools
 import os
 import re
 from collections import defaultdict
@@ -9,6 +10,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
 
+from tagstream.llm import ngram_join
 from tagstream.llm.byte_bpe import PATTERN, ByteBpe, Vocabulary, decode_ids, encode_texts, read_ranks
 from tagstream.llm.line_runs import drop_repeated_lines
 from tagstream.llm.ngram_join import keep_one_of_each, near_duplicates
@@ -79,6 +81,24 @@ def test_near_duplicates_of_many_similar_texts(spark):
     assert {r.component_id for r in found} == {0, 5000}
 
 
+def test_texts_that_meet_by_chance_are_not_compared(spark, monkeypatch):
+    # Made-up texts of twelve words, each two of them with one word in common.
+    texts = [[] for _ in range(13)]
+    for i, j in itertools.combinations(range(13), 2):
+        texts[i].append(f"w{i}-{j}")
+        texts[j].append(f"w{i}-{j}")
+    compared, verify = [], ngram_join._verified_links
+
+    def counted(source, rows, candidates, *rest):
+        compared.append(candidates.count())
+        return verify(source, rows, candidates, *rest)
+
+    monkeypatch.setattr(ngram_join, "_verified_links", counted)
+    rows = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert all(r.component_id == r.id for r in near_duplicates(rows, width=1, percent=80).collect())
+    assert compared == [0]
+
+
 def test_one_document_of_each_group_stays(odd_docs):
     kept = keep_one_of_each(odd_docs)
     assert kept.columns == odd_docs.columns
