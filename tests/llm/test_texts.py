@@ -2,6 +2,7 @@
 
 import itertools
 import os
+import random
 import re
 from collections import defaultdict
 
@@ -72,6 +73,22 @@ def test_near_duplicates_equal_all_pairs(odd_docs, width, percent):
     assert sorted((tuple(r) for r in found), key=str) == brute_components(rows, width, percent)
 
 
+@pytest.mark.parametrize(("width", "percent"), [(1, 70), (4, 85)])
+def test_near_duplicates_of_edited_texts_equal_all_pairs(spark, width, percent):
+    # Made-up texts of 1 to 60 words from a small vocabulary, most of them edited copies of others.
+    draw = random.Random(width)
+    texts = [draw.choices(range(90), k=draw.choice([1, 2, 3, 5, 8, 20, 60])) for _ in range(60)]
+    for _ in range(180):
+        copy = list(draw.choice(texts))
+        for _ in range(draw.randint(1, 3)):
+            copy[draw.randrange(len(copy))] = draw.randrange(90)
+        texts.append(copy)
+    rows = [(i, " ".join(f"w{w}" for w in text)) for i, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = near_duplicates(docs, width=width, percent=percent).collect()
+    assert sorted((tuple(r) for r in found), key=str) == brute_components(rows, width, percent)
+
+
 def test_near_duplicates_of_many_similar_texts(spark):
     # More texts share each n-gram than are tried pair by pair, and fill several tiles.
     shared = [f"w{i}" for i in range(60)]
