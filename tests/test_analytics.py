@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import itertools
 import math
+import random
 
 import numpy as np
+import pytest
 
 from tagstream.operators import graph
-from tagstream.operators.similarity import near_duplicate_pairs
+from tagstream.operators.similarity import _sharing_rare_words, near_duplicate_pairs
 from tagstream.operators.posts import arrival_lags, current_posts
 from tagstream.operators.validation import statuses_to_posts
 from tagstream.plans import analytics, batch
@@ -100,6 +102,34 @@ def test_all_near_duplicates_from_the_threshold_up(spark):
     assert want and {(r["id_a"], r["id_b"]) for r in got} == want
 
 
+@pytest.mark.parametrize(("threshold", "least"), [(0.7, 5), (0.4, 1)])
+def test_near_duplicates_of_all_lengths_against_all_pairs(spark, threshold, least):
+    # Made-up posts of 1 to 450 words; most are edited copies of others.
+    draw = random.Random(3)
+    posts = [draw.sample(range(900), n) for n in [1, 2, 3, 4, 5, 6, 8, 12, 20, 24, 25, 30, 60, 390, 400, 450] * 2]
+    for _ in range(150):
+        copy = list(draw.choice(posts))
+        for _ in range(draw.randint(0, 1 + len(copy) // 6)):
+            copy[draw.randrange(len(copy))] = draw.randrange(900)
+        posts.append(copy[draw.randint(0, len(copy) // 5) :])
+    sets = {str(i): set(post) for i, post in enumerate(posts) if len(set(post)) >= least}
+    want = {
+        (a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b])
+        for a, b in itertools.combinations(sets, 2)
+        if len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= threshold
+    }
+    rows = [(str(i), " ".join("".join(chr(97 + int(d)) for d in str(w)) for w in post)) for i, post in enumerate(posts)]
+    got = near_duplicate_pairs(spark.createDataFrame(rows, "id string, content string"), threshold, least).collect()
+    assert len(want) > 100 and {(r["id_a"], r["id_b"]): r["jaccard"] for r in got} == want
+
+
+def test_posts_that_share_one_rare_word_are_not_compared(spark, tmp_path):
+    # Made-up posts of twelve words, each two of them with one word in common.
+    words = [[f"{min(i, j)}-{max(i, j)}" for j in range(13) if j != i] for i in range(13)]
+    sets = spark.createDataFrame(list(enumerate(words)), "set_key long, words array<string>")
+    assert _sharing_rare_words(sets, 0.7, str(tmp_path)).count() == 0
+
+
 def test_components_against_union_find(spark, small):
     cur = current_posts(statuses_to_posts(read_statuses(spark, small))).collect()
     parent = {}
