@@ -5,8 +5,9 @@ split into pre-tokens by a pattern. A pre-token that is itself in the vocabulary
 is one lookup in a minimal perfect hash; others merge their bytes, always the
 adjacent pair of lowest rank first, with a heap over linked bytes.
 
-Both directions run inside Arrow batches without a shuffle. Each Python worker
-remembers the words it has encoded, up to a fixed number.
+Both directions run inside Arrow batches without a shuffle. Each task remembers the
+words it has encoded, up to a fixed number. Python workers go on to other tasks, also of
+other jobs, so only the words met first, mostly frequent ones, stay with them.
 """
 
 from __future__ import annotations
@@ -33,6 +34,7 @@ from tagstream.llm.perfect_hash import PerfectHash
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 REMEMBERED_WORDS = 800_000
+KEPT_WORDS = 50_000  # between tasks
 ROWS_AT_ONCE = 256
 
 # A space before a character that is not white space always begins a pre-token.
@@ -117,6 +119,11 @@ class ByteBpe:
         offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
         return np.frombuffer(b"".join(ids), np.int32), offsets
 
+    def forget(self) -> None:
+        """Keep only the words met first."""
+        self.words = dict(itertools.islice(self.words.items(), KEPT_WORDS))
+        self.merged = {}
+
 
 def _words(text: str) -> list[str]:
     first, *rest = text.split(" ")
@@ -132,12 +139,15 @@ def _encode_batches(vocabulary) -> Callable:
             _loaded.clear()
             _loaded[vocabulary.key] = ByteBpe(*vocabulary.shared.value)
         bpe = _loaded[vocabulary.key]
-        for batch in batches:
-            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
-                part = batch.slice(start, ROWS_AT_ONCE)
-                ids, offsets = bpe.encode(part.column("text").fill_null("").to_pylist())
-                lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids))
-                yield pa.RecordBatch.from_arrays([part.column("row"), lists], ["row", "ids"])
+        try:
+            for batch in batches:
+                for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+                    part = batch.slice(start, ROWS_AT_ONCE)
+                    ids, offsets = bpe.encode(part.column("text").fill_null("").to_pylist())
+                    lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids))
+                    yield pa.RecordBatch.from_arrays([part.column("row"), lists], ["row", "ids"])
+        finally:
+            bpe.forget()
 
     return encode
 

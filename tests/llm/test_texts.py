@@ -5,13 +5,15 @@ import os
 import random
 import re
 from collections import defaultdict
+from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
 
-from tagstream.llm import ngram_join
+from tagstream.llm import byte_bpe, ngram_join
 from tagstream.llm.byte_bpe import PATTERN, ByteBpe, Vocabulary, decode_ids, encode_texts, read_ranks
 from tagstream.llm.line_runs import drop_repeated_lines
 from tagstream.llm.ngram_join import keep_one_of_each, near_duplicates
@@ -214,3 +216,14 @@ def test_unigram_counts_equal_the_tokenizer(odd_docs, as_bytes):
         assert row.n_tokens == len(public.encode(marked, add_special_tokens=False).ids)
 
 
+def test_a_worker_keeps_few_words_between_tasks(monkeypatch):
+    tokens = [bytes([i]) for i in range(256)]
+    vocabulary = SimpleNamespace(key=-1, shared=SimpleNamespace(value=(tokens, PerfectHash(tokens))))
+    monkeypatch.setattr(byte_bpe, "KEPT_WORDS", 3)
+    monkeypatch.setattr(byte_bpe, "_loaded", {})
+    batch = pa.RecordBatch.from_pydict({"row": [1, 2], "text": ["a b c d e f g", "a b h"]})
+    encode = byte_bpe._encode_batches(vocabulary)
+    for _ in range(2):
+        found = [row["ids"] for part in encode(iter([batch])) for row in part.to_pylist()]
+        assert found == [list(b"a b c d e f g"), list(b"a b h")]
+        assert list(byte_bpe._loaded[-1].words) == ["a", " b", " c"]
