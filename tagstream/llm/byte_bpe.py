@@ -33,8 +33,8 @@ from tagstream.llm.perfect_hash import PerfectHash
 # The public split pattern of this family of rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-REMEMBERED_WORDS = 800_000
-KEPT_WORDS = 50_000  # between tasks
+REMEMBERED_WORDS = 150_000
+KEPT_WORDS = 50_000  # between tasks, and when there are too many
 ROWS_AT_ONCE = 256
 
 # A space before a character that is not white space always begins a pre-token.
@@ -111,8 +111,8 @@ class ByteBpe:
         cut = [_WORD_START.split(t) if _ODD_SPACE.search(t) else _words(t) for t in texts]
         fresh = [w for w in dict.fromkeys(itertools.chain.from_iterable(cut)) if w not in self.words]
         if len(self.words) + len(fresh) > REMEMBERED_WORDS:
-            self.words, self.merged = {}, {}
-            fresh = list(dict.fromkeys(itertools.chain.from_iterable(cut)))
+            self.forget()
+            fresh = [w for w in dict.fromkeys(itertools.chain.from_iterable(cut)) if w not in self.words]
         self.learn(fresh)
         ids = [b"".join(map(self.words.__getitem__, words)) for words in cut]
         lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
@@ -148,6 +148,7 @@ def _encode_batches(vocabulary) -> Callable:
                     yield pa.RecordBatch.from_arrays([part.column("row"), lists], ["row", "ids"])
         finally:
             bpe.forget()
+            pa.default_memory_pool().release_unused()
 
     return encode
 
@@ -178,9 +179,10 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text"
 def decode_ids(docs: DataFrame, vocabulary: Vocabulary, ids_col: str = "ids", bytes_col: str = "decoded") -> DataFrame:
     """``docs`` with ``bytes_col``, the bytes that the token ids stand for. A null
     list gives no bytes; an id outside the vocabulary is an error."""
-    carried = Carried(docs, {bytes_col})
+    carried = Carried(docs, {ids_col, bytes_col})  # the ids travel beside the others, and only once
     source = docs.select(carried.row(), F.col(ids_col).alias("ids"))
-    schema = T.StructType([source.schema["row"], T.StructField("decoded", T.BinaryType())])
+    schema = T.StructType([*source.schema, T.StructField("decoded", T.BinaryType())])
+    kept = {ids_col: F.col("ids").alias(ids_col)} | dict(zip(carried.names, carried.columns(), strict=True))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = vocabulary.shared.value[0]
@@ -199,9 +201,10 @@ def decode_ids(docs: DataFrame, vocabulary: Vocabulary, ids_col: str = "ids", by
                 joined = pa.Array.from_buffers(
                     pa.large_binary(), part.num_rows, [None, offsets, pa.py_buffer(held[places])]
                 ).cast(pa.binary())
-                yield pa.RecordBatch.from_arrays([part.column("row"), joined], ["row", "decoded"])
+                yield pa.RecordBatch.from_arrays([part.column("row"), lists, joined], ["row", "ids", "decoded"])
 
-    return source.mapInArrow(decode, schema).select(*carried.columns(), F.col("decoded").alias(bytes_col))
+    others = [kept[c] for c in docs.columns if c != bytes_col and c in kept]
+    return source.mapInArrow(decode, schema).select(*others, F.col("decoded").alias(bytes_col))
 
 
 def encoded_document_digests(spark: SparkSession, root: str, rank_file: str | None = None) -> DataFrame:

@@ -227,3 +227,13 @@ def test_a_worker_keeps_few_words_between_tasks(monkeypatch):
         found = [row["ids"] for part in encode(iter([batch])) for row in part.to_pylist()]
         assert found == [list(b"a b c d e f g"), list(b"a b h")]
         assert list(byte_bpe._loaded[-1].words) == ["a", " b", " c"]
+
+
+def test_a_full_memory_keeps_the_words_met_first(monkeypatch):
+    monkeypatch.setattr(byte_bpe, "REMEMBERED_WORDS", 6)
+    monkeypatch.setattr(byte_bpe, "KEPT_WORDS", 3)
+    tokens = [bytes([i]) for i in range(256)]
+    bpe = byte_bpe.ByteBpe(tokens, PerfectHash(tokens))
+    for text in ("a b c d e", "b f g h", "a i j"):
+        assert bpe.encode([text])[0].tolist() == list(text.encode())
+        assert list(bpe.words)[:3] == ["a", " b", " c"] and len(bpe.words) <= 7
