@@ -3,7 +3,8 @@
 A rank file lists the vocabulary: one token a line, base64 and rank. Texts are
 split into pre-tokens by a pattern. A pre-token that is itself in the vocabulary
 is one lookup in a minimal perfect hash; others merge their bytes, always the
-adjacent pair of lowest rank first, with a heap over linked bytes.
+adjacent pair of lowest rank first: long ones with a heap over linked bytes, all short
+ones of a batch together, one merge of each at a time.
 
 Both directions run inside Arrow batches without a shuffle. Each task remembers the
 words it has encoded, up to a fixed number. Python workers go on to other tasks, also of
@@ -36,10 +37,13 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 REMEMBERED_WORDS = 150_000
 KEPT_WORDS = 50_000  # between tasks, and when there are too many
 ROWS_AT_ONCE = 256
+SHORT_PIECE = 64  # bytes up to which pre-tokens merge together
+PIECES_AT_ONCE = 4096
 
 # A space before a character that is not white space always begins a pre-token.
 _ODD_SPACE = re.compile(r" (?=\s|\Z)")
 _WORD_START = re.compile(r"(?= \S)")
+_PLAIN_WORD = re.compile(r" ?[A-Za-z]+").fullmatch  # always one pre-token
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -49,12 +53,73 @@ def read_ranks(path: str) -> list[bytes]:
     return [ranks[i] for i in range(len(ranks))]
 
 
+class PairRanks:
+    """Which two tokens make another when joined, looked up and merged in bulk. Needs
+    every single byte in the vocabulary."""
+
+    def __init__(self, tokens: list[bytes], ranks: dict[bytes, int]) -> None:
+        self.none = len(tokens)  # no token: the ends of a piece, and parts merged into their left
+        pairs = {}
+        for whole, token in enumerate(tokens):
+            for cut in range(1, len(token)):
+                left, right = ranks.get(token[:cut]), ranks.get(token[cut:])
+                if left is not None and right is not None:
+                    pairs[left * (self.none + 1) + right] = whole
+        self.keys = np.array([*sorted(pairs), np.iinfo(np.int64).max])
+        self.wholes = np.array([*(pairs[k] for k in sorted(pairs)), self.none], np.int32)
+        self.of_byte = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
+        every = np.arange(1 << 16)
+        self.of_bytes = self.joined(self.of_byte[every >> 8], self.of_byte[every & 255])
+
+    def joined(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The token that each two tokens make, or ``none``."""
+        keys = left.astype(np.int64) * (self.none + 1) + right
+        at = np.searchsorted(self.keys, keys)
+        return np.where(self.keys[at] == keys, self.wholes[at], np.int32(self.none))
+
+    def merge(self, pieces: list[bytes]) -> list[bytes]:
+        """Token ids of each piece, as the bytes of 32-bit integers."""
+        lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        width = int(lengths.max()) + 2  # a column before and at least one after each piece
+        held = np.arange(width) < lengths[:, None] + 1
+        held[:, 0] = False
+        data = np.zeros(held.shape, np.int32)
+        data[held] = np.frombuffer(b"".join(pieces), np.uint8)
+        ids = np.where(held, self.of_byte[data], np.int32(self.none))
+        # The token that each part makes with the next one.
+        made = np.full(held.shape, self.none, np.int32)
+        both = held[:, :-1] & held[:, 1:]
+        made[:, :-1][both] = self.of_bytes[(data[:, :-1] << 8 | data[:, 1:])[both]]
+        after = np.arange(1, ids.size + 1)
+        before = np.arange(-1, ids.size - 1)
+        flat_ids, flat_made = ids.reshape(-1), made.reshape(-1)
+        rows = np.arange(len(pieces))
+        while True:
+            left = rows * width + made[rows].argmin(1)  # of equal pairs the left one
+            whole = flat_made[left]
+            more = whole < self.none
+            rows, left, whole = rows[more], left[more], whole[more]
+            if not len(rows):
+                break
+            right = after[left]
+            end, start = after[right], before[left]
+            flat_ids[left], flat_ids[right], flat_made[right] = whole, self.none, self.none
+            after[left], before[end] = end, left
+            new = self.joined(np.concatenate([whole, flat_ids[start]]), np.concatenate([flat_ids[end], whole]))
+            flat_made[left], flat_made[start] = new[: len(rows)], new[len(rows) :]
+        kept = ids < self.none
+        ends = (4 * np.cumsum(kept.sum(1))).tolist()
+        joined = ids[kept].tobytes()
+        return [joined[i:j] for i, j in itertools.pairwise([0, *ends])]
+
+
 class ByteBpe:
     """Encodes words with one vocabulary."""
 
     def __init__(self, tokens: list[bytes], known: PerfectHash) -> None:
         self.ranks = {t: i for i, t in enumerate(tokens)}
         self.known = known
+        self.pairs = PairRanks(tokens, self.ranks) if all(bytes([b]) in self.ranks for b in range(256)) else None
         self.split = regex.compile(PATTERN).findall
         self.whole = [np.int32(i).tobytes() for i in range(len(tokens))]
         # Ids are kept as the bytes of 32-bit integers, which take a quarter of the memory.
@@ -90,29 +155,39 @@ class ByteBpe:
             at = ends[at]
         return np.array(ids, np.int32).tobytes()
 
+    def merge_all(self, pieces: set[bytes]) -> None:
+        """Merge pre-tokens not seen before and remember them."""
+        short = sorted((p for p in pieces if len(p) <= SHORT_PIECE), key=len) if self.pairs else []
+        for start in range(0, len(short), PIECES_AT_ONCE):
+            part = short[start : start + PIECES_AT_ONCE]
+            self.merged.update(zip(part, self.pairs.merge(part), strict=True))
+        for piece in pieces.difference(short):
+            self.merged[piece] = self.merge(piece)
+
     def learn(self, words: list[str]) -> None:
         """Encode words not seen before and remember them."""
-        pieces = [self.split(w) for w in words]
+        pieces = [[w] if _PLAIN_WORD(w) else self.split(w) for w in words]
         flat = [p.encode() for p in itertools.chain.from_iterable(pieces)]
-        found = iter(zip(self.known.find(flat), flat, strict=True))
+        found = self.known.find(flat)
+        self.merge_all({p for i, p in zip(found, flat, strict=True) if i < 0}.difference(self.merged))
+        coded = [self.whole[i] if i >= 0 else self.merged[p] for i, p in zip(found, flat, strict=True)]
+        at = 0
         for word, own in zip(words, pieces, strict=True):
-            ids = []
-            for index, piece in itertools.islice(found, len(own)):
-                if index >= 0:
-                    ids.append(self.whole[index])
-                else:
-                    if piece not in self.merged:
-                        self.merged[piece] = self.merge(piece)
-                    ids.append(self.merged[piece])
-            self.words[word] = b"".join(ids)
+            end = at + len(own)
+            self.words[word] = coded[at] if end == at + 1 else b"".join(coded[at:end])
+            at = end
+
+    def unseen(self, cut: list[list[str]]) -> list[str]:
+        """The words not remembered, each once and in order."""
+        return list(dict.fromkeys(itertools.filterfalse(self.words.__contains__, itertools.chain.from_iterable(cut))))
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` in a row, and the offsets of each text in them."""
         cut = [_WORD_START.split(t) if _ODD_SPACE.search(t) else _words(t) for t in texts]
-        fresh = [w for w in dict.fromkeys(itertools.chain.from_iterable(cut)) if w not in self.words]
+        fresh = self.unseen(cut)
         if len(self.words) + len(fresh) > REMEMBERED_WORDS:
             self.forget()
-            fresh = [w for w in dict.fromkeys(itertools.chain.from_iterable(cut)) if w not in self.words]
+            fresh = self.unseen(cut)
         self.learn(fresh)
         ids = [b"".join(map(self.words.__getitem__, words)) for words in cut]
         lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4

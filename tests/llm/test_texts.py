@@ -201,6 +201,18 @@ def test_words_with_any_white_space_split_like_the_pattern(rank_file):
     assert got == [public.encode_ordinary(t) for t in texts]
 
 
+def test_short_pieces_merge_together_and_like_long_ones(rank_file, monkeypatch):
+    tokens = read_ranks(rank_file)
+    bpe = ByteBpe(tokens, PerfectHash(tokens))
+    draw = random.Random(5)
+    pieces = {"".join(draw.choices("aeinrstéß…", k=draw.randint(1, 30))).encode()[:64] for _ in range(5000)}
+    pieces |= {b"a" * n for n in range(1, 65)} | {bytes([b]) for b in range(256)}
+    one_by_one = {p: bpe.merge(p) for p in pieces}
+    monkeypatch.setattr(bpe, "merge", None)
+    bpe.merge_all(pieces)
+    assert bpe.merged == one_by_one
+
+
 @pytest.mark.parametrize("as_bytes", [True, False])
 def test_unigram_counts_equal_the_tokenizer(odd_docs, as_bytes):
     pieces, _ = read_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
