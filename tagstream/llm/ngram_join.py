@@ -40,6 +40,7 @@ SHARED = 4  # prefix n-grams that linked sets have in common, if they have so ma
 TILE_TEXTS = 512  # classes of one chain compared in one task: two blocks of this size
 FEW_CLASSES = 128  # sharing an n-gram: up to here pair by pair, beyond as a chain
 SIGNATURE_BITS = 256
+ROWS_AT_ONCE = 256  # texts whose shingles a task holds at a time
 
 
 def near_duplicates(
@@ -112,13 +113,21 @@ def _cell(grams: np.ndarray) -> np.ndarray:
     return (grams >> np.uint64(64 - CELL_BITS)).astype(np.int64)
 
 
+def _small_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches``, few at a time. Python workers stay for later tasks, so free
+    memory goes back after the last row."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+            yield batch.slice(start, ROWS_AT_ONCE)
+    pa.default_memory_pool().release_unused()
+
+
 def _cell_counts(width: int) -> Callable:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hits = np.zeros(1 << CELL_BITS, np.int64)
-        for batch in batches:
-            sets = list(shingle_sets(batch.column("text"), width))
-            if sets:
-                hits += np.bincount(_cell(np.concatenate(sets)), minlength=len(hits))
+        for batch in _small_parts(batches):
+            cells = _cell(np.concatenate(list(shingle_sets(batch.column("text"), width))))
+            np.add.at(hits, cells, 1)
         used = np.flatnonzero(hits)
         for at in range(0, len(used), 1 << 16):
             own = used[at : at + (1 << 16)]
@@ -144,7 +153,7 @@ def _prefixes(width: int, percent: int, cells: np.ndarray) -> Callable:
     cells stand in the order of their hashes."""
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _small_parts(batches):
             sizes, classes, offsets, held = [], [], [0], []
             for grams in shingle_sets(batch.column("text"), width):
                 n = len(grams)

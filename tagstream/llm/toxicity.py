@@ -134,6 +134,7 @@ def _describe_batches(shared, added: list[str]) -> Callable:
                 features = pa.array(found, pa.list_(pa.float64()))
                 columns = [features if name == "features" else part.column(name) for name in added]
                 yield pa.RecordBatch.from_arrays([part.column("row"), *columns], ["row", *added])
+        pa.default_memory_pool().release_unused()  # the worker stays for later tasks
 
     return describe
 

@@ -7,6 +7,7 @@ import re
 from collections import defaultdict
 from types import SimpleNamespace
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import tiktoken
@@ -18,6 +19,7 @@ from tagstream.llm.byte_bpe import PATTERN, ByteBpe, Vocabulary, decode_ids, enc
 from tagstream.llm.line_runs import drop_repeated_lines
 from tagstream.llm.ngram_join import keep_one_of_each, near_duplicates
 from tagstream.llm.perfect_hash import PerfectHash
+from tagstream.llm.shingles import shingle_sets
 from tagstream.llm.unigram_count import count_tokens, read_pieces
 
 LINE = "a line that is long enough to count as a copy of its own"
@@ -249,3 +251,21 @@ def test_a_full_memory_keeps_the_words_met_first(monkeypatch):
     for text in ("a b c d e", "b f g h", "a i j"):
         assert bpe.encode([text])[0].tolist() == list(text.encode())
         assert list(bpe.words)[:3] == ["a", " b", " c"] and len(bpe.words) <= 7
+
+
+def test_shingles_of_few_texts_are_held_at_a_time(monkeypatch):
+    held = []
+
+    def counted(texts, width):
+        held.append(len(texts))
+        return shingle_sets(texts, width)
+
+    monkeypatch.setattr(ngram_join, "shingle_sets", counted)
+    n = 2000
+    batch = pa.RecordBatch.from_pydict({"id": range(n), "text_key": range(n), "text": [near(i) for i in range(n)]})
+    counts = [row for part in ngram_join._cell_counts(5)(iter([batch])) for row in part.to_pylist()]
+    assert sum(row["hits"] for row in counts) == sum(len(shingles(near(i), 5)) for i in range(n))
+    cells = np.zeros(1 << ngram_join.CELL_BITS, np.int32)
+    rows = [row for part in ngram_join._prefixes(5, 80, cells)(iter([batch])) for row in part.to_pylist()]
+    assert [row["id"] for row in rows] == list(range(n))
+    assert sum(held) == 2 * n and max(held) <= 256
