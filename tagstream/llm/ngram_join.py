@@ -14,11 +14,14 @@ corpus and compares only texts that share several of the first (rarest) ones:
    many share it, they are sorted by size and chained in one pass, which emits fewer
    edges than classes.
 4. Chained classes meet in tiles of bounded size. A suffix filter drops those
-   without a possible partner; each remaining pair is verified once, on full sets,
-   and a tile returns a spanning forest of its links.
-
-So a group of k similar texts costs k rows times its number of tiles in shuffles,
-never k squared rows, and no link between different texts is lost.
+   without a possible partner; each remaining pair is verified on full sets, and a
+   tile returns a spanning forest of its links.
+5. A group too large for one tile is dealt over tiles twice, in two ways, which
+   connects nearly all that belongs together. Which classes of different parts may
+   still link is told from signatures of about a bit per n-gram; only these meet again.
+
+So each text of a large group travels about twice, however many similar texts there
+are, and no link between different texts is lost.
 """
 
 from __future__ import annotations
@@ -37,9 +40,9 @@ from tagstream.session import new_run_dir
 
 CELL_BITS = 20  # 2^20 frequency cells: 4 MB in each task, whatever the corpus
 SHARED = 4  # prefix n-grams that linked sets have in common, if they have so many at all
-TILE_TEXTS = 512  # classes of one chain compared in one task: two blocks of this size
+TILE_TEXTS = 1024  # classes of one chain compared in one task
 FEW_CLASSES = 128  # sharing an n-gram: up to here pair by pair, beyond as a chain
-SIGNATURE_BITS = 256
+SIGNATURE_BITS = 256  # of the shortest signature
 ROWS_AT_ONCE = 256  # texts whose shingles a task holds at a time
 
 
@@ -64,7 +67,7 @@ def near_duplicates(
     cells = rarity_cells(source, width)
     folder = new_run_dir(spark, "near-duplicates")
     source.withColumn("text_key", F.xxhash64("text")).mapInArrow(
-        _prefixes(width, percent, cells), f"id {id_type}, text_key long, class long, n long, prefix array<long>"
+        _prefixes(width, percent, cells), f"id {id_type}, text_key long, class long, n long, prefix array<long>, bits binary"
     ).write.parquet(f"{folder}/rows")
     rows = spark.read.parquet(f"{folder}/rows")
 
@@ -148,16 +151,17 @@ def _most_common(n: np.ndarray, place: np.ndarray) -> np.ndarray:
 
 
 def _prefixes(width: int, percent: int, cells: np.ndarray) -> Callable:
-    """Per text its class (a hash of its whole set), its size and its prefix: the
-    rarest n - ceil(percent * n / 100) + ``SHARED`` shingles. Shingles of equally full
+    """Per text its class (a hash of its whole set), its size, its signature and its
+    prefix: the rarest n - ceil(percent * n / 100) + ``SHARED`` shingles. Shingles of equally full
     cells stand in the order of their hashes."""
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _small_parts(batches):
-            sizes, classes, offsets, held = [], [], [0], []
+            sizes, classes, offsets, held, bits = [], [], [0], [], []
             for grams in shingle_sets(batch.column("text"), width):
                 n = len(grams)
                 sizes.append(n)
+                bits.append(_signature(grams))
                 if n:
                     classes.append(int(mix64(mix64(grams).sum(keepdims=True) + np.uint64(n)).view(np.int64)[0]))
                     order = np.argsort(cells[_cell(grams)], kind="stable")
@@ -174,6 +178,7 @@ def _prefixes(width: int, percent: int, cells: np.ndarray) -> Callable:
                     "class": pa.array(classes, pa.int64()),
                     "n": pa.array(sizes, pa.int64()),
                     "prefix": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(flat)),
+                    "bits": pa.array(bits, pa.binary()),
                 }
             )
 
@@ -236,25 +241,58 @@ def _verified_links(
 ) -> DataFrame:
     """Edges ``u, v`` between classes whose sets reach the threshold, enough to
     connect all that are linked."""
-    sizes = candidates.groupBy("root").agg(F.ceil(F.count(F.lit(1)) / TILE_TEXTS).alias("blocks"))
-    members = candidates.join(sizes, "root").select(
-        F.col("node").alias("class"), "root", "blocks", F.pmod(F.xxhash64("node"), "blocks").alias("block")
-    )
-    wanted = rows.where("n > 0").groupBy("class").agg(F.min("text_key").alias("text_key")).join(members, "class")
-    texts = possibly_in(source.withColumn("text_key", F.xxhash64("text")), wanted)
-    texts = texts.join(wanted, "text_key").dropDuplicates(["text_key"])
+    spark = source.sparkSession
+    texts = source.withColumn("text_key", F.xxhash64("text"))
+    groups = _in_blocks(candidates.withColumnRenamed("node", "class"), TILE_TEXTS)
+    # Two independent deals: each tile of the second holds texts of every tile of the first.
+    deals = F.when(F.col("blocks") > 1, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
+    block = F.pmod(F.xxhash64("class", "deal"), "blocks") + F.col("deal") * F.col("blocks")
+    dealt = _joined_by_text(texts, rows, groups).withColumn("deal", F.explode(deals)).withColumn("block", block)
+    tiles = dealt.select("root", F.col("block").alias("a"), F.col("block").alias("b"), "block", "class", "text")
+    folder = new_run_dir(spark, "near-duplicates")
+    _compared(tiles, _tile_links(width, percent)).write.parquet(f"{folder}/links")
+    links = spark.read.parquet(f"{folder}/links")
+
+    large = groups.where("blocks > 1").select("class", "root")
+    if large.isEmpty():
+        return links
+    parts = component_roots(links).select(F.col("node").alias("class"), F.col("root").alias("part"))
+    large = large.join(parts, "class", "left").withColumn("part", F.coalesce("part", "class"))
+    signed = _joined_by_text(rows.select("text_key", "n", "bits"), rows, _in_blocks(large, TILE_TEXTS // 2))
+    possible = component_roots(_compared(_block_pairs(signed, "part", "n", "bits"), _possible_links(percent)))
+    left = _in_blocks(possible.withColumnRenamed("node", "class"), TILE_TEXTS // 2)
+    tiles = _block_pairs(_joined_by_text(texts, rows, left), "text")
+    return links.unionByName(_compared(tiles, _tile_links(width, percent)))
+
+
+def _in_blocks(members: DataFrame, size: int) -> DataFrame:
+    """``members`` with the number of blocks of ``size`` classes that their group fills."""
+    return members.join(members.groupBy("root").agg(F.ceil(F.count(F.lit(1)) / size).alias("blocks")), "root")
+
+
+def _joined_by_text(table: DataFrame, rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """For each class of ``groups`` the row of ``table`` that belongs to one of its texts."""
+    wanted = rows.where("n > 0").groupBy("class").agg(F.min("text_key").alias("text_key")).join(groups, "class")
+    return possibly_in(table, wanted).join(wanted, "text_key").dropDuplicates(["text_key"])
+
+
+def _block_pairs(members: DataFrame, *columns: str) -> DataFrame:
+    """Tiles in which every two blocks of a group meet."""
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    tiles = texts.withColumn("other", other).select(
-        "root", F.least("block", "other").alias("a"), F.greatest("block", "other").alias("b"), "block", "class", "text"
-    )
-    return tiles.groupBy("root", "a", "b").applyInArrow(_tile_links(width, percent), "u long, v long")
+    placed = members.withColumn("block", F.pmod(F.xxhash64("class"), "blocks")).withColumn("other", other)
+    ends = F.least("block", "other").alias("a"), F.greatest("block", "other").alias("b")
+    return placed.select("root", *ends, "block", "class", *columns)
+
+
+def _compared(tiles: DataFrame, compare: Callable) -> DataFrame:
+    return tiles.groupBy("root", "a", "b").applyInArrow(compare, "u long, v long")
 
 
 def possibly_in(rows: DataFrame, wanted: DataFrame, how: str = "left_semi") -> DataFrame:
-    """The ``rows`` whose ``text_key`` falls into the same of 2^20 cells as one of
+    """The ``rows`` whose ``text_key`` falls into the same of 2^22 cells as one of
     ``wanted``, or with ``left_anti`` the others. Keeps most texts out of the shuffle
     of an exact join; the cells are few enough to send everywhere, whatever the corpus."""
-    cell = F.pmod("text_key", F.lit(1 << 20))
+    cell = F.pmod("text_key", F.lit(1 << 22))
     cells = wanted.select(cell.alias("cell")).distinct()
     return rows.withColumn("cell", cell).join(F.broadcast(cells), "cell", how).drop("cell")
 
@@ -278,15 +316,78 @@ def _shared_counts(sets: list[np.ndarray]) -> np.ndarray:
     return shared.astype(np.int64)
 
 
+def _signature(grams: np.ndarray) -> bytes:
+    """Parity bits of a set, at least one for each shingle. Every shingle flips one, so
+    two sets differ in at least as many shingles as their signatures differ in bits."""
+    size = max(SIGNATURE_BITS, 1 << len(grams).bit_length())
+    flips = np.bincount((grams & np.uint64(size - 1)).astype(np.int64), minlength=size)
+    return np.packbits((flips & 1).astype(np.uint8)).tobytes()
+
+
+def _bits_apart(signatures: list[bytes]) -> np.ndarray:
+    """In how many bits each two signatures differ, the longer ones folded to the
+    length of the shortest."""
+    size = min(map(len, signatures))
+    folded = np.stack([np.bitwise_xor.reduce(np.frombuffer(s, np.uint8).reshape(-1, size)) for s in signatures])
+    apart = np.zeros((len(folded), len(folded)), np.float32)
+    for start in range(0, size, 256):
+        bits = np.unpackbits(folded[:, start : start + 256], axis=1).astype(np.float32)
+        ones = bits.sum(1)
+        apart += ones[:, None] + ones[None, :] - 2 * (bits @ bits.T)
+    return apart
+
+
+def _asked_pairs(table: pa.Table) -> np.ndarray:
+    """The pairs, each once, that a tile compares. A pair within a block belongs to
+    that block's own tile."""
+    block = table["block"].to_numpy()
+    if table["a"][0].as_py() == table["b"][0].as_py():
+        return np.triu(np.ones((len(block), len(block)), bool), 1)
+    return np.triu(block[:, None] != block[None, :])
+
+
+def _forest(own: np.ndarray, linked: np.ndarray) -> pa.Table:
+    """Edges that connect what the symmetric matrix ``linked`` connects."""
+    label = np.arange(len(own))
+    while len(own):  # the least label among linked sets, until nothing changes
+        better = np.minimum(label, np.where(linked, label[None, :], len(label)).min(1))
+        better = better[better]
+        if (better == label).all():
+            break
+        label = better
+    joined = label != np.arange(len(label))
+    return pa.table({"u": pa.array(own[joined], pa.int64()), "v": pa.array(own[label[joined]], pa.int64())})
+
+
+def _possible_links(percent: int) -> Callable:
+    """Connects classes of different parts whose sizes and signatures allow a link."""
+
+    def possible_links(table: pa.Table) -> pa.Table:
+        part, n = table["part"].to_numpy(), table["n"].to_numpy()
+        signatures = table["bits"].to_pylist()
+        least = _overlap(n[:, None] + n[None, :], percent)
+        asked = _asked_pairs(table) & (part[:, None] != part[None, :])
+        asked &= np.minimum(n[:, None], n[None, :]) >= least
+        length = np.array([len(s) for s in signatures])
+        shorter = np.minimum(length[:, None], length[None, :])
+        for size in np.unique(length):
+            pairs = asked & (shorter == size)
+            at = np.flatnonzero(pairs.any(0) | pairs.any(1))
+            if len(at):
+                pick = np.ix_(at, at)
+                differ = (n[:, None] + n[None, :] - 2 * least)[pick]
+                asked[pick] &= ~pairs[pick] | (_bits_apart([signatures[i] for i in at]) <= differ)
+        return _forest(table["class"].to_numpy(), asked | asked.T)
+
+    return possible_links
+
+
 def _tile_links(width: int, percent: int) -> Callable:
     def tile_links(table: pa.Table) -> pa.Table:
-        block = table["block"].to_numpy()
         own = table["class"].to_numpy()
         sets = list(shingle_sets(table["text"].combine_chunks(), width))
         n = np.array([len(s) for s in sets])
-        a, b = table["a"][0].as_py(), table["b"][0].as_py()
-        # A pair within a block belongs to that block's own tile.
-        asked = np.triu(np.ones((len(n), len(n)), bool), 1) if a == b else block[:, None] != block[None, :]
+        asked = _asked_pairs(table)
         least = _overlap(n[:, None] + n[None, :], percent)
         # Suffix filter: shingles flip one of a few parity bits; sets differ in at
         # least as many shingles as their signatures differ in bits.
@@ -297,19 +398,10 @@ def _tile_links(width: int, percent: int) -> Callable:
         asked |= asked.T
         possible = np.flatnonzero(asked.any(1))
         if not len(possible):
-            return pa.table({"u": pa.array([], pa.int64()), "v": pa.array([], pa.int64())})
+            return _forest(own[:0], asked[:0, :0])
         pick = np.ix_(possible, possible)
         linked = asked[pick] & (_shared_counts([sets[i] for i in possible]) >= least[pick])
-        label = np.arange(len(possible))
-        while True:  # the least label among linked sets, until nothing changes
-            better = np.minimum(label, np.where(linked, label[None, :], len(label)).min(1))
-            better = better[better]
-            if (better == label).all():
-                break
-            label = better
-        own = own[possible]
-        joined = label != np.arange(len(label))
-        return pa.table({"u": pa.array(own[joined]), "v": pa.array(own[label[joined]])})
+        return _forest(own[possible], linked)
 
     return tile_links
 

@@ -102,6 +102,31 @@ def test_near_duplicates_of_many_similar_texts(spark):
     assert {r.component_id for r in found} == {0, 5000}
 
 
+@pytest.mark.parametrize("chain", [False, True])
+def test_large_groups_send_each_text_few_times(spark, monkeypatch, chain):
+    # Made-up texts, either all alike or each like its neighbours only, and tiles of 16 texts.
+    n, sent, compare = 200, spark.sparkContext.accumulator(0), ngram_join._tile_links
+
+    def counted(width, percent):
+        links = compare(width, percent)
+
+        def tile_links(table):
+            sent.add(table.num_rows)
+            return links(table)
+
+        return tile_links
+
+    monkeypatch.setattr(ngram_join, "_tile_links", counted)
+    monkeypatch.setattr(ngram_join, "TILE_TEXTS", 16)
+    texts = [range(i, i + 60) if chain else [*range(60), 1000 + i] for i in range(n)]
+    rows = [(i, " ".join(f"w{w}" for w in text)) for i, text in enumerate(texts)]
+    rows += [(n + i, " ".join(f"w{w}" for w in range(10 * i, 10 * i + 45))) for i in range(5)]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), width=1, percent=85).collect()
+    assert sorted((tuple(r) for r in found), key=str) == brute_components(rows, 1, 85)
+    if not chain:
+        assert n <= sent.value <= 4 * n
+
+
 def test_texts_that_meet_by_chance_are_not_compared(spark, monkeypatch):
     # Made-up texts of twelve words, each two of them with one word in common.
     texts = [[] for _ in range(13)]
