op7_pivot_table_search: score groups of neighbours for many queries at once

Symptom: The exact vector search spent most of its CPU in Python: 903 of 1099 CPU seconds per input GB, on 51,282 vectors.
Evidence: Each query computed a bound for every single vector and then copied nearly all vectors to score them; 98.7 % of the bounds ruled nothing out.
Fix: Vectors near the same pivot form groups, the pivot table bounds a whole group, and the groups left are scored for 32 queries in one matrix product. Results stay exact, ties and repeated ids included.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 212 -> 158 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.05 GB, longest task 20 -> 6 s, peak JVM execution memory of a task 70 -> 70 MB; at 6 GB of input CPU 9518 -> 1226 s, shuffle 1.23 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.51 GB, longest task 613 -> 69 s, peak JVM execution memory of a task 411 -> 411 MB; with hot keys, at 0.6 GB of input CPU 164 -> 130 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.05 GB, longest task 17 -> 5 s, peak JVM execution memory of a task 70 -> 70 MB.

@@ -1,10 +1,11 @@
 """Exact top-k by inner product, with a table of distances to pivots.
 
-Each shard keeps the distance of every vector to a few dozen pivots. For a query
-the greatest difference between its own and a vector's distance to any pivot is a
-lower bound of their distance, hence an upper bound of their inner product.
-Candidates are scored in the order of that bound, in steps, until the next bound
-lies below the k-th score found.
+Each shard takes the distance of every vector to a few dozen pivots. Vectors near the
+same pivot form groups, and of each group the table keeps the range of its distances to
+every pivot. How far a query's own distance to a pivot lies outside that range is a lower
+bound of its distance to all of the group, hence gives an upper bound of their inner
+products. Groups are scored from the greatest bound on, for several queries in one matrix
+product, and a query skips each group whose bound lies below the k-th score it has found.
 """
 
 from __future__ import annotations
@@ -16,60 +17,85 @@ from pyspark.sql import functions as F
 from tagstream.llm.vector_search import best_matches, finite
 
 PIVOTS = 32
-FIRST_STEP = 256
+GROUP_VECTORS = 512
+QUERIES_AT_ONCE = 32
+
+
+def squared_lengths(vectors: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", vectors, vectors)
 
 
 def choose_pivots(vectors: np.ndarray, count: int) -> np.ndarray:
     """Vectors far from each other: each next one is the furthest from those chosen."""
-    chosen, away = [0], ((vectors - vectors[0]) ** 2).sum(1)
+    squares = squared_lengths(vectors)
+
+    def away_from(i: int) -> np.ndarray:
+        return squares + squares[i] - 2 * (vectors @ vectors[i])
+
+    chosen, away = [0], away_from(0)
     while len(chosen) < min(count, len(vectors)) and away.max() > 0:
         chosen.append(int(away.argmax()))
-        away = np.minimum(away, ((vectors - vectors[chosen[-1]]) ** 2).sum(1))
+        away = np.minimum(away, away_from(chosen[-1]))
     return vectors[chosen]
 
 
 def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    squares = (a**2).sum(1)[:, None] + (b**2).sum(1)[None, :] - 2 * (a @ b.T)
-    return np.sqrt(np.maximum(squares, 0))
+    squares = a @ b.T
+    squares *= -2
+    squares += squared_lengths(a)[:, None]
+    squares += squared_lengths(b)
+    return np.sqrt(np.maximum(squares, 0, out=squares), out=squares)
+
+
+def grouped(vectors: np.ndarray, pivots: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The positions of the vectors with neighbours side by side, where each group starts
+    among them, and the least and greatest distance of each group to each pivot."""
+    table = distances(vectors, pivots)
+    order = np.lexsort((table.min(1), table.argmin(1)))
+    starts = np.arange(0, len(order), GROUP_VECTORS)
+    nearest = np.stack([np.minimum.reduceat(away[order], starts) for away in table.T], axis=1)
+    furthest = np.stack([np.maximum.reduceat(away[order], starts) for away in table.T], axis=1)
+    return order, starts, nearest, furthest
 
 
 def pivot_search(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, asking: np.ndarray, k: int):
     """The exact best ``k`` of one shard for each query. Vectors hold whole numbers, so
     products are exact; bounds get a margin for the rounding of roots."""
     pivots = choose_pivots(vectors, PIVOTS)
-    table = np.ascontiguousarray(distances(vectors, pivots).T, np.float32)
-    asked = distances(queries, pivots).astype(np.float32)
-    squares, query_squares = (vectors**2).sum(1), (queries**2).sum(1)
-    margin = 1e-5 * float(table.max() + asked.max()) + 1e-6  # distances are kept in single precision
+    order, starts, nearest, furthest = grouped(vectors, pivots)
+    longest = np.maximum.reduceat(squared_lengths(vectors)[order], starts)
+    asked, query_squares = distances(queries, pivots), squared_lengths(queries)
     place = np.zeros((len(queries), k), int)
-    scores = np.full((len(queries), k), -np.inf)
-    least, apart = np.empty(len(vectors), np.float32), np.empty(len(vectors), np.float32)
-    for i, query in enumerate(queries):
-        least[:] = margin
-        for own, away in zip(table, asked[i], strict=True):
-            np.abs(np.subtract(own, away, out=apart), out=apart)
-            np.maximum(least, apart, out=least)
-        bound = (squares + query_squares[i] - (least - margin).astype(np.float64) ** 2) / 2 + 1e-6
-        bound[ids == asking[i]] = -np.inf
-        left = np.flatnonzero(bound > -np.inf)
-        found, values, step = np.empty(0, int), np.empty(0), FIRST_STEP
-        while len(left):
-            if len(left) > step:
-                ahead = np.argpartition(-bound[left], step)
-                part, left = left[ahead[:step]], left[ahead[step:]]
-            else:
-                part, left = left, left[:0]
-            found = np.concatenate([found, part])
-            values = np.concatenate([values, vectors.take(part, axis=0) @ query])
-            if len(values) > k:  # drop what lies below the k-th score before sorting
-                high = values >= np.partition(values, -k)[-k]
-                found, values = found[high], values[high]
-            best = np.lexsort((found, -values))[:k]
-            found, values, step = found[best], values[best], 4 * step
-            if len(values) == k:
-                left = left[bound[left] >= values[-1]]
-        place[i, : len(found)], scores[i, : len(found)] = found, values
-    return place, scores
+    best = np.full((len(queries), k), -np.inf)
+    alike = np.argsort(asked.argmin(1), kind="stable")
+    for first in range(0, len(queries), QUERIES_AT_ONCE):
+        batch = alike[first : first + QUERIES_AT_ONCE]
+        own = asked[batch, None]
+        apart = np.maximum(nearest - own, own - furthest).max(2).clip(0)
+        squares = longest + query_squares[batch, None]
+        bounds = (squares - apart**2) / 2 + 1e-12 * squares
+        scores = np.full((len(batch), len(order)), -np.inf)
+        least = np.full(len(batch), -np.inf)  # no k-th score is below this
+        for group in np.argsort(-bounds.max(0)):
+            asks = np.flatnonzero(bounds[:, group] >= least)
+            if not len(asks):
+                continue
+            columns = slice(starts[group], starts[group] + GROUP_VECTORS)
+            members = order[columns]
+            products = queries[batch[asks]] @ vectors[members].T
+            products[asking[batch[asks], None] == ids[members]] = -np.inf
+            scores[asks, columns] = products
+            if len(members) >= k:
+                least[asks] = np.maximum(least[asks], np.partition(products, -k, axis=1)[:, -k])
+        query, column = np.nonzero(scores >= least[:, None])
+        found, values = order[column], scores[query, column]
+        ranked = np.lexsort((found, -values, query))
+        query, found, values = query[ranked], found[ranked], values[ranked]
+        rank = np.arange(len(query)) - np.searchsorted(query, query)
+        kept = rank < k
+        place[batch[query[kept]], rank[kept]] = found[kept]
+        best[batch[query[kept]], rank[kept]] = values[kept]
+    return place, best
 
 
 def top_products(vectors: DataFrame, is_query, k: int = 20) -> DataFrame:

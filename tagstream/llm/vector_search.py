@@ -49,7 +49,7 @@ def best_matches(vectors: DataFrame, is_query: Column, k: int, search: Search, s
         query = table["query"].to_numpy()
         ids = table["id"].to_numpy()
         flat = table["vector"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
-        rows = flat.astype(np.float64).reshape(len(ids), -1)
+        rows = flat.astype(np.float64, copy=False).reshape(len(ids), -1)
         order = np.argsort(ids[~query], kind="stable")  # earlier positions win ties
         own, candidates, asking = ids[~query][order], rows[~query][order], ids[query]
         if not len(own) or not len(asking):

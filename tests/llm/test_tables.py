@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tagstream.llm.pivot_search import top_products
+from tagstream.llm.pivot_search import GROUP_VECTORS, choose_pivots, distances, grouped, pivot_search, top_products
 from tagstream.llm.quote_links import link_quotations
 from tagstream.llm.source_mix import cycled_weights, fill_to_weights, mix_sources, repeat_to_mix
 from tagstream.llm.toxicity import drop_toxic, fit_toxicity, held_out
@@ -40,6 +40,38 @@ def test_searches_equal_brute_force(spark, whole):
     assert search(vectors.limit(0), F.col("id") % 20 == 0, 5).count() == 0
 
 
+def clustered_vectors(count: int) -> np.ndarray:
+    draw = np.random.default_rng(3)
+    centres = draw.integers(-40, 40, (12, 8))
+    return (centres[draw.integers(0, 12, count)] + draw.integers(-3, 4, (count, 8))).astype(float)
+
+
+def test_groups_hold_neighbours_and_the_range_of_their_distances():
+    vectors = clustered_vectors(3 * GROUP_VECTORS + 5)
+    pivots = choose_pivots(vectors, 12)
+    order, starts, nearest, furthest = grouped(vectors, pivots)
+    assert sorted(order) == list(range(len(vectors)))
+    table = distances(vectors, pivots)
+    for group, members in enumerate(np.split(order, starts[1:])):
+        assert (table[members].min(0) == nearest[group]).all() and (table[members].max(0) == furthest[group]).all()
+    closest = table.argmin(1)[order]
+    assert (np.diff(closest) >= 0).all()
+
+
+@pytest.mark.parametrize("k", [4, GROUP_VECTORS + 9])
+def test_pivot_search_over_several_groups_equals_brute_force(k):
+    vectors = clustered_vectors(3 * GROUP_VECTORS + 5)
+    vectors[100:700] = vectors[100]  # many ties
+    ids = np.arange(len(vectors)) // 2  # every id stands twice
+    asking = np.append(np.arange(0, 300, 7), 10**6)
+    queries = np.vstack([vectors[2 * asking[:-1]], np.zeros(8)])
+    place, scores = pivot_search(vectors, ids, queries, asking, k)
+    for i, query in enumerate(queries):
+        products = np.where(ids == asking[i], -np.inf, vectors @ query)
+        want = np.argsort(-products, kind="stable")[:k]
+        assert (place[i] == want).all() and (scores[i] == products[want]).all()
+
+
 def test_shares_stop_at_their_limit(spark):
     sources = spark.createDataFrame([("a", 10, 5), ("b", 100, 2), ("c", 1000, 1)], "source string, source_size long, weight int")
     filled = {r.source: r.target for r in fill_to_weights(sources, 300.0, 1.0).collect()}
