@@ -99,17 +99,18 @@ def run_status_ingest(
         tables.ensure()
         batch = batch.withColumn("reason", reject_reason()).persist()
         try:
+            # Counting fills the cache that the writes read.
+            outcomes = batch.groupBy(F.col("reason").isNull().alias("ok")).agg(F.count(F.lit(1)).alias("n"))
+            by_outcome = {r["ok"]: r["n"] for r in outcomes.collect()}
+            accepted, rejected = by_outcome.get(True, 0), by_outcome.get(False, 0)
             posts = statuses_to_posts(batch.where(F.col("reason").isNull()), dedupe=False)
-            if not batch.isEmpty():
+            if accepted + rejected:
                 # An empty batch (for example one that only moves the watermark)
                 # has nothing to add to the tables.
                 latest = latest_by(posts, "id", "seq", POST_FIELDS[1:])
                 counts = hashtag_counts(posts)
                 rejects = batch.where(F.col("reason").isNotNull()).select("seq", "id", "reason")
                 tables.write_batch(stream_id(), batch_id, latest, counts, rejects)
-            outcomes = batch.groupBy(F.col("reason").isNull().alias("ok")).agg(F.count(F.lit(1)).alias("n"))
-            by_outcome = {r["ok"]: r["n"] for r in outcomes.collect()}
-            accepted, rejected = by_outcome.get(True, 0), by_outcome.get(False, 0)
             _write_metrics(
                 spark,
                 tables,
@@ -125,7 +126,9 @@ def run_status_ingest(
         finally:
             batch.unpersist()
 
-    writer = dedupe_deliveries(statuses).writeStream.foreachBatch(handle)
+    # Every column kept here is shuffled by the de-duplication and cached with the batch.
+    needed = statuses.select("seq", "id", "created_at", "user", "text", "entities")
+    writer = dedupe_deliveries(needed).writeStream.foreachBatch(handle)
     query = start_stream(spark, writer, checkpoint, trigger, wait)
     return query, tables
 

@@ -134,6 +134,17 @@ def test_ingest_continues_from_stored_and_from_compacted_tables(spark, small):
     assert spark_rows(stored["stored_counts"]) == sql_rows(con, tables.HASHTAG_TOTALS_RESUME_SQL)
 
 
+def test_ingest_reads_and_shuffles_only_what_posts_need(spark, small, capsys):
+    run = new_run_dir(spark, "narrow")
+    stream = read_stream(spark, table_path(small, "statuses"), schemas.STATUSES)
+    query, _ = run_status_ingest(spark, stream, f"{run}/tables", f"{run}/cp", {"availableNow": True}, 0)
+    capsys.readouterr()
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "text#" in plan and "StreamingDeduplicate" in plan
+    assert "lang#" not in plan and "received_at#" not in plan
+
+
 def _land_in_parts(spark, root, name, schema, parts, folder):
     df = read_table(spark, root, name)
     key = "seq" if "seq" in df.columns else "line_id"
