@@ -37,6 +37,13 @@ def test_cleaning_matches_the_rule_and_its_laws(spark, texts):
         assert not any(ch in r["c"] for ch in "\r\n") and r["c"] == r["c"].lower()
 
 
+def test_cleaning_keeps_the_right_ones_of_all_characters(spark):
+    points = [chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000]
+    texts = ["a" + "".join(points[i : i + 5000]) + "b" for i in range(0, len(points), 5000)]
+    df = spark.createDataFrame([(t,) for t in texts], "text STRING")
+    assert [r[0] for r in df.select(normalize_text(F.col("text"))).collect()] == [clean(t) for t in texts]
+
+
 PIECES = st.lists(st.text(alphabet=st.sampled_from(list("ab,É ")), max_size=6), min_size=1, max_size=5)
 
 
