@@ -14,6 +14,7 @@ DEFAULT_TRIGGER = {"processingTime": "5 seconds"}
 
 _PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _IN_MEMORY = "HDFSBackedStateStoreProvider"
+_COUNT_KEYS = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
 
 
 @contextmanager
@@ -21,16 +22,26 @@ def state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Within this block new streams keep their state in RocksDB, whoever built the session.
 
     Spark's default holds every key in executor memory, and de-duplication never forgets
-    one. A store other than that default was chosen on purpose and stays."""
-    before = spark.conf.get(_PROVIDER)
-    if not before.endswith(_IN_MEMORY):
-        yield
-        return
-    spark.conf.set(_PROVIDER, ROCKSDB_PROVIDER)
+    one. A store other than that default was chosen on purpose and stays.
+
+    RocksDB looks every key up once more as it is written, only to report how many there
+    are. It does so here only if the session asks for it."""
+    wanted = {}
+    if spark.conf.get(_PROVIDER).endswith(_IN_MEMORY):
+        wanted[_PROVIDER] = ROCKSDB_PROVIDER
+    if spark.conf.get(_COUNT_KEYS, None) is None:
+        wanted[_COUNT_KEYS] = "false"
+    before = {key: spark.conf.get(key, None) for key in wanted}
+    for key, value in wanted.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(_PROVIDER, before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def start_stream(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tagstream import schemas
 from tagstream.operators.hashtags import hashtag_counts
 from tagstream.operators.validation import statuses_to_posts
-from tagstream.plans import tables, text
+from tagstream.plans import batch, tables, text
 from tagstream.session import new_run_dir
 from tagstream.sources import store
 from tagstream.sources.tables import read_statuses, read_table
@@ -49,6 +49,27 @@ def test_streams_keep_state_on_disk_in_any_session(spark, small):
     assert plain.conf.get(setting) == IN_MEMORY
 
 
+def test_streams_count_their_keys_only_on_request_and_go_on_either_way(spark, small):
+    session = spark.newSession()
+    setting = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
+    run = new_run_dir(session, "keys")
+    statuses = read_table(session, small, "statuses")
+    keys = []
+    for part, asked in enumerate(["true", None, "true"]):
+        if asked:
+            session.conf.set(setting, asked)
+        # All parts so far land again: only the state tells that they came before.
+        statuses.where(F.col("seq") % 3 <= part).coalesce(1).write.mode("append").parquet(f"{run}/in")
+        stream = session.readStream.schema(schemas.STATUSES).parquet(f"{run}/in")
+        query, found = run_status_ingest(session, stream, f"{run}/tables", f"{run}/cp", ONCE, 0)
+        keys.append(query.lastProgress.stateOperators[0].numRowsTotal)
+        assert session.conf.get(setting, None) == asked
+        session.conf.unset(setting)
+    total = statuses.select("seq").distinct().count()
+    assert 0 < keys[0] < total and keys[1] <= 0 and keys[2] == total
+    assert spark_rows(found.totals()) == sql_rows(duck(small), batch.HASHTAG_COUNTS_SQL)
+
+
 # Made-up feed messages: posts of two versions, and notices before, between and after them.
 def _post(status: int, word: str) -> str:
     return json.dumps(
