@@ -36,14 +36,16 @@ def best_matches(vectors: DataFrame, is_query: Column, k: int, search: Search, s
     total, asked = usable.agg(F.count(F.lit(1)), F.count_if("query")).first()
     shards, blocks = -(-total // SHARD_VECTORS) or 1, -(-asked // QUERY_BLOCK) or 1
 
-    def dealt(rows: DataFrame, query: bool) -> DataFrame:
-        own = F.xxhash64("id")
-        everywhere = F.explode(F.sequence(F.lit(0), F.lit((shards if query else blocks) - 1)))
-        shard = everywhere if query else F.pmod(own, F.lit(shards)).cast("int")
-        block = F.pmod(own, F.lit(blocks)).cast("int") if query else everywhere
-        return rows.select(
-            "id", "vector", F.lit(query).alias("query"), F.size("vector").alias("length"), shard.alias("shard"), block.alias("block")
-        )
+    shard, block = (F.pmod(F.xxhash64("id"), F.lit(n)).cast("int") for n in (shards, blocks))
+
+    def place(query: bool, shard: Column, block: Column) -> Column:
+        return F.struct(F.lit(query).alias("query"), shard.alias("shard"), block.alias("block"))
+
+    as_candidate = F.transform(F.sequence(F.lit(0), F.lit(blocks - 1)), lambda every: place(False, shard, every))
+    as_query = F.transform(F.sequence(F.lit(0), F.lit(shards - 1)), lambda every: place(True, every, block))
+    copies = F.when(F.col("query"), F.concat(as_candidate, as_query)).otherwise(as_candidate)
+    # One pass deals each row out in both roles.
+    dealt = usable.select("id", "vector", F.size("vector").alias("length"), F.inline(copies))
 
     def matches(table: pa.Table) -> pa.Table:
         query = table["query"].to_numpy()
@@ -65,8 +67,7 @@ def best_matches(vectors: DataFrame, is_query: Column, k: int, search: Search, s
             }
         )
 
-    every = dealt(usable, False).unionByName(dealt(usable.where("query"), True))
-    found = every.groupBy("shard", "block", "length").applyInArrow(
+    found = dealt.groupBy("shard", "block", "length").applyInArrow(
         matches, f"query_id long, id long, score {score_type}"
     )
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")

@@ -40,6 +40,13 @@ def test_searches_equal_brute_force(spark, whole):
     assert search(vectors.limit(0), F.col("id") % 20 == 0, 5).count() == 0
 
 
+def test_searches_read_their_vectors_once_after_counting_them(spark, tmp_path):
+    vectors, _ = odd_vectors(spark, True)
+    vectors.write.parquet(f"{tmp_path}/vectors")
+    found = top_products(spark.read.parquet(f"{tmp_path}/vectors"), F.col("id") % 20 == 0, 5)
+    assert found._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+
+
 def clustered_vectors(count: int) -> np.ndarray:
     draw = np.random.default_rng(3)
     centres = draw.integers(-40, 40, (12, 8))
